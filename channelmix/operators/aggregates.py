@@ -41,11 +41,12 @@ def ad_spend_by_channel_day(ads: DataFrame) -> DataFrame:
     return to_output(ad_day_sums(ads), AD_MEASURES)
 
 
-def order_day_sums(staged_orders: DataFrame) -> DataFrame:
+def order_day_sums(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Per (order day, the order's own channel): orders, revenue, first orders and their revenue.
 
     First orders are found by a per-customer aggregation instead of ranking every order,
-    and folded in by a union and one more aggregation, never a join.
+    and folded in by a union and one more aggregation, never a join. `firsts` may give
+    the per-customer first orders (a `first` struct per customer) when they are kept.
     """
     zero = F.lit(0).cast(EXACT)
     every = staged_orders.select(
@@ -56,7 +57,7 @@ def order_day_sums(staged_orders: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("new_customers"),
         zero.alias("new_customer_revenue"),
     )
-    firsts = first_orders(staged_orders).select(
+    firsts = (firsts if firsts is not None else first_orders(staged_orders)).select(
         F.col("first.order_date").alias("date_day"),
         F.col("first.channel").alias("channel"),
         F.lit(0).cast("bigint").alias("orders"),
@@ -76,14 +77,14 @@ def orders_by_channel_day(staged_orders: DataFrame) -> DataFrame:
     return to_output(order_day_sums(staged_orders), ORDER_MEASURES)
 
 
-def cohort_sizes(staged_orders: DataFrame) -> DataFrame:
+def cohort_sizes(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Distinct customers per first-order month and acquisition channel.
 
     Each customer group has exactly one first order, so counting non-NULL customer IDs
     among first orders is the exact distinct count without a distinct aggregation.
     """
     return (
-        customer_firsts(staged_orders)
+        (firsts if firsts is not None else customer_firsts(staged_orders))
         .groupBy("cohort_month", "acquisition_channel")
         .agg(F.count("customer_id").cast("bigint").alias("cohort_size"))
     )

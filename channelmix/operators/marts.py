@@ -62,12 +62,13 @@ def channel_kpis(df: DataFrame) -> DataFrame:
     )
 
 
-def channel_daily(ads: DataFrame, staged_orders: DataFrame) -> DataFrame:
+def channel_daily(ads: DataFrame, staged_orders: DataFrame, first_rows: DataFrame | None = None) -> DataFrame:
     """Spend, platform claims, store orders, new customers and five KPIs per day and channel.
 
     Revenue is credited to each order's own channel; new customers are first orders.
+    `first_rows` may give the customers' first orders (a `first` struct per customer).
     """
-    joined = join_spend_orders(ad_day_sums(ads), order_day_sums(staged_orders))
+    joined = join_spend_orders(ad_day_sums(ads), order_day_sums(staged_orders, first_rows))
     out = to_output(joined, (*AD_MEASURES, *ORDER_MEASURES))
     out = out.withColumn("channel_day_id", grain_key("date_day", "channel"))
     return channel_kpis(out).select(*CHANNEL_DAILY_COLUMNS)
@@ -96,14 +97,15 @@ def blended_daily(channel_daily_df: DataFrame, paid_channels: tuple[str, ...] =
     )
 
 
-def cohort_ltv(staged_orders: DataFrame) -> DataFrame:
+def cohort_ltv(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Retention and cumulative revenue per customer by cohort month, channel and age.
 
     Sparse: an age without orders has no row. The cohort-size side has at most one row
     per calendar month and channel, a bound that does not grow with order volume, so it
-    is broadcast to the revenue side.
+    is broadcast to the revenue side. `firsts` may give each customer's first_order_date,
+    acquisition_channel and cohort_month when they are kept.
     """
-    firsts = customer_firsts(staged_orders)
+    firsts = firsts if firsts is not None else customer_firsts(staged_orders)
     sizes = firsts.groupBy("cohort_month", "acquisition_channel").agg(
         F.count("customer_id").cast("bigint").alias("cohort_size")
     )

@@ -75,6 +75,10 @@ class TableStore:
                     found.append(p.toString())
         return sorted(found)
 
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder exists, for paths under any file system."""
+        return bool(self._fs.exists(self._Path(path)))
+
     def has(self, name: str) -> bool:
         return bool(self.committed_versions(name))
 

@@ -1,0 +1,60 @@
+"""Every batch job equals its reference SQL on the small tables and on the odd-rows copy."""
+
+from __future__ import annotations
+
+import pytest
+
+from channelmix.plans import jobs
+from channelmix.plans import reference_sql as R
+from compare import compare, duck
+
+PAIRS = {
+    "flatten_meta_insights": R.FLATTEN_META_INSIGHTS,
+    "meta_action_values": R.META_ACTION_VALUES,
+    "flatten_google_results": R.FLATTEN_GOOGLE_RESULTS,
+    "enforce_orders_contract": R.ENFORCE_ORDERS_CONTRACT,
+    "ad_date_window": R.AD_DATE_WINDOW,
+    "utm_source_channels": R.UTM_SOURCE_CHANNELS,
+    "stage_meta_ads": R.STAGE_META_ADS,
+    "stage_google_ads": R.STAGE_GOOGLE_ADS,
+    "stage_shop_orders": R.STAGE_SHOP_ORDERS,
+    "union_ad_spend": R.UNION_AD_SPEND,
+    "customer_orders": R.CUSTOMER_ORDERS,
+    "customer_acquisition": R.CUSTOMER_ACQUISITION,
+    "ad_spend_by_channel_day": R.AD_SPEND_BY_CHANNEL_DAY,
+    "orders_by_channel_day": R.ORDERS_BY_CHANNEL_DAY,
+    "channel_daily": R.CHANNEL_DAILY,
+    "blended_daily": R.BLENDED_DAILY,
+    "cohort_sizes": R.COHORT_SIZES,
+    "cohort_revenue": R.COHORT_REVENUE,
+    "cohort_ltv": R.COHORT_LTV,
+    "monthly_mer": R.MONTHLY_MER,
+    "roas_comparison": R.ROAS_COMPARISON,
+    "ltv_curve": R.LTV_CURVE,
+    "latest_orders": R.LATEST_ORDERS,
+    "latest_meta_ad_days": R.LATEST_META_AD_DAYS,
+    "latest_google_ad_days": R.LATEST_GOOGLE_AD_DAYS,
+    "channel_daily_current": R.CHANNEL_DAILY_CURRENT,
+    "cohort_ltv_current": R.COHORT_LTV_CURRENT,
+    "check_campaign_days_unique": R.CHECK_CAMPAIGN_DAYS_UNIQUE,
+    "check_order_keys": R.CHECK_ORDER_KEYS,
+    "check_mart_keys": R.CHECK_MART_KEYS,
+    "check_unmapped_sources": R.CHECK_UNMAPPED_SOURCES,
+    "check_no_negative_spend": R.CHECK_NO_NEGATIVE_SPEND,
+    "check_revenue_reconciles": R.CHECK_REVENUE_RECONCILES,
+    "check_ltv_non_decreasing": R.CHECK_LTV_NON_DECREASING,
+    "check_date_coverage": R.CHECK_DATE_COVERAGE,
+    "quality_report": R.QUALITY_REPORT,
+}
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_small_tables(spark, small, name):
+    ok, msg = compare(getattr(jobs, name)(spark, small), duck(small), PAIRS[name])
+    assert ok, msg
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_odd_rows(spark, odd, name):
+    ok, msg = compare(getattr(jobs, name)(spark, odd), duck(odd), PAIRS[name])
+    assert ok, msg
