@@ -30,9 +30,13 @@ CHANNEL_ALIASES = {
 CHANNELS = ("meta", "google", "email", "organic", "other")
 PAID_CHANNELS = ("meta", "google")
 
-# Leading or trailing Unicode space separators (space, no-break space, ideographic space, ...).
-# Tabs are not space separators and are kept.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# The Unicode space separators (general category Zs): space, no-break space, ogham space
+# mark, en quad through hair space, narrow no-break space, medium mathematical space and
+# ideographic space. Tabs are not space separators and are kept.
+SPACE_SEPARATORS = (
+    "\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -71,23 +75,33 @@ def null_token_to_null(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -
 
 
 def normalize_utm(c: Column | str) -> Column:
-    """Trim Unicode space separators at both ends, then lower-case. NULL stays NULL."""
-    return F.lower(F.regexp_replace(_col(c), _EDGE_SPACES, ""))
+    """Trim Unicode space separators at both ends, then lower-case. NULL stays NULL.
+
+    A character-set trim, not a regular expression, so it stays cheap per row.
+    """
+    return F.lower(F.btrim(_col(c), F.lit(SPACE_SEPARATORS)))
 
 
 def utm_channel(normalized: Column | str, aliases: dict[str, tuple[str, ...]] = CHANNEL_ALIASES) -> Column:
-    """Channel of a normalized UTM source by exact match; NULL is organic; never NULL."""
+    """Channel of a normalized UTM source by exact match; NULL is organic; never NULL.
+
+    One lookup in a literal map; pass a column reference so the source is read once.
+    """
     n = _col(normalized)
-    expr = F.when(n.isNull(), F.lit("organic"))
-    for channel, names in aliases.items():
-        expr = expr.when(n.isin(*names), F.lit(channel))
-    return expr.otherwise(F.lit("other"))
+    pairs = [F.lit(x) for channel, names in aliases.items() for name in names for x in (name, channel)]
+    return F.when(n.isNull(), F.lit("organic")).otherwise(
+        F.coalesce(F.element_at(F.create_map(*pairs), n), F.lit("other"))
+    )
 
 
 def strict_date(c: Column | str, what: str) -> Column:
-    """ISO text as a DATE; a non-NULL value that is not a date fails the job."""
+    """ISO text (YYYY-MM-DD) as a DATE; a non-NULL value that is not one fails the job.
+
+    Uses the cast parser, which is far cheaper than a pattern-based parse, and checks
+    the length so that abbreviated forms such as YYYY-MM are refused.
+    """
     c = _col(c)
-    parsed = F.try_to_date(c, "yyyy-MM-dd")
+    parsed = F.when(F.length(c) == 10, c.try_cast("date"))
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} is not an ISO date: "), c)),

@@ -41,12 +41,12 @@ def ad_spend_by_channel_day(ads: DataFrame) -> DataFrame:
     return to_output(ad_day_sums(ads), AD_MEASURES)
 
 
-def order_day_sums(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
-    """Per (order day, the order's own channel): orders, revenue, first orders and their revenue.
+def order_day_rows(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Order measures as rows to be summed per (date_day, channel): one row per order
+    (orders, revenue) and one per customer's first order (new_customers and its revenue).
 
-    First orders are found by a per-customer aggregation instead of ranking every order,
-    and folded in by a union and one more aggregation, never a join. `firsts` may give
-    the per-customer first orders (a `first` struct per customer) when they are kept.
+    First orders come from a per-customer aggregation instead of ranking every order.
+    `firsts` may give them (a `first` struct per customer) when they are kept.
     """
     zero = F.lit(0).cast(EXACT)
     every = staged_orders.select(
@@ -57,7 +57,7 @@ def order_day_sums(staged_orders: DataFrame, firsts: DataFrame | None = None) ->
         F.lit(0).cast("bigint").alias("new_customers"),
         zero.alias("new_customer_revenue"),
     )
-    firsts = (firsts if firsts is not None else first_orders(staged_orders)).select(
+    first_rows = (firsts if firsts is not None else first_orders(staged_orders)).select(
         F.col("first.order_date").alias("date_day"),
         F.col("first.channel").alias("channel"),
         F.lit(0).cast("bigint").alias("orders"),
@@ -65,8 +65,16 @@ def order_day_sums(staged_orders: DataFrame, firsts: DataFrame | None = None) ->
         F.lit(1).cast("bigint").alias("new_customers"),
         exact("first.revenue").alias("new_customer_revenue"),
     )
+    return every.unionByName(first_rows)
+
+
+def order_day_sums(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Per (order day, the order's own channel): orders, revenue, first orders and their revenue.
+
+    Folded by a union and one aggregation, never a join.
+    """
     return (
-        every.unionByName(firsts)
+        order_day_rows(staged_orders, firsts)
         .groupBy("date_day", "channel")
         .agg(*[F.sum(m).alias(m) for m in ORDER_MEASURES])
     )

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmix.functions import EXACT, PAID_CHANNELS, exact_sum, grain_key, safe_divide
+from channelmix.functions import EXACT, PAID_CHANNELS, exact, exact_sum, grain_key, safe_divide
 from channelmix.operators.aggregates import (
     AD_MEASURES,
     ORDER_MEASURES,
-    ad_day_sums,
     cohort_revenue_sums,
-    order_day_sums,
+    order_day_rows,
     to_output,
 )
 from channelmix.operators.sequencing import customer_firsts
@@ -24,11 +23,13 @@ CHANNEL_DAILY_COLUMNS = (
 )
 
 
-def join_spend_orders(ad_sums: DataFrame, order_sums: DataFrame) -> DataFrame:
+def join_spend_orders(ad_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
     """Ad and order measures side by side per (date_day, channel), either side optional.
 
-    Both inputs have unique keys, so a union followed by a sum gives the zero-filled full
-    outer join in one aggregation, with no sort-merge join and no NULL-key mismatch.
+    Each side's measures are zero-filled on the other side's rows and one sum per key
+    folds both: the zero-filled full outer join of the two sides' totals, computed by a
+    single aggregation (combined map-side) instead of two aggregations and a sort-merge
+    join. Inputs may be detail rows or per-key totals.
     """
     zero_dec, zero_int = F.lit(0).cast(EXACT), F.lit(0).cast("bigint")
 
@@ -36,14 +37,14 @@ def join_spend_orders(ad_sums: DataFrame, order_sums: DataFrame) -> DataFrame:
         cols = [F.col("date_day"), F.col("channel")]
         for m in (*AD_MEASURES, *ORDER_MEASURES):
             if m in have:
-                cols.append(F.col(m))
+                cols.append((exact(m) if m in _DECIMALS else F.col(m).cast("bigint")).alias(m))
             else:
                 cols.append((zero_dec if m in _DECIMALS else zero_int).alias(m))
         return df.select(*cols)
 
     return (
-        widen(ad_sums, AD_MEASURES)
-        .unionByName(widen(order_sums, ORDER_MEASURES))
+        widen(ad_rows, AD_MEASURES)
+        .unionByName(widen(order_rows, ORDER_MEASURES))
         .groupBy("date_day", "channel")
         .agg(*[F.sum(m).alias(m) for m in (*AD_MEASURES, *ORDER_MEASURES)])
     )
@@ -68,7 +69,7 @@ def channel_daily(ads: DataFrame, staged_orders: DataFrame, first_rows: DataFram
     Revenue is credited to each order's own channel; new customers are first orders.
     `first_rows` may give the customers' first orders (a `first` struct per customer).
     """
-    joined = join_spend_orders(ad_day_sums(ads), order_day_sums(staged_orders, first_rows))
+    joined = join_spend_orders(ads, order_day_rows(staged_orders, first_rows))
     out = to_output(joined, (*AD_MEASURES, *ORDER_MEASURES))
     out = out.withColumn("channel_day_id", grain_key("date_day", "channel"))
     return channel_kpis(out).select(*CHANNEL_DAILY_COLUMNS)

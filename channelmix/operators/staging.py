@@ -57,15 +57,14 @@ def stage_orders(raw_orders: DataFrame, aliases: dict[str, tuple[str, ...]] = CH
 
     No deduplication and no filter: every export row stays.
     """
-    normalized = normalize_utm(F.col("utm_source"))
-    return raw_orders.select(
+    normalized = raw_orders.select(
         "order_id",
         "customer_id",
         strict_date(F.col("order_date"), "order_date").alias("order_date"),
         F.col("revenue").cast("double").alias("revenue"),
-        normalized.alias("utm_source"),
-        utm_channel(normalized, aliases).alias("channel"),
+        normalize_utm(F.col("utm_source")).alias("utm_source"),
     )
+    return normalized.withColumn("channel", utm_channel(F.col("utm_source"), aliases))
 
 
 def utm_source_channels(raw_orders: DataFrame, aliases: dict[str, tuple[str, ...]] = CHANNEL_ALIASES) -> DataFrame:
@@ -75,12 +74,9 @@ def utm_source_channels(raw_orders: DataFrame, aliases: dict[str, tuple[str, ...
     source instead of once per order.
     """
     counts = raw_orders.groupBy("utm_source").agg(F.count(F.lit(1)).alias("order_rows"))
-    normalized = normalize_utm(F.col("utm_source"))
-    return counts.select(
-        "utm_source",
-        normalized.alias("normalized"),
-        utm_channel(normalized, aliases).alias("channel"),
-        "order_rows",
+    normalized = counts.select("utm_source", normalize_utm(F.col("utm_source")).alias("normalized"), "order_rows")
+    return normalized.select(
+        "utm_source", "normalized", utm_channel(F.col("normalized"), aliases).alias("channel"), "order_rows"
     )
 
 

@@ -36,14 +36,18 @@ def parse_order_export(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     revenue fails the job; leading zeros and spaces in the IDs are kept. Columns named in
     `keep` pass through unchanged after the contract columns.
     """
-    cells = {c: null_token_to_null(F.col(c)) for c in ORDER_COLUMNS}
-    day = F.substring(cells["order_date"], 1, 10)
-    return enforce_contract(lines, (*ORDER_COLUMNS, *keep)).select(
-        cells["order_id"].alias("order_id"),
-        cells["customer_id"].alias("customer_id"),
+    # Clean each cell once, then parse from the cleaned columns.
+    cells = enforce_contract(lines, (*ORDER_COLUMNS, *keep)).select(
+        *[null_token_to_null(F.col(c)).alias(c) for c in ORDER_COLUMNS],
+        *keep,
+    )
+    day = F.substring(F.col("order_date"), 1, 10)
+    return cells.select(
+        "order_id",
+        "customer_id",
         F.when(strict_date(day, "order_date").isNotNull(), day).alias("order_date"),
-        strict_double(cells["revenue"], "revenue").alias("revenue"),
-        cells["utm_source"].alias("utm_source"),
+        strict_double(F.col("revenue"), "revenue").alias("revenue"),
+        "utm_source",
         *keep,
     )
 
