@@ -63,13 +63,18 @@ class IncrementalMarts:
         df = self._read(name)
         return None if df is None else df.where(F.col(part).isin(*months))
 
-    def _overwrite_partitions(self, name: str, part: str, rows: DataFrame, run: str) -> None:
+    def _overwrite_partitions(self, name: str, part: str, rows: DataFrame, run: str, keys: list[str]) -> None:
         """Replaces the partitions present in rows; rows are written aside first so the
-        overwrite never reads the table it replaces."""
+        overwrite never reads the table it replaces.
+
+        Rows are range-partitioned on (partition, key) before the write, so each task
+        writes few files and a large month still spreads over many tasks.
+        """
         aside = f"{self.root}/_work/{run}/{name}"
         rows.write.mode("errorifexists").parquet(aside)
         (
             self.spark.read.parquet(aside)
+            .repartitionByRange(part, *keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
@@ -78,10 +83,9 @@ class IncrementalMarts:
 
     # Merges of current rows.
     def _merge(self, name: str, part: str, incoming: DataFrame, keys: list[str], stamp: str,
-               payload: list[str], ids: str, run: str) -> list[str]:
-        months = sorted(r[0] for r in incoming.select(part).distinct().collect())
+               payload: list[str], ids: str, run: str, months: list[str]) -> None:
         if not months:
-            return []
+            return
         existing = self._read_months(name, part, months)
         combined = incoming if existing is None else existing.unionByName(incoming)
         merged = combined.groupBy(*keys).agg(
@@ -90,8 +94,7 @@ class IncrementalMarts:
             F.max(part).alias(part),
         )
         rows = merged.select(*keys, *[F.col(f"w.{c}").alias(c) for c in (stamp, *payload)], ids, part)
-        self._overwrite_partitions(name, part, rows, run)
-        return months
+        self._overwrite_partitions(name, part, rows, run, keys)
 
     def _incoming(self, pages: DataFrame, batches: DataFrame, export: DataFrame):
         orders = merge.order_versions(export).select(
@@ -148,21 +151,29 @@ class IncrementalMarts:
         """Merges one increment into the current tables and refreshes the marts."""
         run = new_version_id()
         orders, meta, google = self._incoming(pages, batches, export)
-        ads_months = sorted(
-            {r[0] for r in meta.select("day_month").distinct().collect()}
-            | {r[0] for r in google.select("day_month").distinct().collect()}
+        # Months each input touches, from one small job; bounded by the calendar.
+        touched_months = (
+            orders.select(F.lit("orders").alias("t"), F.col("order_month").alias("m"))
+            .unionByName(meta.select(F.lit("meta").alias("t"), F.col("day_month").alias("m")))
+            .unionByName(google.select(F.lit("google").alias("t"), F.col("day_month").alias("m")))
+            .distinct()
+            .collect()
         )
+        by_input = {t: sorted(r["m"] for r in touched_months if r["t"] == t) for t in ("orders", "meta", "google")}
+        ads_months = sorted(set(by_input["meta"]) | set(by_input["google"]))
         journal = self._journal(increment_id, orders, ads_months)
         touched = journal.where(F.col("_ck").isNotNull()).select("_ck", "_cn")
         journal_months = {r[0] for r in journal.where(F.col("month").isNotNull()).select("month").collect()}
 
         order_payload = ["customer_id", "order_date", "revenue", "utm_source", "export_file"]
-        self._merge("orders", "order_month", orders, ["order_id"], "exported_at", order_payload, "stamps", run)
+        self._merge("orders", "order_month", orders, ["order_id"], "exported_at", order_payload, "stamps", run,
+                    by_input["orders"])
         meta_payload = [c for c in META_RAW_COLUMNS if c not in ("campaign_id", "date_start")]
-        self._merge("meta", "day_month", meta, ["campaign_id", "date_start"], "fetched_at", meta_payload, "ids", run)
+        self._merge("meta", "day_month", meta, ["campaign_id", "date_start"], "fetched_at", meta_payload, "ids", run,
+                    by_input["meta"])
         google_payload = [c for c in GOOGLE_RAW_COLUMNS if c not in ("campaign_id", "segments_date")]
         self._merge("google", "day_month", google, ["campaign_id", "segments_date"], "fetched_at", google_payload,
-                    "ids", run)
+                    "ids", run, by_input["google"])
 
         new_firsts = self._firsts_of(touched)
         aside = f"{self.root}/_work/{run}/new_firsts"
@@ -173,7 +184,7 @@ class IncrementalMarts:
         kept = self._read_months("customer_firsts", "first_month", first_months)
         rows = new_firsts if kept is None else customer_key(kept).join(
             touched, ["_ck", "_cn"], "left_anti").select(*new_firsts.columns).unionByName(new_firsts)
-        self._overwrite_partitions("customer_firsts", "first_month", rows, run)
+        self._overwrite_partitions("customer_firsts", "first_month", rows, run, ["customer_id"])
 
         # Every month an increment can change, for day totals and for cohorts alike.
         months = sorted(journal_months | new_months)
