@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelmix.functions import EXACT, exact
 from channelmix.schemas import GOOGLE_RAW_COLUMNS, META_RAW_COLUMNS, ORDER_COLUMNS
 from channelmix.sources.google import raw_google_columns
 from channelmix.sources.meta import meta_records, raw_meta_columns
@@ -90,3 +91,58 @@ def latest_google_ad_days(results: DataFrame) -> DataFrame:
         F.col("w.fetched_at").alias("fetched_at"),
         "versions",
     )
+
+
+def ad_restatements(meta_records: DataFrame, google_results: DataFrame) -> DataFrame:
+    """Campaign-days whose figures were fetched more than once: first and latest spend.
+
+    Shows how far platform-reported spend moves after the fact. `meta_records` and
+    `google_results` come from `meta_record_versions` and `google_result_versions`;
+    records of one campaign-day fetched at one instant are identical, so first and latest
+    are fixed. An aggregation by key, combined map-side.
+    """
+    meta = meta_records.select(
+        F.lit("meta").alias("channel"), "campaign_id", F.col("date_start").alias("day"), "fetched_at",
+        F.col("spend").cast(EXACT).alias("spend"),
+    )
+    google = google_results.select(
+        F.lit("google").alias("channel"), "campaign_id", F.col("segments_date").alias("day"), "fetched_at",
+        (F.col("cost_micros").cast(EXACT) / F.lit(1_000_000)).cast(EXACT).alias("spend"),
+    )
+    per_day = meta.unionByName(google).groupBy("channel", "campaign_id", "day").agg(
+        F.count_distinct("fetched_at").cast("bigint").alias("fetches"),
+        F.min(F.struct("fetched_at", "spend")).alias("first"),
+        F.max(F.struct("fetched_at", "spend")).alias("latest"),
+    )
+    return per_day.where(F.col("fetches") > 1).select(
+        "channel",
+        "campaign_id",
+        F.to_date("day").alias("date_day"),
+        "fetches",
+        F.col("first.fetched_at").alias("first_fetched_at"),
+        F.col("latest.fetched_at").alias("latest_fetched_at"),
+        F.col("first.spend").cast("double").alias("first_spend"),
+        F.col("latest.spend").cast("double").alias("latest_spend"),
+        (F.col("latest.spend") - F.col("first.spend")).cast("double").alias("spend_change"),
+    )
+
+
+def order_restatements(order_rows: DataFrame) -> DataFrame:
+    """Orders exported more than once: revenue in the first and in the latest export.
+
+    Restatements and returns show up as changed revenue; exact repeats as no change.
+    """
+    per_order = order_rows.groupBy("order_id").agg(
+        F.count_distinct("exported_at").cast("bigint").alias("exports"),
+        F.min(F.struct("exported_at", exact("revenue").alias("revenue"))).alias("first"),
+        F.max(F.struct("exported_at", exact("revenue").alias("revenue"))).alias("latest"),
+    )
+    return per_order.where(F.col("exports") > 1).select(
+        "order_id",
+        "exports",
+        F.col("first.exported_at").alias("first_exported_at"),
+        F.col("latest.exported_at").alias("latest_exported_at"),
+        F.col("first.revenue").cast("double").alias("first_revenue"),
+        F.col("latest.revenue").cast("double").alias("latest_revenue"),
+        (F.col("latest.revenue") - F.col("first.revenue")).cast("double").alias("revenue_change"),
+    )

@@ -52,9 +52,9 @@ def first_orders(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_firsts(staged_orders: DataFrame) -> DataFrame:
-    """Per customer group: first_order_date, acquisition_channel and cohort_month."""
-    return first_orders(staged_orders).select(
+def firsts_from(first_orders_df: DataFrame) -> DataFrame:
+    """customer_id, first_order_date, acquisition_channel and cohort_month of first orders."""
+    return first_orders_df.select(
         "customer_id",
         F.col("first.order_date").alias("first_order_date"),
         F.col("first.channel").alias("acquisition_channel"),
@@ -62,6 +62,11 @@ def customer_firsts(staged_orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_firsts(staged_orders: DataFrame) -> DataFrame:
+    """Per customer group: first_order_date, acquisition_channel and cohort_month."""
+    return firsts_from(first_orders(staged_orders))
+
+
 def customer_acquisition(staged_orders: DataFrame) -> DataFrame:
     """One row per customer group with first touch, order count and lifetime revenue."""
     return first_orders(staged_orders).select(

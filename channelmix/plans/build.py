@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmix.operators import marts, quality, reports, staging
+from channelmix.operators import marts, quality, reports, sequencing, staging
 from channelmix.plans.jobs import warehouse
 from channelmix.plans.models import Models
 from channelmix.sources import TableStore, date_window
@@ -104,6 +104,7 @@ def build_and_test(raw: Mapping[str, DataFrame], marts_store: TableStore) -> Dat
     """
     spark = marts_store.spark
     frames: dict[str, DataFrame] = {}
+    shared: dict[str, DataFrame] = {}
     passed: dict[str, bool] = {}
     outcome: dict[tuple[str, str, str | None], tuple[str, int | None]] = {}
     for model, inputs in MODEL_INPUTS.items():
@@ -113,7 +114,7 @@ def build_and_test(raw: Mapping[str, DataFrame], marts_store: TableStore) -> Dat
             for t in tests:
                 outcome[t] = ("skipped", None)
             continue
-        frames[model] = _build_model(model, raw, frames, marts_store)
+        frames[model] = _build_model(model, raw, frames, marts_store, shared)
         if not tests:
             passed[model] = True
             continue
@@ -130,8 +131,21 @@ def build_and_test(raw: Mapping[str, DataFrame], marts_store: TableStore) -> Dat
     )
 
 
+def _first_orders(frames: Mapping[str, DataFrame], marts_store: TableStore, shared: dict) -> DataFrame:
+    """Customers' first orders, written once and shared by the channel and cohort marts."""
+    if "first_orders" not in shared:
+        shared["first_orders"] = marts_store.child("work").replace(
+            "first_orders", sequencing.first_orders(frames["stage_shop_orders"])
+        )
+    return shared["first_orders"]
+
+
 def _build_model(
-    model: str, raw: Mapping[str, DataFrame], frames: Mapping[str, DataFrame], marts_store: TableStore
+    model: str,
+    raw: Mapping[str, DataFrame],
+    frames: Mapping[str, DataFrame],
+    marts_store: TableStore,
+    shared: dict,
 ) -> DataFrame:
     if model == "stage_meta_ads":
         return staging.stage_meta(raw["meta_ads_daily"])
@@ -146,11 +160,14 @@ def _build_model(
         # per-customer aggregations, which survive hot customers better than a ranking.
         return frames["stage_shop_orders"]
     if model == "channel_daily":
-        built = marts.channel_daily(frames["union_ad_spend"], frames["stage_shop_orders"])
+        built = marts.channel_daily(
+            frames["union_ad_spend"], frames["stage_shop_orders"], _first_orders(frames, marts_store, shared)
+        )
     elif model == "blended_daily":
         built = marts.blended_daily(frames["channel_daily"])
     elif model == "cohort_ltv":
-        built = marts.cohort_ltv(frames["stage_shop_orders"])
+        firsts = sequencing.firsts_from(_first_orders(frames, marts_store, shared))
+        built = marts.cohort_ltv(frames["stage_shop_orders"], firsts)
     else:
         raise ValueError(f"unknown model {model}")
     return marts_store.replace(model, built)
@@ -186,7 +203,7 @@ def stack_reports(datasets: Mapping[str, DataFrame]) -> DataFrame:
 def marketing_report(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Builds the marts from a source folder, then returns the three chart datasets stacked."""
     marts_store = store or warehouse(spark, source_dir).child("report-marts")
-    m = Models(spark, source_dir)
+    m = Models(spark, source_dir, work=marts_store.child("work"))
     channel = marts_store.replace("channel_daily", m.channel_daily)
     marts_store.replace("blended_daily", marts.blended_daily(channel))
     marts_store.replace("cohort_ltv", m.cohort_ltv)

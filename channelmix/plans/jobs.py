@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmix.operators import aggregates, marts, quality, reports, sequencing, staging
+from channelmix.operators import aggregates, marts, merge, quality, reports, sequencing, staging
 from channelmix.operators.quality import CoverageInput
 from channelmix.plans.models import Models
 from channelmix.sources import TableStore, enforce_contract, meta_action_values as _meta_action_values
@@ -140,6 +140,15 @@ def latest_google_ad_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return Models(spark, source_dir).latest_google
 
 
+def ad_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Models(spark, source_dir)
+    return merge.ad_restatements(merge.meta_record_versions(m.meta_pages), merge.google_result_versions(m.google_batches))
+
+
+def order_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return merge.order_restatements(merge.order_versions(Models(spark, source_dir).order_export))
+
+
 def channel_daily_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return Models(spark, source_dir, current=True).channel_daily
 
@@ -235,8 +244,8 @@ def quality_report(spark: SparkSession, source_dir: str, store: TableStore | Non
     The three marts are written first and the tests read them back, so each mart is
     computed once rather than once per test.
     """
-    m = Models(spark, source_dir)
     store = store or warehouse(spark, source_dir).child("quality")
+    m = Models(spark, source_dir, work=store.child("work"))
     frames = model_frames(m)
     frames["channel_daily"] = store.replace("channel_daily", m.channel_daily)
     frames["blended_daily"] = store.replace("blended_daily", marts.blended_daily(frames["channel_daily"]))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmix.operators import marts, merge, sequencing, staging
 from channelmix.sources import (
+    TableStore,
     date_window,
     flatten_google_results,
     flatten_meta_insights,
@@ -30,10 +31,13 @@ class Models:
     each order's latest exported version; otherwise every landed row counts.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, current: bool = False):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, current: bool = False, work: TableStore | None = None
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self.current = current
+        self.work = work
 
     # Landed inputs.
     @cached_property
@@ -101,10 +105,22 @@ class Models:
     def customer_orders(self) -> DataFrame:
         return sequencing.customer_orders(self.stage_shop_orders)
 
+    @cached_property
+    def first_orders(self) -> DataFrame | None:
+        """Each customer's first order, written once to the work store when one is given.
+
+        Both the channel and the cohort mart need it, and it is the costliest step they
+        share, so a build that makes both cuts the lineage here instead of computing it
+        twice.
+        """
+        if self.work is None:
+            return None
+        return self.work.replace("first_orders", sequencing.first_orders(self.stage_shop_orders))
+
     # Marts.
     @cached_property
     def channel_daily(self) -> DataFrame:
-        return marts.channel_daily(self.union_ad_spend, self.stage_shop_orders)
+        return marts.channel_daily(self.union_ad_spend, self.stage_shop_orders, self.first_orders)
 
     @cached_property
     def blended_daily(self) -> DataFrame:
@@ -112,7 +128,8 @@ class Models:
 
     @cached_property
     def cohort_ltv(self) -> DataFrame:
-        return marts.cohort_ltv(self.stage_shop_orders)
+        firsts = None if self.first_orders is None else sequencing.firsts_from(self.first_orders)
+        return marts.cohort_ltv(self.stage_shop_orders, firsts)
 
     def ad_rows_in_window(self, start: str | dt.date | None = None, end: str | dt.date | None = None) -> DataFrame:
         """Raw ad rows of both platforms inside the inclusive day window."""

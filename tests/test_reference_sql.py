@@ -34,6 +34,8 @@ PAIRS = {
     "latest_orders": R.LATEST_ORDERS,
     "latest_meta_ad_days": R.LATEST_META_AD_DAYS,
     "latest_google_ad_days": R.LATEST_GOOGLE_AD_DAYS,
+    "ad_restatements": R.AD_RESTATEMENTS,
+    "order_restatements": R.ORDER_RESTATEMENTS,
     "channel_daily_current": R.CHANNEL_DAILY_CURRENT,
     "cohort_ltv_current": R.COHORT_LTV_CURRENT,
     "check_campaign_days_unique": R.CHECK_CAMPAIGN_DAYS_UNIQUE,
