@@ -6,9 +6,9 @@ orders, so nothing here sends one customer's whole history to one task:
 
 * per-customer facts (first order, counts, revenue) are aggregations, which Spark
   combines map-side before the shuffle;
-* the order number is ranked in two levels: within one customer-day, then by a running
-  offset over that customer's days. A customer-day is the largest group one task holds,
-  and the per-day table has at most one row per customer and calendar day.
+* the order number is a distributed rank over range partitions of the order key, with
+  customers that cross a partition boundary patched from a table of at most two rows
+  per partition (see `customer_orders`).
 
 Orders tied on (order_date, order_id) are further ordered by revenue and channel, so a
 recomputed partition always ranks the same way; rows equal in all of these are
@@ -80,50 +80,153 @@ def customer_acquisition(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_orders(staged_orders: DataFrame) -> DataFrame:
-    """Each order with its sequence number, first-touch channel, cohort and age in months."""
-    day_key = ["_ck", "_cn", "order_date"]
-    rows = (
+# Identical orders are exploded back to one row each; copies beyond this many per row are
+# generated in chunks on other tasks, so no task expands one huge group of copies.
+COPIES_PER_CHUNK = 10_000
+
+_RANK_KEY = ("_ck", "_cn", "order_date", "order_id", "revenue", "channel")
+_SCAN_SCHEMA = (
+    "_kind string, _ck string, _cn boolean, order_date date, order_id string, revenue double, channel string, "
+    "_copies bigint, _pid int, _before bigint, _first_date date, _first_channel string, _total bigint"
+)
+
+
+def _scan_sorted_partition():
+    """Per-partition scan over rows sorted by customer and order key.
+
+    Emits every row with the copies of its customer's earlier rows in this partition and
+    the customer's first row here, then one edge row for the first and the last customer
+    of the partition (the only ones that can continue in a neighbouring partition). State
+    is carried across Arrow batches, so a partition never has to fit in one batch.
+    Self-contained so that it ships to Python workers by value.
+    """
+
+    def scan(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        prev = None  # (ck, cn) of the group running at the end of the last batch
+        run_total, run_first = 0, (None, None)  # that group's copies so far and its first row
+        head, head_open = None, False  # the partition's first group: [ck, cn, total, date, channel]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ck, cn, copies = pdf["_ck"], pdf["_cn"].astype(bool), pdf["_copies"].astype("int64")
+            new_group = (ck != ck.shift()) | (cn != cn.shift())
+            continues = prev is not None and (ck.iloc[0], bool(cn.iloc[0])) == prev
+            new_group.iloc[0] = not continues
+            gid = new_group.cumsum()
+            first_gid, last_gid = gid.iloc[0], gid.iloc[-1]
+            before = copies.groupby(gid).cumsum() - copies
+            first_date = pdf["order_date"].groupby(gid).transform("first")
+            first_channel = pdf["channel"].groupby(gid).transform("first")
+            if continues:
+                carried = gid == first_gid
+                before = before.where(~carried, before + run_total)
+                first_date = first_date.where(~carried, run_first[0])
+                first_channel = first_channel.where(~carried, run_first[1])
+            yield pdf.assign(_kind="row", _pid=pid, _before=before, _first_date=first_date,
+                             _first_channel=first_channel, _total=None)
+            totals = copies.groupby(gid).sum()
+            groups_started = int(new_group.sum())
+            if head is None:
+                head = [ck.iloc[0], bool(cn.iloc[0]), int(totals.loc[first_gid]), first_date.iloc[0],
+                        first_channel.iloc[0]]
+                head_open = groups_started == 1
+            elif head_open:
+                head[2] += int(totals.loc[first_gid])
+                head_open = groups_started == 0
+            if continues and last_gid == first_gid:
+                run_total += int(totals.loc[last_gid])
+            else:
+                run_total = int(totals.loc[last_gid])
+                run_first = (first_date.iloc[-1], first_channel.iloc[-1])
+            prev = (ck.iloc[-1], bool(cn.iloc[-1]))
+        if head is None:
+            return
+        edges = [head]
+        if prev != (head[0], head[1]):
+            edges.append([prev[0], prev[1], run_total, run_first[0], run_first[1]])
+        yield pd.DataFrame(
+            {
+                "_kind": "edge", "_ck": [e[0] for e in edges], "_cn": [e[1] for e in edges],
+                "order_date": None, "order_id": None, "revenue": None, "channel": None, "_copies": None,
+                "_pid": pid, "_before": None, "_first_date": [e[3] for e in edges],
+                "_first_channel": [e[4] for e in edges], "_total": [e[2] for e in edges],
+            }
+        )
+
+    return scan
+
+
+def customer_orders(staged_orders: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each order with its sequence number, first-touch channel, cohort and age in months.
+
+    A distributed rank that no hot customer, hot day or group of copies can pin to one
+    task:
+
+    1. identical orders collapse to one row with a copy count (combined map-side);
+    2. the distinct rows are range-partitioned on (customer, order key), so a customer
+       with a large share of all orders spreads over many partitions, and each sorted
+       partition is scanned once for running counts within each customer;
+    3. only the first and last customer of a partition can continue into a neighbour, so
+       the edge table has at most two rows per partition: a bound that is broadcast to
+       give those customers their offset and their first order;
+    4. copies explode back to one row each, large groups in chunks on other tasks.
+
+    The scanned partitions are checkpointed, so the rows and the edge table come from the
+    same partitioning even if a task is retried.
+    """
+    spark = staged_orders.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = (
         customer_key(staged_orders)
-        .select("_ck", "_cn", "customer_id", *ORDER_KEY)
-        # One shuffle by customer-day spreads a hot customer over its days.
-        .repartition(*day_key)
-        .groupBy("_ck", "_cn", "customer_id", *ORDER_KEY)
+        .groupBy(*_RANK_KEY)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    in_day = Window.partitionBy(*day_key).orderBy("order_id", "revenue", "channel")
-    ranked_in_day = rows.withColumn(
-        "_before_in_day",
-        F.coalesce(F.sum("_copies").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    scanned = (
+        distinct.repartitionByRange(n, *_RANK_KEY)
+        .sortWithinPartitions(*_RANK_KEY)
+        .mapInPandas(_scan_sorted_partition(), _SCAN_SCHEMA)
+        .checkpoint()
     )
-    days = rows.groupBy(*day_key).agg(
-        F.sum("_copies").alias("_day_rows"),
-        F.min(F.struct("order_id", "revenue", "channel")).alias("_day_first"),
-    )
-    customer = Window.partitionBy("_ck", "_cn").orderBy("order_date")
+    rows = scanned.where(F.col("_kind") == "row")
+    edges = scanned.where(F.col("_kind") == "edge")
+    customer = Window.partitionBy("_ck", "_cn").orderBy("_pid")
     whole = customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = days.select(
-        *day_key,
-        F.coalesce(F.sum("_day_rows").over(customer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "_before_day"
-        ),
-        F.first("order_date").over(whole).alias("first_order_date"),
-        F.first(F.col("_day_first.channel")).over(whole).alias("acquisition_channel"),
+    spans = edges.select(
+        "_ck", "_cn", "_pid",
+        F.coalesce(F.sum("_total").over(customer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"),
+        F.first("_first_date").over(whole).alias("_cust_first_date"),
+        F.first("_first_channel").over(whole).alias("_cust_first_channel"),
     )
-    joined = ranked_in_day.join(days, day_key)
-    exploded = joined.select(
-        "order_id",
-        "customer_id",
-        "order_date",
-        "revenue",
-        "channel",
-        (F.col("_before_day") + F.col("_before_in_day")).alias("_before"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies").cast("bigint"))).alias("_k"),
-        "first_order_date",
-        "acquisition_channel",
+    joined = rows.join(F.broadcast(spans), ["_ck", "_cn", "_pid"], "left").select(
+        F.when(F.col("_cn"), F.lit(None).cast("string")).otherwise(F.col("_ck")).alias("customer_id"),
+        "order_id", "order_date", "revenue", "channel", "_copies",
+        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_before")).alias("_base"),
+        F.coalesce("_cust_first_date", "_first_date").alias("first_order_date"),
+        F.coalesce("_cust_first_channel", "_first_channel").alias("acquisition_channel"),
+    )
+    small = joined.where(F.col("_copies") <= COPIES_PER_CHUNK).select(
+        "*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_k")
+    )
+    chunk = F.lit(COPIES_PER_CHUNK).cast("bigint")
+    large = (
+        joined.where(F.col("_copies") > COPIES_PER_CHUNK)
+        .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_copies - 1) div {COPIES_PER_CHUNK}")))
+                .alias("_j"))
+        .repartition("order_id", "_j")
+        .select(
+            *joined.columns,
+            F.explode(
+                F.sequence(F.col("_j") * chunk + 1, F.least((F.col("_j") + 1) * chunk, F.col("_copies")))
+            ).alias("_k"),
+        )
     )
-    order_number = (F.col("_before") + F.col("_k")).cast("bigint")
-    return exploded.select(
+    order_number = (F.col("_base") + F.col("_k")).cast("bigint")
+    return small.unionByName(large).select(
         "order_id",
         "customer_id",
         "order_date",

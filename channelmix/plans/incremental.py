@@ -88,12 +88,21 @@ class IncrementalMarts:
             return
         existing = self._read_months(name, part, months)
         combined = incoming if existing is None else existing.unionByName(incoming)
-        merged = combined.groupBy(*keys).agg(
+        winners = combined.groupBy(*keys).agg(
             F.max(F.struct(stamp, *payload)).alias("w"),
-            F.array_distinct(F.flatten(F.collect_list(ids))).alias(ids),
             F.max(part).alias(part),
         )
-        rows = merged.select(*keys, *[F.col(f"w.{c}").alias(c) for c in (stamp, *payload)], ids, part)
+        # Version identities are de-duplicated before they are collected, so a key holds
+        # one entry per distinct version however many copies arrived.
+        versions = (
+            combined.select(*keys, F.explode(ids).alias("_id"))
+            .distinct()
+            .groupBy(*keys)
+            .agg(F.collect_list("_id").alias(ids))
+        )
+        rows = winners.join(versions, keys).select(
+            *keys, *[F.col(f"w.{c}").alias(c) for c in (stamp, *payload)], ids, part
+        )
         self._overwrite_partitions(name, part, rows, run, keys)
 
     def _incoming(self, pages: DataFrame, batches: DataFrame, export: DataFrame):

@@ -62,6 +62,28 @@ def test_order_numbers_match_a_full_sort(spark):
     assert len(firsts) == len({("null",) if r[1] is None else ("id", r[1]) for r in rows})
 
 
+@pytest.mark.parametrize("batch_rows,chunk", [(7, 3), (1, 2), (50, 1)])
+def test_small_batches_and_chunks_give_the_same_sequence(spark, monkeypatch, batch_rows, chunk):
+    """Carrying a customer across Arrow batches and exploding copies in chunks changes nothing."""
+    rows = made_up_orders(3)
+    rows += [rows[5]] * 9  # a larger group of identical copies
+    staged = spark.createDataFrame(
+        rows, "order_id string, customer_id string, order_date date, revenue double, channel string"
+    )
+    monkeypatch.setattr(sequencing, "COPIES_PER_CHUNK", chunk)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        got = sequencing.customer_orders(staged, partitions=5).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    key = ("order_id", "customer_id", "order_date", "revenue", "channel", "order_number", "first_order_date",
+           "acquisition_channel")
+    want = brute_force(rows)
+    assert sorted((tuple(r[k] for k in key) for r in got), key=repr) == sorted(
+        (tuple(r[k] for k in key) for _, r in want.iterrows()), key=repr)
+
+
 def test_per_customer_facts_agree_with_the_sequence(spark):
     rows = made_up_orders(11)
     staged = spark.createDataFrame(
