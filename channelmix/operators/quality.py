@@ -234,42 +234,76 @@ def test_failures(
     return _count_rows(failing)
 
 
-def _null_counts(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
-    """not_null failure counts for several columns of one model from a single scan."""
-    counts = df.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns])
+def _as_rows(counts: DataFrame, check_of: Mapping[str, tuple[str, str]], model: str) -> DataFrame:
+    """Turns one row of named counts into (check, model, column_name, failures) rows."""
     return counts.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("failures")) for c in columns])
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(check).alias("check"),
+                        F.lit(column).alias("column_name"),
+                        F.col(name).cast("bigint").alias("failures"),
+                    )
+                    for name, (check, column) in check_of.items()
+                ]
+            )
         ).alias("x")
-    ).select(F.lit("not_null").alias("check"), F.lit(model).alias("model"), "x.column_name", "x.failures")
+    ).select("x.check", F.lit(model).alias("model"), "x.column_name", "x.failures")
+
+
+def _key_and_null_counts(df: DataFrame, model: str, key: str | None, not_null: Sequence[str]) -> DataFrame:
+    """unique (on key) and not_null failure counts of one model from one aggregation.
+
+    With a key, rows are grouped by it once; each group carries its row count and its
+    NULL counts, so repeated keys, NULL keys and NULLs elsewhere come from the same pass.
+    """
+    if key is None:
+        counts = df.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"nn_{c}") for c in not_null])
+        return _as_rows(counts, {f"nn_{c}": ("not_null", c) for c in not_null}, model)
+    others = [c for c in not_null if c != key]
+    grouped = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"_nn_{c}") for c in others],
+    )
+    counts = grouped.agg(
+        F.count(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.lit(1))).alias("uq"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias(f"nn_{key}"),
+        *[F.coalesce(F.sum(f"_nn_{c}"), F.lit(0)).alias(f"nn_{c}") for c in others],
+    )
+    check_of = {"uq": ("unique", key)}
+    check_of.update({f"nn_{c}": ("not_null", c) for c in not_null})
+    return _as_rows(counts, check_of, model)
 
 
 def quality_report(
     models: Mapping[str, DataFrame],
     tests: Sequence[tuple[str, str, str | None]] = DATA_TESTS,
 ) -> DataFrame:
-    """check, model, column_name, failures and passed for each data test.
+    """check, model, column_name, failures and passed for each data test, in test order.
 
-    not_null tests of one model are answered by one aggregation over that model.
+    A model's unique test and its not_null tests share one aggregation; the other tests
+    add one small aggregation each. All counts come back in one Spark job.
     """
     parts: list[DataFrame] = []
-    by_model: dict[str, list[str]] = {}
-    for check, model, column in tests:
-        if check == "not_null":
-            by_model.setdefault(model, []).append(column)
-    for model, columns in by_model.items():
-        parts.append(_null_counts(models[model], model, columns))
-    for check, model, column in tests:
-        if check == "not_null":
-            continue
-        parts.append(
-            test_failures(check, model, column, models).select(
-                F.lit(check).alias("check"),
-                F.lit(model).alias("model"),
-                F.lit(column).cast("string").alias("column_name"),
-                "failures",
+    for model in dict.fromkeys(m for _, m, _ in tests):
+        mine = [t for t in tests if t[1] == model]
+        uniques = [c for check, _, c in mine if check == "unique"]
+        not_null = [c for check, _, c in mine if check == "not_null"]
+        key = uniques[0] if len(uniques) == 1 else None
+        if key is not None or not_null:
+            parts.append(_key_and_null_counts(models[model], model, key, not_null))
+        for check, _, column in mine:
+            if check == "not_null" or (check == "unique" and column == key):
+                continue
+            parts.append(
+                test_failures(check, model, column, models).select(
+                    F.lit(check).alias("check"),
+                    F.lit(model).alias("model"),
+                    F.lit(column).cast("string").alias("column_name"),
+                    "failures",
+                )
             )
-        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
