@@ -10,6 +10,7 @@ from channelmix.operators.aggregates import (
     AD_MEASURES,
     ORDER_MEASURES,
     cohort_revenue_sums,
+    cohort_sizes,
     order_day_rows,
     to_output,
 )
@@ -75,9 +76,9 @@ def channel_daily(ads: DataFrame, staged_orders: DataFrame, first_rows: DataFram
     return channel_kpis(out).select(*CHANNEL_DAILY_COLUMNS)
 
 
-def blended_daily(channel_daily_df: DataFrame, paid_channels: tuple[str, ...] = PAID_CHANNELS) -> DataFrame:
-    """Daily totals across channels with MER and blended CAC, both ratios of sums."""
-    day = channel_daily_df.groupBy("date_day").agg(
+def totals_by_day(channel_daily_df: DataFrame, paid_channels: tuple[str, ...] = PAID_CHANNELS) -> DataFrame:
+    """Per day: exact spend and revenue sums (DECIMAL), orders, new and paid new customers."""
+    return channel_daily_df.groupBy("date_day").agg(
         exact_sum("spend").alias("total_spend"),
         exact_sum("revenue").alias("total_revenue"),
         F.sum("orders").cast("bigint").alias("total_orders"),
@@ -86,6 +87,14 @@ def blended_daily(channel_daily_df: DataFrame, paid_channels: tuple[str, ...] =
         .cast("bigint")
         .alias("paid_new_customers"),
     )
+
+
+def blended_daily(channel_daily_df: DataFrame, paid_channels: tuple[str, ...] = PAID_CHANNELS) -> DataFrame:
+    """Daily totals across channels with MER and blended CAC, both ratios of sums.
+
+    Blended CAC divides by all new customers, paid or not.
+    """
+    day = totals_by_day(channel_daily_df, paid_channels)
     return day.select(
         "date_day",
         F.col("total_spend").cast("double").alias("total_spend"),
@@ -98,25 +107,44 @@ def blended_daily(channel_daily_df: DataFrame, paid_channels: tuple[str, ...] =
     )
 
 
-def cohort_ltv(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
-    """Retention and cumulative revenue per customer by cohort month, channel and age.
+def join_cohort_sizes(revenue: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cohort rows matched to their cohort's size: inner, many-to-one.
 
-    Sparse: an age without orders has no row. The cohort-size side has at most one row
-    per calendar month and channel, a bound that does not grow with order volume, so it
-    is broadcast to the revenue side. `firsts` may give each customer's first_order_date,
-    acquisition_channel and cohort_month when they are kept.
+    The size side has at most one row per calendar month and channel, a bound that does
+    not grow with order volume, so it is broadcast to the revenue side.
     """
-    firsts = firsts if firsts is not None else customer_firsts(staged_orders)
-    sizes = firsts.groupBy("cohort_month", "acquisition_channel").agg(
-        F.count("customer_id").cast("bigint").alias("cohort_size")
-    )
-    revenue = cohort_revenue_sums(staged_orders, firsts)
+    return revenue.join(F.broadcast(sizes), ["cohort_month", "acquisition_channel"], "inner")
+
+
+def cumulative_revenue(cohorts: DataFrame) -> DataFrame:
+    """Adds the running revenue of each cohort and channel in age order (rows up to this one)."""
     cohort = Window.partitionBy("cohort_month", "acquisition_channel").orderBy("months_since_first_order")
-    joined = revenue.join(F.broadcast(sizes), ["cohort_month", "acquisition_channel"], "inner")
-    cumulative = joined.withColumn(
+    return cohorts.withColumn(
         "cumulative_revenue",
         F.sum("revenue").over(cohort.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
+
+
+def cohort_kpis(df: DataFrame) -> DataFrame:
+    """retention_rate and cumulative_ltv_per_customer; NULL when the cohort size is 0."""
+    return df.withColumns(
+        {
+            "retention_rate": safe_divide("active_customers", "cohort_size"),
+            "cumulative_ltv_per_customer": safe_divide("cumulative_revenue", "cohort_size"),
+        }
+    )
+
+
+def cohort_ltv(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Retention and cumulative revenue per customer by cohort month, channel and age.
+
+    Sparse: an age without orders has no row. `firsts` may give each customer's
+    first_order_date, acquisition_channel and cohort_month when they are kept.
+    """
+    firsts = firsts if firsts is not None else customer_firsts(staged_orders)
+    sizes = cohort_sizes(staged_orders, firsts)
+    revenue = cohort_revenue_sums(staged_orders, firsts)
+    cumulative = cumulative_revenue(join_cohort_sizes(revenue, sizes))
     out = cumulative.select(
         grain_key("cohort_month", "acquisition_channel", "months_since_first_order").alias("cohort_key"),
         "cohort_month",
@@ -127,12 +155,7 @@ def cohort_ltv(staged_orders: DataFrame, firsts: DataFrame | None = None) -> Dat
         F.col("revenue").cast("double").alias("revenue"),
         F.col("cumulative_revenue").cast("double").alias("cumulative_revenue"),
     )
-    return out.withColumns(
-        {
-            "retention_rate": safe_divide("active_customers", "cohort_size"),
-            "cumulative_ltv_per_customer": safe_divide("cumulative_revenue", "cohort_size"),
-        }
-    )
+    return cohort_kpis(out)
 
 
 def grand_total(df: DataFrame, col: str) -> DataFrame:

@@ -71,10 +71,15 @@ def check_revenue_reconciles(staged_orders: DataFrame, channel_daily_df: DataFra
     )
 
 
+def previous_ltv(cohort_ltv_df: DataFrame) -> DataFrame:
+    """Adds the cumulative LTV of the cohort's previous existing age; NULL on the first."""
+    cohort = Window.partitionBy("cohort_month", "acquisition_channel").orderBy("months_since_first_order")
+    return cohort_ltv_df.withColumn("previous_ltv", F.lag("cumulative_ltv_per_customer").over(cohort))
+
+
 def check_ltv_non_decreasing(cohort_ltv_df: DataFrame, tol: float = 0.0001) -> DataFrame:
     """Cohort rows whose cumulative LTV falls more than tol below the previous existing age."""
-    cohort = Window.partitionBy("cohort_month", "acquisition_channel").orderBy("months_since_first_order")
-    with_prev = cohort_ltv_df.withColumn("previous_ltv", F.lag("cumulative_ltv_per_customer").over(cohort))
+    with_prev = previous_ltv(cohort_ltv_df)
     return with_prev.where(F.col("cumulative_ltv_per_customer") < F.col("previous_ltv") - F.lit(tol)).select(
         "cohort_key", "months_since_first_order", "cumulative_ltv_per_customer", "previous_ltv"
     )

@@ -52,6 +52,17 @@ def first_orders(staged_orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_age(df: DataFrame) -> DataFrame:
+    """Adds cohort_month (first day of the first order's month) and the age in calendar
+    months: 12 x year difference + month difference, so January 31 to February 1 is 1."""
+    return df.withColumns(
+        {
+            "cohort_month": month_start("first_order_date"),
+            "months_since_first_order": month_age("order_date", "first_order_date"),
+        }
+    )
+
+
 def firsts_from(first_orders_df: DataFrame) -> DataFrame:
     """customer_id, first_order_date, acquisition_channel and cohort_month of first orders."""
     return first_orders_df.select(
@@ -226,7 +237,7 @@ def customer_orders(staged_orders: DataFrame, partitions: int | None = None) ->
         )
     )
     order_number = (F.col("_base") + F.col("_k")).cast("bigint")
-    return small.unionByName(large).select(
+    sequenced = small.unionByName(large).select(
         "order_id",
         "customer_id",
         "order_date",
@@ -236,6 +247,5 @@ def customer_orders(staged_orders: DataFrame, partitions: int | None = None) ->
         "first_order_date",
         "acquisition_channel",
         (order_number == 1).alias("is_first_order"),
-        month_start("first_order_date").alias("cohort_month"),
-        month_age("order_date", "first_order_date").alias("months_since_first_order"),
     )
+    return cohort_age(sequenced)

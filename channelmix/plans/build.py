@@ -173,10 +173,35 @@ def _build_model(
     return marts_store.replace(model, built)
 
 
-def build_and_test_models(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def materialize_marts(raw: Mapping[str, DataFrame], marts_store: TableStore) -> dict[str, DataFrame]:
+    """Rebuilds the three marts from the raw tables and writes each as a table.
+
+    Staged and intermediate models stay lazy; the customers' first orders, which both the
+    channel and the cohort mart need, are written once and shared.
+    """
+    frames: dict[str, DataFrame] = {
+        "stage_meta_ads": staging.stage_meta(raw["meta_ads_daily"]),
+        "stage_google_ads": staging.stage_google(raw["google_ads_daily"]),
+        "stage_shop_orders": staging.stage_orders(raw["orders"]),
+    }
+    frames["union_ad_spend"] = staging.union_ad_spend(frames["stage_meta_ads"], frames["stage_google_ads"])
+    frames["customer_orders"] = frames["stage_shop_orders"]
+    shared: dict[str, DataFrame] = {}
+    for name in MART_TABLES:
+        frames[name] = _build_model(name, raw, frames, marts_store, shared)
+    return {name: frames[name] for name in MART_TABLES}
+
+
+def build_and_test_models(
+    spark: SparkSession,
+    source_dir: str,
+    store: TableStore | None = None,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+) -> DataFrame:
     """Loads the raw tables from a source folder, then builds and tests every model."""
     store = store or warehouse(spark, source_dir)
-    load_raw_tables(spark, source_dir, store=store.child("raw")).collect()
+    load_raw_tables(spark, source_dir, start, end, store=store.child("raw")).collect()
     raw_store = store.child("raw")
     raw = {name: raw_store.read(name).drop("_loaded_at") for name in RAW_TABLES}
     return build_and_test(raw, store.child("analytics"))
@@ -210,13 +235,19 @@ def marketing_report(spark: SparkSession, source_dir: str, store: TableStore | N
     return stack_reports(report_datasets(marts_store))
 
 
-def refresh_all(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def refresh_all(
+    spark: SparkSession,
+    source_dir: str,
+    store: TableStore | None = None,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+) -> DataFrame:
     """Load, build with its tests, then the reports when every mart was built.
 
     Returns one row per step: stage, name, status and rows (row count or failures).
     """
     store = store or warehouse(spark, source_dir).child("refresh")
-    loaded = load_raw_tables(spark, source_dir, store=store.child("raw")).collect()
+    loaded = load_raw_tables(spark, source_dir, start, end, store=store.child("raw")).collect()
     raw_store = store.child("raw")
     raw = {name: raw_store.read(name).drop("_loaded_at") for name in RAW_TABLES}
     marts_store = store.child("analytics")

@@ -54,3 +54,40 @@ def build(spark, meta=META, google=GOOGLE, orders=ORDERS) -> dict:
         "blended_daily": marts.blended_daily(channel),
         "cohort_ltv": marts.cohort_ltv(staged),
     }
+
+
+def land(spark, folder: str, meta=META, google=GOOGLE, orders=ORDERS) -> str:
+    """Writes the golden rows as landed pages, batches and an export under folder."""
+    import datetime as dt
+
+    from channelmix import schemas
+
+    fetched = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    records = [
+        {
+            "date_start": d, "date_stop": d, "campaign_id": c, "campaign_name": n, "spend": f"{s:.2f}",
+            "impressions": str(i), "clicks": str(k),
+            "actions": [{"action_type": "purchase", "value": f"{p:g}"}],
+            "action_values": [{"action_type": "purchase", "value": f"{v:.2f}"}],
+        }
+        for d, c, n, s, i, k, p, v in meta
+    ]
+    page = {"page_id": 1, "account_id": "act_000000000000001", "fetched_at": fetched,
+            "window_start": "2026-01-01", "window_end": "2026-04-30", "page_number": 1, "data": records,
+            "next_cursor": None}
+    spark.createDataFrame([page], schemas.META_PAGE).write.parquet(f"{folder}/{schemas.META_PAGES}.parquet")
+    results = [
+        {"segments": {"date": d}, "campaign": {"id": c, "name": n},
+         "metrics": {"cost_micros": str(m), "impressions": str(i), "clicks": str(k), "conversions": f"{p:g}",
+                     "conversions_value": f"{v:g}"}}
+        for d, c, n, m, i, k, p, v in google
+    ]
+    batch = {"batch_id": 1, "customer_account": "123-456-7890", "fetched_at": fetched,
+             "window_start": "2026-01-01", "window_end": "2026-04-30", "batch_number": 1, "results": results}
+    spark.createDataFrame([batch], schemas.GOOGLE_BATCH).write.parquet(f"{folder}/{schemas.GOOGLE_BATCHES}.parquet")
+    lines = [
+        (o, c, d, f"{r:g}", u, None, None, None, "USD", "orders_export_20260501.csv", fetched)
+        for o, c, d, r, u in orders
+    ]
+    spark.createDataFrame(lines, schemas.ORDER_EXPORT).write.parquet(f"{folder}/{schemas.SHOP_ORDERS}.parquet")
+    return folder
