@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -59,20 +60,57 @@ def versioned_sink(store: TableStore, name: str, shape: Callable[[DataFrame], Da
 
 
 class ChangeLog:
-    """Append-only log of keyed updates, one folder per micro-batch.
+    """Append-only log of keyed updates, one folder per micro-batch, with snapshots.
 
     An update-mode aggregation emits the new value of every key it changed; the current
     value of a key is its row from the newest batch. A replayed batch rewrites its own
-    folder, so the log never holds a batch twice.
+    folder, so the log never holds a batch twice. `compact` writes the current view as a
+    snapshot tagged with the last batch it covers; reads then take that snapshot and only
+    the log folders after it, so read cost stays bounded as the log grows.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.spark = store.spark
+        self.root = f"{store.root}/changes"
+        self.snapshots = store.child("snapshots")
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
+    def _snapshot_batch(self) -> int | None:
+        if not self.snapshots.has("current"):
+            return None
+        return int(self.snapshots.current_path("current").rsplit("=b", 1)[-1])
+
+    def batches(self) -> list[int]:
+        """Batch ids present in the log."""
+        if not self.store.exists(self.root):
+            return []
+        found = []
+        for status in self.store._fs.listStatus(self.store._Path(self.root)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch="):
+                found.append(int(name.split("=", 1)[1]))
+        return sorted(found)
+
     def read(self) -> DataFrame:
-        """Every logged update with its `batch` number."""
-        return self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
+        """The latest snapshot and every logged update after it, with their `batch` number."""
+        log = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
+        upto = self._snapshot_batch()
+        if upto is None:
+            return log
+        snapshot = self.spark.read.parquet(self.snapshots.current_path("current"))
+        return snapshot.unionByName(log.where(F.col("batch") > F.lit(upto)))
+
+    def compact(self, current: DataFrame, every: int) -> None:
+        """Snapshots the current view once `every` batches have been logged since the last."""
+        batches = self.batches()
+        if not batches:
+            return
+        upto = self._snapshot_batch()
+        newer = [b for b in batches if upto is None or b > upto]
+        if len(newer) < every:
+            return
+        last = batches[-1]
+        self.snapshots.write_version("current", current.withColumn("batch", F.lit(last)), version=batch_version(last))

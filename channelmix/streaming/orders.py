@@ -54,15 +54,17 @@ def stream_customer_acquisition(
     source_dir: str,
     store: TableStore | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Each customer's first order date, first-touch channel, order count and lifetime revenue.
 
     State is one aggregate per customer; a late order dated before the current first
     order replaces it. Each micro-batch appends the customers it changed to a change log;
-    the current table is each customer's newest logged row.
+    the current table is each customer's newest logged row, and the log is compacted into
+    a snapshot every `compact_every` batches.
     """
     store = store or warehouse(spark, source_dir).child("streams", "customer_acquisition-v1")
-    log = ChangeLog(spark, f"{store.root}/changes")
+    log = ChangeLog(store)
     per_customer = staged_order_stream(spark, source_dir, max_files_per_trigger).groupBy("customer_id").agg(
         first_order_struct().alias("first"),
         F.count(F.lit(1)).cast("bigint").alias("orders"),
@@ -83,6 +85,7 @@ def stream_customer_acquisition(
 
     writer = per_customer.writeStream.outputMode("update").foreachBatch(append)
     run_available(writer, f"{store.root}/_checkpoint")
+    log.compact(current_customers(log.read()), compact_every)
     return current_customers(log.read())
 
 

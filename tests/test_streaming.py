@@ -82,6 +82,21 @@ def test_customer_acquisition_takes_late_first_orders(spark, small, tmp_path):
     assert ok, msg
 
 
+def test_customer_log_compaction_keeps_the_result(spark, small, tmp_path):
+    landing_dir, files = staged_files(small, schemas.SHOP_ORDERS, "exported_at", tmp_path, parts=4)
+    store = TableStore(spark, str(tmp_path / "state"))
+    move_in(files[:3], landing_dir)
+    orders.stream_customer_acquisition(spark, str(landing_dir), store, max_files_per_trigger=1, compact_every=2)
+    assert store.child("snapshots").has("current")
+    move_in(files[3:], landing_dir)
+    got = orders.stream_customer_acquisition(spark, str(landing_dir), store, max_files_per_trigger=1,
+                                             compact_every=2)
+    want = sequencing.customer_acquisition(Models(spark, small).stage_shop_orders)
+    cols = ("customer_id", "first_order_date", "acquisition_channel", "orders", "lifetime_revenue")
+    ok, msg = rows_match(as_rows(got, cols), as_rows(want, cols))
+    assert ok, msg
+
+
 def test_ad_spend_keeps_only_the_latest_restatement(spark, small, tmp_path):
     store = TableStore(spark, str(tmp_path / "state"))
     incoming = tmp_path / "incoming"
