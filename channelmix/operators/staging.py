@@ -52,10 +52,13 @@ def union_ad_spend(*staged: DataFrame) -> DataFrame:
     return out
 
 
-def stage_orders(raw_orders: DataFrame, aliases: dict[str, tuple[str, ...]] = CHANNEL_ALIASES) -> DataFrame:
+def stage_orders(
+    raw_orders: DataFrame, aliases: dict[str, tuple[str, ...]] = CHANNEL_ALIASES, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Raw orders with a typed date, the normalized UTM source and its channel.
 
-    No deduplication and no filter: every export row stays.
+    No deduplication and no filter: every export row stays. Columns named in `keep` pass
+    through after the staged ones.
     """
     normalized = raw_orders.select(
         "order_id",
@@ -63,8 +66,10 @@ def stage_orders(raw_orders: DataFrame, aliases: dict[str, tuple[str, ...]] = CH
         strict_date(F.col("order_date"), "order_date").alias("order_date"),
         F.col("revenue").cast("double").alias("revenue"),
         normalize_utm(F.col("utm_source")).alias("utm_source"),
+        *keep,
     )
-    return normalized.withColumn("channel", utm_channel(F.col("utm_source"), aliases))
+    staged = normalized.withColumn("channel", utm_channel(F.col("utm_source"), aliases))
+    return staged.select("order_id", "customer_id", "order_date", "revenue", "utm_source", "channel", *keep)
 
 
 def utm_source_channels(raw_orders: DataFrame, aliases: dict[str, tuple[str, ...]] = CHANNEL_ALIASES) -> DataFrame:

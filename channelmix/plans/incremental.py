@@ -1,8 +1,9 @@
 """Incremental refresh of the current marts as increments of landed data arrive.
 
 State lives in month-partitioned tables of current rows (each order's latest export,
-each campaign-day's latest fetch) and a table of each customer's first order. An
-increment rewrites only the month partitions it touches, and the two marts, which are
+each campaign-day's latest fetch) and a table of each customer's first order, partitioned
+by a hash bucket of the customer so that a customer's row never moves. An increment
+rewrites only the partitions it touches, and the two marts, which are
 small (days times channels, cohort months times channels times ages), are rewritten as
 whole new versions with only the affected months and cohorts recomputed.
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmix.operators import marts, merge, staging
-from channelmix.operators.sequencing import customer_key, first_order_struct
+from channelmix.operators.sequencing import customer_key
 from channelmix.schemas import GOOGLE_RAW_COLUMNS, META_RAW_COLUMNS, ORDER_COLUMNS
 from channelmix.sources import TableStore
 from channelmix.sources.tables import new_version_id
@@ -43,8 +44,9 @@ def _month_of_iso(c: str) -> F.Column:
 class IncrementalMarts:
     """Current tables and marts under one store, refreshed one increment at a time."""
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, buckets: int = 64):
         self.store = store
+        self.buckets = buckets
         self.spark = store.spark
         self.root = store.root
         self.marts = store.child("marts")
@@ -120,14 +122,55 @@ class IncrementalMarts:
         )
         return orders, meta, google
 
-    # Customers' first orders.
-    def _firsts_of(self, customers: DataFrame) -> DataFrame:
-        """First order of each given customer, from every current order of theirs."""
-        orders = self._read("orders")
-        mine = customer_key(orders).join(customers.select("_ck", "_cn").distinct(), ["_ck", "_cn"], "left_semi")
-        staged = staging.stage_orders(mine.select(*ORDER_COLUMNS))
-        return staged.groupBy("customer_id").agg(first_order_struct().alias("first")).select(
-            "customer_id", "first", F.date_format("first.order_date", MONTH).alias("first_month")
+    # Customers' first orders, in a table partitioned by a hash bucket of the customer so
+    # that a customer's row never moves between partitions.
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("_ck", "_cn"), F.lit(self.buckets)).cast("int").alias("cbucket")
+
+    def _firsts_of(self, touched: DataFrame, order_months: list[str], buckets: list[int]) -> DataFrame:
+        """The new first order of each touched customer.
+
+        A customer's first order can only move to an order that just arrived or was
+        restated, and those lie in the months the increment touched; every other order of
+        theirs was already weighed by the stored first order. So the candidates are the
+        stored first order and the customer's current orders in the touched months, and
+        no other month of the current orders is read. Among versions of one order the
+        latest export wins.
+        """
+        columns = ["_ck", "_cn", "order_date", "order_id", "revenue", "channel", "exported_at"]
+        parts = []
+        orders = self._read_months("orders", "order_month", order_months)
+        if orders is not None:
+            staged = customer_key(
+                staging.stage_orders(orders.select(*ORDER_COLUMNS, "exported_at"), keep=("exported_at",))
+            )
+            parts.append(staged.join(touched, ["_ck", "_cn"], "left_semi").select(*columns))
+        firsts = self._read("customer_firsts")
+        if firsts is not None:
+            stored = firsts.where(F.col("cbucket").isin(*buckets)).join(touched, ["_ck", "_cn"], "left_semi")
+            parts.append(stored.select(
+                "_ck", "_cn",
+                *[F.col(f"first.{c}").alias(c) for c in ("order_date", "order_id", "revenue", "channel")],
+                F.col("first_exported_at").alias("exported_at"),
+            ))
+        candidates = parts[0]
+        for p in parts[1:]:
+            candidates = candidates.unionByName(p)
+        latest = candidates.groupBy("_ck", "_cn", "order_date", "order_id").agg(
+            F.max(F.struct("exported_at", "revenue", "channel")).alias("v")
+        )
+        first = latest.groupBy("_ck", "_cn").agg(
+            F.min(F.struct("order_date", "order_id", F.col("v.revenue").alias("revenue"),
+                           F.col("v.channel").alias("channel"), F.col("v.exported_at").alias("exported_at"))).alias("f")
+        )
+        return first.select(
+            "_ck", "_cn",
+            F.when(F.col("_cn"), F.lit(None).cast("string")).otherwise(F.col("_ck")).alias("customer_id"),
+            F.struct(*[F.col(f"f.{c}").alias(c) for c in ("order_date", "order_id", "revenue", "channel")])
+            .alias("first"),
+            F.col("f.exported_at").alias("first_exported_at"),
+            F.date_format("f.order_date", MONTH).alias("first_month"),
+            self._bucket(),
         )
 
     def _journal(self, increment_id: str, orders: DataFrame, ads_months: list[str]) -> DataFrame:
@@ -138,7 +181,7 @@ class IncrementalMarts:
         touched = customer_key(orders).select("_ck", "_cn").distinct()
         firsts = self._read("customer_firsts")
         old = (
-            customer_key(firsts).join(touched, ["_ck", "_cn"], "left_semi").select("first_month")
+            firsts.join(touched, ["_ck", "_cn"], "left_semi").select("first_month")
             if firsts is not None
             else None
         )
@@ -184,16 +227,18 @@ class IncrementalMarts:
         self._merge("google", "day_month", google, ["campaign_id", "segments_date"], "fetched_at", google_payload,
                     "ids", run, by_input["google"])
 
-        new_firsts = self._firsts_of(touched)
+        buckets = sorted(r[0] for r in touched.select(self._bucket()).distinct().collect())
+        new_firsts = self._firsts_of(touched, by_input["orders"], buckets)
         aside = f"{self.root}/_work/{run}/new_firsts"
         new_firsts.write.parquet(aside)
         new_firsts = self.spark.read.parquet(aside)
         new_months = {r[0] for r in new_firsts.select("first_month").distinct().collect()}
-        first_months = sorted(journal_months | new_months)
-        kept = self._read_months("customer_firsts", "first_month", first_months)
-        rows = new_firsts if kept is None else customer_key(kept).join(
-            touched, ["_ck", "_cn"], "left_anti").select(*new_firsts.columns).unionByName(new_firsts)
-        self._overwrite_partitions("customer_firsts", "first_month", rows, run, ["customer_id"])
+        kept = self._read("customer_firsts")
+        rows = new_firsts
+        if kept is not None:
+            others = kept.where(F.col("cbucket").isin(*buckets)).join(touched, ["_ck", "_cn"], "left_anti")
+            rows = others.select(*new_firsts.columns).unionByName(new_firsts)
+        self._overwrite_partitions("customer_firsts", "cbucket", rows, run, ["_ck", "_cn"])
 
         # Every month an increment can change, for day totals and for cohorts alike.
         months = sorted(journal_months | new_months)
