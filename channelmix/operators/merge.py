@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.functions import EXACT, exact
+from channelmix.functions import EXACT, exact, strict_date
 from channelmix.schemas import GOOGLE_RAW_COLUMNS, META_RAW_COLUMNS, ORDER_COLUMNS
 from channelmix.sources.google import raw_google_columns
 from channelmix.sources.meta import meta_records, raw_meta_columns
@@ -117,7 +117,7 @@ def ad_restatements(meta_records: DataFrame, google_results: DataFrame) -> DataF
     return per_day.where(F.col("fetches") > 1).select(
         "channel",
         "campaign_id",
-        F.to_date("day").alias("date_day"),
+        strict_date(F.col("day"), "day").alias("date_day"),
         "fetches",
         F.col("first.fetched_at").alias("first_fetched_at"),
         F.col("latest.fetched_at").alias("latest_fetched_at"),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmix.functions import exact_sum, month_age, month_start
+from channelmix.sources.tables import ensure_checkpoint_dir
 
 # Order of a customer's orders: date, then order ID in code-point order, then tie-breakers.
 ORDER_KEY = ("order_date", "order_id", "revenue", "channel")
@@ -190,6 +191,7 @@ def customer_orders(staged_orders: DataFrame, partitions: int | None = None) ->
     same partitioning even if a task is retried.
     """
     spark = staged_orders.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = (
         customer_key(staged_orders)
@@ -226,8 +228,10 @@ def customer_orders(staged_orders: DataFrame, partitions: int | None = None) ->
     chunk = F.lit(COPIES_PER_CHUNK).cast("bigint")
     large = (
         joined.where(F.col("_copies") > COPIES_PER_CHUNK)
-        .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_copies - 1) div {COPIES_PER_CHUNK}")))
-                .alias("_j"))
+        .select(
+            "*",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_copies - 1) div {COPIES_PER_CHUNK}"))).alias("_j"),
+        )
         .repartition("order_id", "_j")
         .select(
             *joined.columns,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmix import schemas
-from channelmix.functions import exact_sum
+from channelmix.functions import exact_sum, strict_date
 from channelmix.plans.jobs import warehouse
 from channelmix.sources import TableStore
 from channelmix.sources.google import google_results_with_fetch
@@ -29,7 +29,7 @@ def ad_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     ).select(
         F.lit("meta").alias("channel"),
         "campaign_id",
-        F.to_date("date_start").alias("date_day"),
+        strict_date(F.col("date_start"), "date_start").alias("date_day"),
         "fetched_at",
         F.col("spend").alias("spend"),
         "impressions",
@@ -42,7 +42,7 @@ def ad_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     ).select(
         F.lit("google").alias("channel"),
         "campaign_id",
-        F.to_date("segments_date").alias("date_day"),
+        strict_date(F.col("segments_date"), "segments_date").alias("date_day"),
         "fetched_at",
         (F.col("cost_micros").cast("double") / F.lit(1_000_000.0)).alias("spend"),
         "impressions",
