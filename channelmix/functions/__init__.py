@@ -6,6 +6,7 @@ from channelmix.functions.columns import (
     EXACT,
     NULL_TOKENS,
     PAID_CHANNELS,
+    SPACE_SEPARATORS,
     action_value,
     exact,
     exact_sum,
@@ -28,6 +29,7 @@ __all__ = [
     "EXACT",
     "NULL_TOKENS",
     "PAID_CHANNELS",
+    "SPACE_SEPARATORS",
     "action_value",
     "exact",
     "exact_sum",
