@@ -227,8 +227,19 @@ class IncrementalMarts:
         self._merge("google", "day_month", google, ["campaign_id", "segments_date"], "fetched_at", google_payload,
                     "ids", run, by_input["google"])
 
+        new_months: set[str] = set()
+        if by_input["orders"]:
+            new_months = self._update_firsts(touched, by_input["orders"], run)
+
+        # Every month an increment can change, for day totals and for cohorts alike.
+        months = sorted(journal_months | new_months)
+        self._refresh_channel_daily(months)
+        self._refresh_cohort_ltv(months)
+
+    def _update_firsts(self, touched: DataFrame, order_months: list[str], run: str) -> set[str]:
+        """Rewrites the first orders of the touched customers; returns their first months."""
         buckets = sorted(r[0] for r in touched.select(self._bucket()).distinct().collect())
-        new_firsts = self._firsts_of(touched, by_input["orders"], buckets)
+        new_firsts = self._firsts_of(touched, order_months, buckets)
         aside = f"{self.root}/_work/{run}/new_firsts"
         new_firsts.write.parquet(aside)
         new_firsts = self.spark.read.parquet(aside)
@@ -239,11 +250,7 @@ class IncrementalMarts:
             others = kept.where(F.col("cbucket").isin(*buckets)).join(touched, ["_ck", "_cn"], "left_anti")
             rows = others.select(*new_firsts.columns).unionByName(new_firsts)
         self._overwrite_partitions("customer_firsts", "cbucket", rows, run, ["_ck", "_cn"])
-
-        # Every month an increment can change, for day totals and for cohorts alike.
-        months = sorted(journal_months | new_months)
-        self._refresh_channel_daily(months)
-        self._refresh_cohort_ltv(months)
+        return new_months
 
     def _refresh_channel_daily(self, months: list[str]) -> None:
         meta = self._read_months("meta", "day_month", months)

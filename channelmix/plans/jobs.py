@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from channelmix.operators import aggregates, marts, merge, quality, reports, sequencing, staging
 from channelmix.operators.quality import CoverageInput
 from channelmix.plans.models import Models
-from channelmix.sources import TableStore, enforce_contract, meta_action_values as _meta_action_values
+from channelmix.sources import TableStore, enforce_contract, resolve_window
+from channelmix.sources import meta_action_values as _meta_action_values
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> TableStore:
@@ -239,6 +240,8 @@ def requested_window(spark: SparkSession, source_dir: str) -> tuple[dt.date, dt.
         .agg(F.min("window_start").alias("s"), F.max("window_end").alias("e"))
         .first()
     )
+    if spans["s"] is None or spans["e"] is None:
+        return resolve_window()
     return dt.date.fromisoformat(spans["s"]), dt.date.fromisoformat(spans["e"])
 
 

@@ -65,3 +65,16 @@ def test_redelivery_and_a_rerun_change_nothing(spark, small, tmp_path):
     marts.apply("second", *parts[1])
     ok, msg = rows_match(rows(marts.channel_daily()), before)
     assert ok, msg
+
+
+def test_an_increment_without_orders_then_one_without_ads(spark, small, tmp_path):
+    models = Models(spark, small)
+    marts = IncrementalMarts(TableStore(spark, str(tmp_path / "state")))
+    marts.apply("ads", models.meta_pages, models.google_batches, models.order_export.where("false"))
+    marts.apply("orders", models.meta_pages.where("false"), models.google_batches.where("false"), models.order_export)
+    want = Models(spark, small, current=True)
+    got = marts.channel_daily().select(*want.channel_daily.columns)
+    ok, msg = rows_match(rows(got), rows(want.channel_daily))
+    assert ok, msg
+    ok, msg = rows_match(rows(marts.cohort_ltv().select(*want.cohort_ltv.columns)), rows(want.cohort_ltv))
+    assert ok, msg
