@@ -84,6 +84,14 @@ def load_raw_tables(
     return replace_raw_tables(extract(spark, source_dir, start, end), store, on_published=on_published)
 
 
+def scan_raw(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One raw table (meta_ads_daily, google_ads_daily or orders) from a store folder,
+    as its newest committed version, without the load stamp."""
+    if name not in RAW_TABLES:
+        raise ValueError(f"unknown raw table {name}; expected one of {', '.join(RAW_TABLES)}")
+    return TableStore(spark, target).read(name).drop("_loaded_at")
+
+
 # Build: models in dependency order, each built only when its inputs passed their tests.
 MODEL_INPUTS: dict[str, tuple[str, ...]] = {
     "stage_meta_ads": (),
@@ -202,8 +210,7 @@ def build_and_test_models(
     """Loads the raw tables from a source folder, then builds and tests every model."""
     store = store or warehouse(spark, source_dir)
     load_raw_tables(spark, source_dir, start, end, store=store.child("raw")).collect()
-    raw_store = store.child("raw")
-    raw = {name: raw_store.read(name).drop("_loaded_at") for name in RAW_TABLES}
+    raw = {name: scan_raw(spark, store.child("raw").root, name) for name in RAW_TABLES}
     return build_and_test(raw, store.child("analytics"))
 
 
@@ -248,8 +255,7 @@ def refresh_all(
     """
     store = store or warehouse(spark, source_dir).child("refresh")
     loaded = load_raw_tables(spark, source_dir, start, end, store=store.child("raw")).collect()
-    raw_store = store.child("raw")
-    raw = {name: raw_store.read(name).drop("_loaded_at") for name in RAW_TABLES}
+    raw = {name: scan_raw(spark, store.child("raw").root, name) for name in RAW_TABLES}
     marts_store = store.child("analytics")
     built = build_and_test(raw, marts_store).collect()
     steps = [("load", r["table_name"], "written", r["row_count"]) for r in loaded]
