@@ -76,29 +76,37 @@ class TableStore:
 
     def committed_versions(self, name: str) -> list[str]:
         """Committed version folders of a table, oldest first."""
-        folder = self._Path(self.table_path(name))
-        if not self._fs.exists(folder):
-            return []
-        found = []
-        for status in self._fs.listStatus(folder):
-            p = status.getPath()
-            if status.isDirectory() and p.getName().startswith(VERSION_PREFIX):
-                if self._fs.exists(self._Path(p, SUCCESS)):
-                    found.append(p.toString())
-        return sorted(found)
+        found = [p for p in self._version_folders(name) if self._fs.exists(self._Path(p, SUCCESS))]
+        return [p.toString() for p in sorted(found, key=lambda p: p.getName())]
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder exists, for paths under any file system."""
         return bool(self._fs.exists(self._Path(path)))
 
     def has(self, name: str) -> bool:
-        return bool(self.committed_versions(name))
+        try:
+            self.current_path(name)
+        except FileNotFoundError:
+            return False
+        return True
+
+    def _version_folders(self, name: str) -> list:
+        folder = self._Path(self.table_path(name))
+        if not self._fs.exists(folder):
+            return []
+        return [
+            status.getPath()
+            for status in self._fs.listStatus(folder)
+            if status.isDirectory() and status.getPath().getName().startswith(VERSION_PREFIX)
+        ]
 
     def current_path(self, name: str) -> str:
-        versions = self.committed_versions(name)
-        if not versions:
-            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return versions[-1]
+        """The newest committed version: markers are checked newest first, so the cost does
+        not grow with the number of old versions."""
+        for path in sorted(self._version_folders(name), key=lambda p: p.getName(), reverse=True):
+            if self._fs.exists(self._Path(path, SUCCESS)):
+                return path.toString()
+        raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
 
     def read(self, name: str) -> DataFrame:
         """The newest committed version of a table."""
