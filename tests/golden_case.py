@@ -1,4 +1,7 @@
-"""The hand-built golden inputs, with hooks to alter them for failure cases."""
+"""The hand-built golden inputs, with hooks to alter them for failure cases.
+
+All campaigns, customers, orders and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -21,6 +21,7 @@ from channelmix.sources import (
     resolve_window,
 )
 
+# Pages, batches and export files below are made up for the tests.
 FETCHED = dt.datetime(2026, 2, 3, 4, 5, 6)
 
 
