@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from channelmix.functions import EXACT, exact, strict_date
 from channelmix.schemas import GOOGLE_RAW_COLUMNS, META_RAW_COLUMNS, ORDER_COLUMNS
-from channelmix.sources.google import raw_google_columns
+from channelmix.sources.google import google_records, raw_google_columns
 from channelmix.sources.meta import meta_records, raw_meta_columns
 from channelmix.sources.orders import parse_order_export
 
@@ -71,9 +71,7 @@ def latest_meta_ad_days(records: DataFrame) -> DataFrame:
 
 def google_result_versions(batches: DataFrame) -> DataFrame:
     """Every parsed Google result with the batch, position and fetch instant it came in."""
-    return batches.select(
-        "batch_id", "fetched_at", F.posexplode("results").alias("pos", "r")
-    ).select("batch_id", (F.col("pos") + 1).alias("position"), "fetched_at", *raw_google_columns(F.col("r")))
+    return google_records(batches).select("batch_id", "position", "fetched_at", *raw_google_columns(F.col("r")))
 
 
 def latest_google_ad_days(results: DataFrame) -> DataFrame:

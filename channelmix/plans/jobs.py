@@ -93,7 +93,7 @@ def customer_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ad_spend_by_channel_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend, impressions, clicks and platform conversions per day and channel."""
-    return aggregates.ad_spend_by_channel_day(Models(spark, source_dir).union_ad_spend)
+    return aggregates.ad_spend_by_channel_day(Models(spark, source_dir).ad_measures)
 
 
 def orders_by_channel_day(spark: SparkSession, source_dir: str) -> DataFrame:

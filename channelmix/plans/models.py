@@ -12,6 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmix.operators import marts, merge, sequencing, staging
+from channelmix.sources.google import google_measures
+from channelmix.sources.meta import meta_measures
 from channelmix.sources import (
     TableStore,
     date_window,
@@ -117,10 +119,23 @@ class Models:
             return None
         return self.work.replace("first_orders", sequencing.first_orders(self.stage_shop_orders))
 
+    @cached_property
+    def ad_measures(self) -> DataFrame:
+        """Staged ad rows for jobs that only sum measures per day and channel.
+
+        Landed records are read without the campaign name, which no such job needs.
+        """
+        if self.current:
+            return self.union_ad_spend
+        return staging.union_ad_spend(
+            staging.stage_meta(meta_measures(self.meta_pages)),
+            staging.stage_google(google_measures(self.google_batches)),
+        )
+
     # Marts.
     @cached_property
     def channel_daily(self) -> DataFrame:
-        return marts.channel_daily(self.union_ad_spend, self.stage_shop_orders, self.first_orders)
+        return marts.channel_daily(self.ad_measures, self.stage_shop_orders, self.first_orders)
 
     @cached_property
     def blended_daily(self) -> DataFrame:
