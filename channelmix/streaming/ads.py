@@ -15,17 +15,23 @@ from channelmix import schemas
 from channelmix.functions import exact_sum, strict_date
 from channelmix.plans.jobs import warehouse
 from channelmix.sources import TableStore
-from channelmix.sources.google import google_results_with_fetch
-from channelmix.sources.meta import meta_records_with_fetch
+from channelmix.sources.google import MEASURE_FIELDS as GOOGLE_MEASURES
+from channelmix.sources.google import google_records, raw_google_columns
+from channelmix.sources.meta import MEASURE_FIELDS as META_MEASURES
+from channelmix.sources.meta import meta_records, raw_meta_columns
 from channelmix.streaming.common import landed_stream, run_available, versioned_sink
 
 MEASURES = ("spend", "impressions", "clicks", "platform_conversions", "platform_conversion_value")
 
 
 def ad_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving Meta and Google records in one shape, with the instant they were fetched."""
-    meta = meta_records_with_fetch(
-        landed_stream(spark, folder, schemas.META_PAGES, schemas.META_PAGE, max_files_per_trigger)
+    """Arriving Meta and Google records in one shape, with the instant they were fetched.
+
+    Campaign names are not read: only measures are kept per campaign-day.
+    """
+    meta_pages = landed_stream(spark, folder, schemas.META_PAGES, schemas.META_PAGE, max_files_per_trigger)
+    meta = meta_records(meta_pages, META_MEASURES).select(
+        "fetched_at", *raw_meta_columns(F.col("r"), fields=META_MEASURES)
     ).select(
         F.lit("meta").alias("channel"),
         "campaign_id",
@@ -37,8 +43,9 @@ def ad_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
         F.col("purchases").alias("platform_conversions"),
         F.col("purchase_value").alias("platform_conversion_value"),
     )
-    google = google_results_with_fetch(
-        landed_stream(spark, folder, schemas.GOOGLE_BATCHES, schemas.GOOGLE_BATCH, max_files_per_trigger)
+    batches = landed_stream(spark, folder, schemas.GOOGLE_BATCHES, schemas.GOOGLE_BATCH, max_files_per_trigger)
+    google = google_records(batches, GOOGLE_MEASURES).select(
+        "fetched_at", *raw_google_columns(F.col("r"), GOOGLE_MEASURES)
     ).select(
         F.lit("google").alias("channel"),
         "campaign_id",
