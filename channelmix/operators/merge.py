@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from channelmix.functions import EXACT, exact, strict_date
 from channelmix.schemas import GOOGLE_RAW_COLUMNS, META_RAW_COLUMNS, ORDER_COLUMNS
-from channelmix.sources.google import google_records, raw_google_columns
-from channelmix.sources.meta import meta_records, raw_meta_columns
+from channelmix.sources.google import RESULT_FIELDS, google_records, raw_google_columns
+from channelmix.sources.meta import RECORD_FIELDS, meta_records, raw_meta_columns
 from channelmix.sources.orders import parse_order_export
 
 LATEST_ORDER_COLUMNS = (*ORDER_COLUMNS, "export_file", "exported_at", "versions")
@@ -47,9 +47,14 @@ def latest_orders(order_rows: DataFrame) -> DataFrame:
     )
 
 
-def meta_record_versions(pages: DataFrame) -> DataFrame:
-    """Every parsed Meta record with the page, position and fetch instant it came in."""
-    return meta_records(pages).select("page_id", "position", "fetched_at", *raw_meta_columns(F.col("r")))
+def meta_record_versions(pages: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
+    """Every parsed Meta record with the page, position and fetch instant it came in.
+
+    `fields` narrows the record fields read; a left-out campaign name is NULL.
+    """
+    return meta_records(pages, fields).select(
+        "page_id", "position", "fetched_at", *raw_meta_columns(F.col("r"), fields=fields)
+    )
 
 
 def latest_meta_ad_days(records: DataFrame) -> DataFrame:
@@ -69,9 +74,14 @@ def latest_meta_ad_days(records: DataFrame) -> DataFrame:
     )
 
 
-def google_result_versions(batches: DataFrame) -> DataFrame:
-    """Every parsed Google result with the batch, position and fetch instant it came in."""
-    return google_records(batches).select("batch_id", "position", "fetched_at", *raw_google_columns(F.col("r")))
+def google_result_versions(batches: DataFrame, fields: tuple[tuple[str, str], ...] = RESULT_FIELDS) -> DataFrame:
+    """Every parsed Google result with the batch, position and fetch instant it came in.
+
+    `fields` narrows the result fields read; a left-out campaign name is NULL.
+    """
+    return google_records(batches, fields).select(
+        "batch_id", "position", "fetched_at", *raw_google_columns(F.col("r"), fields)
+    )
 
 
 def latest_google_ad_days(results: DataFrame) -> DataFrame:

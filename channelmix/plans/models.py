@@ -12,7 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmix.operators import marts, merge, sequencing, staging
+from channelmix.sources.google import MEASURE_FIELDS as GOOGLE_MEASURES
 from channelmix.sources.google import google_measures
+from channelmix.sources.meta import MEASURE_FIELDS as META_MEASURES
 from channelmix.sources.meta import meta_measures
 from channelmix.sources import (
     TableStore,
@@ -126,7 +128,12 @@ class Models:
         Landed records are read without the campaign name, which no such job needs.
         """
         if self.current:
-            return self.union_ad_spend
+            meta = merge.latest_meta_ad_days(merge.meta_record_versions(self.meta_pages, META_MEASURES))
+            google = merge.latest_google_ad_days(merge.google_result_versions(self.google_batches, GOOGLE_MEASURES))
+            return staging.union_ad_spend(
+                staging.stage_meta(meta.select(*merge.META_RAW_COLUMNS)),
+                staging.stage_google(google.select(*merge.GOOGLE_RAW_COLUMNS)),
+            )
         return staging.union_ad_spend(
             staging.stage_meta(meta_measures(self.meta_pages)),
             staging.stage_google(google_measures(self.google_batches)),
