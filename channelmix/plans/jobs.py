@@ -195,7 +195,7 @@ def check_campaign_days_unique(spark: SparkSession, source_dir: str) -> DataFram
     """Campaign-days that occur more than once in either staged ad model."""
     m = Models(spark, source_dir)
     return quality.check_campaign_days_unique(
-        {"stage_meta_ads": m.stage_meta_ads, "stage_google_ads": m.stage_google_ads}
+        {"stage_meta_ads": m.stage_meta_measures, "stage_google_ads": m.stage_google_measures}
     )
 
 
@@ -261,8 +261,8 @@ def check_date_coverage(
     m = Models(spark, source_dir)
     return quality.check_date_coverage(
         {
-            "stage_meta_ads": CoverageInput(m.stage_meta_ads, "date_day", True),
-            "stage_google_ads": CoverageInput(m.stage_google_ads, "date_day", True),
+            "stage_meta_ads": CoverageInput(m.stage_meta_measures, "date_day", True),
+            "stage_google_ads": CoverageInput(m.stage_google_measures, "date_day", True),
             "stage_shop_orders": CoverageInput(m.stage_shop_orders, "order_date", False),
         },
         start,
@@ -271,10 +271,10 @@ def check_date_coverage(
 
 
 def model_frames(m: Models) -> dict[str, DataFrame]:
-    """The models the data tests read, by name."""
+    """The models the data tests read, by name; the ad tests never read campaign names."""
     return {
-        "stage_meta_ads": m.stage_meta_ads,
-        "stage_google_ads": m.stage_google_ads,
+        "stage_meta_ads": m.stage_meta_measures,
+        "stage_google_ads": m.stage_google_measures,
         "stage_shop_orders": m.stage_shop_orders,
         "channel_daily": m.channel_daily,
         "blended_daily": m.blended_daily,

@@ -134,10 +134,21 @@ class Models:
                 staging.stage_meta(meta.select(*merge.META_RAW_COLUMNS)),
                 staging.stage_google(google.select(*merge.GOOGLE_RAW_COLUMNS)),
             )
-        return staging.union_ad_spend(
-            staging.stage_meta(meta_measures(self.meta_pages)),
-            staging.stage_google(google_measures(self.google_batches)),
-        )
+        return staging.union_ad_spend(self.stage_meta_measures, self.stage_google_measures)
+
+    @cached_property
+    def stage_meta_measures(self) -> DataFrame:
+        """Staged Meta rows with a NULL campaign name, for checks and sums that never read it."""
+        if self.current:
+            return self.stage_meta_ads
+        return staging.stage_meta(meta_measures(self.meta_pages))
+
+    @cached_property
+    def stage_google_measures(self) -> DataFrame:
+        """Staged Google rows with a NULL campaign name, for checks and sums that never read it."""
+        if self.current:
+            return self.stage_google_ads
+        return staging.stage_google(google_measures(self.google_batches))
 
     # Marts.
     @cached_property
