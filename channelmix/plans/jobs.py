@@ -18,6 +18,8 @@ from channelmix.operators.quality import CoverageInput
 from channelmix.plans.models import Models
 from channelmix.sources import TableStore, enforce_contract, resolve_window
 from channelmix.sources import meta_action_values as _meta_action_values
+from channelmix.sources.google import MEASURE_FIELDS as GOOGLE_MEASURES
+from channelmix.sources.meta import MEASURE_FIELDS as META_MEASURES
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> TableStore:
@@ -171,7 +173,8 @@ def ad_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaign-days fetched more than once, with first-reported and latest spend."""
     m = Models(spark, source_dir)
     return merge.ad_restatements(
-        merge.meta_record_versions(m.meta_pages), merge.google_result_versions(m.google_batches)
+        merge.meta_record_versions(m.meta_pages, META_MEASURES),
+        merge.google_result_versions(m.google_batches, GOOGLE_MEASURES),
     )
 
 
