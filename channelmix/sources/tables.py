@@ -142,16 +142,19 @@ class TableStore:
         return self.spark.read.parquet(self.write_version(name, df, version, partition_by))
 
     def stage(self, run_id: str, name: str, df: DataFrame) -> str:
-        """Write df to this run's private staging folder, invisible to readers."""
+        """Write df to this run's private staging folder, invisible to readers.
+
+        The staged folder gets no commit marker; `publish` writes it after the move.
+        """
         path = f"{self.root}/_staging/{run_id}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
         return path
 
     def publish(self, run_id: str, name: str, staged_path: str) -> str:
         """Make a staged write the newest version of a table.
 
-        The staged folder was written by this run; it is moved, not copied, into the
-        table's folder under the run's version id.
+        The staged folder was written by this run; it is moved into the table's folder
+        under the run's version id, then marked committed.
         """
         target = f"{self.table_path(name)}/{VERSION_PREFIX}{run_id}"
         target_path = self._Path(target)
@@ -160,4 +163,7 @@ class TableStore:
             raise FileExistsError(f"version {run_id} of {name} already exists")
         if not self._fs.rename(self._Path(staged_path), target_path):
             raise OSError(f"could not publish {staged_path} as {target}")
+        # The marker comes last, so even where a rename copies file by file (object
+        # stores) no reader takes the version before all of its files are in place.
+        self._fs.create(self._Path(target_path, SUCCESS), True).close()
         return target
