@@ -7,7 +7,7 @@ array passes and no loop over words. Hashes are the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that end a word of letters and digits; all of other scripts belong to words.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -61,10 +63,15 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each row the index of its first word (one more at the end)."""
+def word_spans(data: np.ndarray, rows: np.ndarray, breaks: np.ndarray = _SPACE, joined: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each row the index of its first word (one more at the end).
+
+    breaks says of each byte value whether it separates words; joined marks further bytes as parts of words.
+    """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~breaks[data]
+    if joined is not None:
+        inside[1:-1] |= joined
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     cuts = rows[1:-1]
@@ -76,12 +83,24 @@ def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return start, end, np.searchsorted(start, rows)
 
 
-def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, A-Z lower-cased."""
+def number_points(data: np.ndarray) -> np.ndarray:
+    """Which bytes are points or commas between digits, as in 3.14."""
+    digit = np.zeros(len(data) + 2, dtype=bool)
+    digit[1:-1] = (data >= ord("0")) & (data <= ord("9"))
+    return ((data == ord(".")) | (data == ord(","))) & digit[:-2] & digit[2:]
+
+
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes spans of the text, given their starts and ends, A-Z lower-cased."""
     up, down = _power(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start])
+    return lambda start, end: mix((total[end] - total[start]) * down[start])
+
+
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z lower-cased."""
+    return span_hasher(data)(start, end)
 
 
 def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
