@@ -178,6 +178,35 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     return LanguageModel(languages, np.asfortranarray(logs.T.astype(np.float32)), used.T)
 
 
+def _shares(model: LanguageModel, texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a block, each word's language, and each text's language number (one beyond the last for none) and share."""
+    words = split(texts)
+    none = len(model.languages)
+    langs = model.label(words) if none else np.zeros(len(words.start), np.int64)
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    letters = np.bincount(text * (none + 1) + langs, words.size, len(texts) * (none + 1)).reshape(-1, none + 1)
+    total = letters.sum(axis=1)
+    earliest = np.full(letters.shape, len(langs))
+    np.minimum.at(earliest, (text, langs), np.arange(len(langs)))
+    top = np.where(letters == letters.max(axis=1, keepdims=True), earliest, len(langs) + 1).argmin(axis=1)
+    top[(total == 0) | (none == 0)] = none
+    return words, langs, top, np.where(total > 0, letters[np.arange(len(texts)), top] / np.maximum(total, 1), 0.0)
+
+
+def with_main_language(docs: DataFrame, model: LanguageModel, least_share: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of docs, with all columns, whose text has letters and at least this share of them in one language."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            for row, texts in _blocks(batch, at):
+                _, _, top, score = _shares(model, texts)
+                yield batch.slice(row, len(texts)).filter(pa.array((top < len(model.languages)) & (score >= least_share)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", id_col: str = "doc_id", spans: bool = True) -> DataFrame:
     """Label every whole text.
 
@@ -197,18 +226,10 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", id_c
         names = np.array([*model.languages, "und"], object)
         for batch in batches:
             for row, texts in _blocks(batch, 1):
-                words = split(texts)
-                langs = model.label(words) if model.languages else np.zeros(len(words.start), np.int64)
-                text = np.repeat(np.arange(len(texts)), np.diff(words.first))
-                letters = np.bincount(text * len(names) + langs, words.size, len(texts) * len(names)).reshape(-1, len(names))
-                total = letters.sum(axis=1)
-                earliest = np.full((len(texts), len(names)), len(words.start))
-                np.minimum.at(earliest, (text, langs), np.arange(len(langs)))
-                top = np.where(letters == letters.max(axis=1, keepdims=True), earliest, len(words.start) + 1).argmin(axis=1)
-                top[(total == 0) | (not model.languages)] = len(names) - 1
-                score = np.where(total > 0, letters[np.arange(len(texts)), top] / np.maximum(total, 1), 0.0)
+                words, langs, top, score = _shares(model, texts)
                 columns = [batch.column(0).slice(row, len(texts)), pa.array(names[top], pa.string()), pa.array(score)]
                 if spans:
+                    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
                     new = np.flatnonzero(np.concatenate([[True], (langs[1:] != langs[:-1]) | (text[1:] != text[:-1])])) if len(langs) else langs
                     last = np.append(new[1:], len(langs)) - 1 if len(langs) else langs
                     base = words.text_start[text[new]]

@@ -100,15 +100,17 @@ def _vector(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 SCALE = 20.0
 
 
-def train(docs: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id", train_docs: int = TRAIN_DOCS) -> np.ndarray:
-    """Learn from rows labelled 0 or 1, about train_docs of them, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id", train_docs: int = TRAIN_DOCS) -> np.ndarray:
+    """Learn from documents that labels marks 0 or 1, about train_docs of them, chosen by a hash of their id.
 
-    Rows with a null label are left out; a null text counts as empty. Returns the weights,
-    the constant last; without labelled rows they are zero.
+    Null labels are left out; a null text counts as empty. Returns the weights, the
+    constant last; without labelled documents they are zero.
     """
-    known = docs.where(F.col(label_col).isin(0, 1))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
     share = train_docs / max(1, known.count())
     chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20))
+    # The chosen labels are few by train_docs, so they can go to every task.
+    examples_of = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,8 +125,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "quality", i
                 names=["turn", "label", "at", "share"],
             )
 
-    columns = F.xxhash64(id_col, F.lit("turn")).alias("turn"), F.col(label_col).cast("int").alias("label"), text_col
-    rows = chosen.select(*columns).mapInArrow(run, "turn long, label int, at binary, share binary").collect()
+    rows = examples_of.select(F.xxhash64(id_col, F.lit("turn")).alias("turn"), "label", text_col).mapInArrow(run, "turn long, label int, at binary, share binary").collect()
     rows.sort(key=lambda r: (r.turn, r.label, r.at))
     examples = [(np.frombuffer(r.at, np.int32), np.frombuffer(r.share, np.float32), r.label) for r in rows]
     return Ftrl().fit(examples, BUCKETS + 1, EPOCHS).astype(np.float32)

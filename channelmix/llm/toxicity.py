@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmix.llm.shingles import PUNCTUATION, span_hasher, text_chunks, word_spans
+from channelmix.sources.tables import TableStore, new_version_id
 
 #: Labelled documents that the chain learns from, about: half of them with a category, as far as there are.
 TRAIN_DOCS = 8_000
@@ -161,21 +162,25 @@ def _threshold(predicted: np.ndarray, label: np.ndarray) -> float:
     return float(1 / (1 + np.exp(-edges[best])))
 
 
-def train(docs: DataFrame, categories: Sequence[str], text_col: str = "text", id_col: str = "doc_id", train_docs: int = TRAIN_DOCS) -> Chain:
-    """Learn one model for each category column (0, 1 or null for unknown), in the given order.
+def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], text_col: str = "text", id_col: str = "doc_id", train_docs: int = TRAIN_DOCS) -> Chain:
+    """Learn one model for each category column of labels (0, 1 or null for unknown), in the given order.
 
     A later model is trained with predictions of the earlier ones that come from models
     which had not seen the text, so it learns how far they can be trusted. About
     train_docs labelled texts are used, chosen by a hash of their id; equal texts count
     once.
     """
-    labels = [F.when(F.col(c).isin(0, 1), F.col(c)).cast("int").alias(f"label{k}") for k, c in enumerate(categories)]
     names = [f"label{k}" for k in range(len(categories))]
-    known = docs.select(F.xxhash64(id_col).alias("turn"), F.coalesce(text_col, F.lit("")).alias("text"), *labels).dropna("all", subset=names)
+    values = [F.when(F.col(c).isin(0, 1), F.col(c)).cast("int").alias(n) for c, n in zip(categories, names, strict=True)]
+    known = labels.select(id_col, F.xxhash64(id_col).alias("turn"), *values).dropna("all", subset=names)
     marked = F.greatest(F.lit(0), *names) > 0
     counts = {r[0]: r[1] for r in known.groupBy(marked).count().collect()}
     share = F.when(marked, train_docs / 2 / counts.get(True, 1)).otherwise(train_docs / 2 / counts.get(False, 1))
-    chosen = known.where(F.pmod("turn", F.lit(1 << 20)) / float(1 << 20) < share).dropDuplicates(["text"])
+    # The chosen labels are few by train_docs, so they can go to every task.
+    few = F.broadcast(known.where(F.pmod("turn", F.lit(1 << 20)) / float(1 << 20) < share))
+    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(few, id_col)
+    store = TableStore.shared(docs.sparkSession, "_work", f"toxicity-{new_version_id()}")
+    chosen = store.replace("examples", texts.select("turn", "text", *names).dropDuplicates(["text"]))
     features_known = _select(chosen, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,6 +209,19 @@ def train(docs: DataFrame, categories: Sequence[str], text_col: str = "text", id
     return Chain(list(categories), features_known, models, thresholds)
 
 
+def without(docs: DataFrame, chain: Chain, category: str, text_col: str = "text") -> DataFrame:
+    """The rows of docs, with all columns, whose text doesn't belong to the category."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(chain), chain.categories.index(category)
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array(chain.predict(batch.column(at))[:, place] < chain.thresholds[place]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score(docs: DataFrame, chain: Chain, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The probability of every category for every whole text.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from channelmix.llm.language_id import identify, train
+from channelmix.llm.language_id import identify, train, with_main_language
 
 #: Invented syllables; each made-up language has its own.
 SYLLABLES = {"aa": ["tha", "ing", "ond", "wer"], "bb": ["ció", "ndo", "que", "lla"], "cc": ["при", "вет", "мир", "ова"]}
@@ -33,6 +33,9 @@ def test_held_out_texts_spans_and_odd_rows(spark):
     for r, (i, text, want) in zip(rows[len(plain):], odd, strict=True):
         assert r.doc_id == i and 0 <= r.score <= 1
         assert r.lang_pred == want or want is None and r.lang_pred in model.languages
+    kept = with_main_language(docs, model, 0.9)
+    assert kept.columns == docs.columns
+    assert [r.doc_id for r in kept.collect()] == [r.doc_id for r in rows if r.lang_pred != "und" and r.score >= 0.9]
     mixed = rows[len(plain) + 3]
     assert [(s.start, s.end, s.lang) for s in mixed.spans] == [(0, len(first), "aa"), (len(first) + 5, len(first) + 5 + len(second), "bb")]
 

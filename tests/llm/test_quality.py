@@ -18,7 +18,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(2)
     rows = [(i, text(rng, i % 3 > 0), int(i % 3 > 0)) for i in range(900)]
     schema = "doc_id long, text string, quality int"
-    weights = quality.train(spark.createDataFrame([*rows[:600], (-1, None, 1), (-2, "unknown", None)], schema))
+    learn = spark.createDataFrame([*rows[:600], (-1, None, 1), (-2, "unknown", None)], schema)
+    weights = quality.train(learn, learn.drop("text"))
     odd = [(2000, None, None), (2001, "", None), (2002, "word " * 100_000, None), (2003, rows[0][1], None), (2003, rows[0][1], None)]
     docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows[600:] + odd], "doc_id long, text string, score string")
     scores = quality.score(docs, weights).collect()
@@ -31,6 +32,6 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, quality int")
-    weights = quality.train(none)
+    weights = quality.train(none, none)
     assert quality.score(none, weights).collect() == []
     assert quality.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), weights).first().score == 0.5

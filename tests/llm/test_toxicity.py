@@ -23,7 +23,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
     # A threat only comes with an insult.
     rows = [(i, text(rng, i % 4 == 0, i % 8 == 0), int(i % 4 == 0), int(i % 8 == 0)) for i in range(2400)]
     learn = [*rows[:1600], (-1, None, 0, None), (-2, "", None, 0), (-3, "abc", None, None), (-4, "abc", 7, 7)]
-    chain = toxicity.train(spark.createDataFrame(learn, "doc_id long, text string, insult int, threat int"), ["insult", "threat"])
+    known = spark.createDataFrame(learn, "doc_id long, text string, insult int, threat int")
+    chain = toxicity.train(known, known.drop("text"), ["insult", "threat"])
     odd = [(9000, None), (9001, ""), (9002, "word " * 100_000), (9003, "Zonker"), (9003, "Zonker")]
     docs = spark.createDataFrame([(r[0], r[1], "x") for r in rows[1600:] + odd], "doc_id long, text string, p_insult string")
     scores = toxicity.score(docs, chain).collect()
@@ -33,11 +34,14 @@ def test_held_out_accuracy_and_odd_rows(spark):
         right = [(s[f"p_{name}"] >= limit) == bool(r[k]) for s, r in zip(scores, rows[1600:], strict=False)]
         assert sum(right) >= 0.98 * len(right)
     assert all(s.p_insult < chain.thresholds[0] for s in scores[800:803])
+    kept = toxicity.without(docs, chain, "insult")
+    assert kept.columns == docs.columns
+    assert [r.doc_id for r in kept.collect()] == [s.doc_id for s in scores if s.p_insult < chain.thresholds[0]]
     assert scores[803] == scores[804] and scores[803].p_insult >= chain.thresholds[0]
 
 
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    chain = toxicity.train(none, ["toxic"])
+    chain = toxicity.train(none, none, ["toxic"])
     assert toxicity.score(none, chain).collect() == []
     assert toxicity.score(spark.createDataFrame([(1, "a")], "doc_id long, text string"), chain).first().p_toxic == 0.5
