@@ -11,9 +11,11 @@ Work is done fragment by fragment and only small counts are summed across fragme
    sets that meet in such a prefix are compared.
 3. A pair's overlap is counted in every fragment on its own and summed.
 
-Large groups of near copies are not expanded into all pairs. Each prefix shingle first
-links its sets to one leader; only sets that lie in different components afterwards are
-compared with one another. No link between components is lost that way.
+Large groups of near copies are not expanded into all pairs. Every prefix shingle has one
+of its sets as leader, so linked sets always have a leader in common. Each set is first
+compared with its leaders. Only sets of one leader that lie in different components
+afterwards are compared with one another, and only where bitmaps of their shingles leave
+room for a link. No link between components is lost that way.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ FIRST_FRAGMENTS = 3
 #: Text bytes whose first-pass shingles meet in one task.
 BYTES_PER_PART = 12_000_000
 
+#: Words of 64 bits in a set's bitmap, in which every shingle flips one bit.
+BITMAP_WORDS = 16
+
 _BLOBS = "part int, rows binary, hashes binary, ids binary"
 _FOUND = "row long, doc_id long, n int, fp1 long, fp2 long, alone int"
 _SHARED = np.iinfo(np.int64).min
@@ -132,11 +137,16 @@ def _fragments(size: int):
             out: list[tuple] = []
             for row, s in shingle_sets(batch.column(1), size):
                 if int(s.sum(dtype=np.uint64).astype(np.int64)) == expected[row]:
-                    out += [(ids[row], len(s), f, x.view(np.int64)) for f, x in enumerate(np.split(s, np.searchsorted(s, edges))) if len(x)]
-            columns = list(zip(*out, strict=True)) or [[]] * 4
+                    flips = np.bincount((s & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS) % 2
+                    bitmap = np.packbits(flips.astype(bool)).view(np.int64)
+                    for f, x in enumerate(np.split(s, np.searchsorted(s, edges))):
+                        if len(x):
+                            out.append((ids[row], len(s), f, x.view(np.int64), bitmap))
+                            bitmap = None  # once for each set
+            columns = list(zip(*out, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())), strict=True)],
-                names=["set_id", "n", "fragment", "hashes"],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())), strict=True)],
+                names=["set_id", "n", "fragment", "hashes", "bitmap"],
             )
 
     return run
@@ -190,7 +200,7 @@ def jaccard_components(
 
     texts = docs.join(chosen.select(F.col("set_id").alias("doc_id"), "fp1"), "doc_id")
     sets = store.replace(
-        "sets", texts.mapInArrow(_fragments(size), "set_id long, n int, fragment int, hashes array<long>").dropDuplicates(["set_id", "fragment"])
+        "sets", texts.mapInArrow(_fragments(size), "set_id long, n int, fragment int, hashes array<long>, bitmap array<long>").dropDuplicates(["set_id", "fragment"])
     )
     shared = (
         sets.select("set_id", "n", F.explode("hashes").alias("h"))
@@ -203,17 +213,21 @@ def jaccard_components(
 
     # The set with the fewest shingles of its own is the likeliest centre of its group.
     leaders = prefix.groupBy("h").agg(F.min(F.struct(1 - F.col("known") / F.col("n"), "set_id", "n")).alias("l"))
-    pairs = prefix.join(leaders, "h").where(f"set_id <> l.set_id and 100 * least(n, l.n) >= {percent} * greatest(n, l.n)")
-    links = store.replace("leader-links", _linked(pairs.select(F.col("set_id").alias("a"), F.col("l.set_id").alias("b")).distinct(), sets, percent))
-    grouped = store.replace("leader-components", components(links, store.child("leader-rounds")))
-
-    members = prefix.join(grouped.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "h", "set_id", "n", F.coalesce("component", "set_id").alias("c")
-    )
-    members = store.replace("members", members)
-    largest = members.groupBy("h", "c").count().groupBy("h").agg(F.max_by("c", F.struct("count", "c")).alias("top"), F.count("*").alias("groups"))
-    apart = members.join(largest.where("groups > 1"), "h").where("c <> top").select("h", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("c").alias("ca"))
-    rest = apart.join(members, "h").where(f"c <> ca and 100 * least(n, na) >= {percent} * greatest(n, na)")
+    led = store.replace("leaders", prefix.join(leaders, "h").select(F.col("l.set_id").alias("leader"), F.col("l.n").alias("leader_n"), "set_id", "n").distinct())
+    pairs = led.where(f"set_id <> leader and 100 * least(n, leader_n) >= {percent} * greatest(n, leader_n)")
+    links = store.replace("leader-links", _linked(pairs.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), sets, percent))
+    grouped = components(links, store.child("leader-rounds")).withColumnRenamed("node", "set_id")
+
+    members = led.join(grouped, "set_id", "left").withColumn("c", F.coalesce("component", "set_id"))
+    members = store.replace("members", members.join(sets.where("bitmap is not null").select("set_id", "bitmap"), "set_id").select("leader", "set_id", "n", "c", "bitmap"))
+    largest = members.groupBy("leader", "c").count().groupBy("leader").agg(F.max_by("c", F.struct("count", "c")).alias("top"), F.count("*").alias("groups"))
+    apart = members.join(largest.where("groups > 1"), "leader").where("c <> top")
+    apart = apart.select("leader", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("c").alias("ca"), F.col("bitmap").alias("bits"), "top")
+    # Every flipped bit that differs stands for a shingle that only one of the two sets has.
+    apart_at_least = " + ".join(f"bit_count(bits[{k}] ^ bitmap[{k}])" for k in range(BITMAP_WORDS))
+    room = f"{100 + percent} * (n + na - ({apart_at_least})) >= {2 * percent} * (n + na)"
+    once = "(c = top or a < set_id)"
+    rest = apart.join(members, "leader").where(f"c <> ca and {once} and 100 * least(n, na) >= {percent} * greatest(n, na) and {room}")
     rest = rest.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
     more = store.replace("other-links", _linked(rest, sets, percent))
     grouped = components(links.unionByName(more), store.child("all-rounds")).withColumnRenamed("node", "set_id")
