@@ -39,11 +39,16 @@ FIRST_FRAGMENTS = 3
 #: Text bytes whose first-pass shingles meet in one task.
 BYTES_PER_PART = 12_000_000
 
+#: Counts of so many documents, as a power of two, travel as one row.
+ROWS_BITS = 13
+#: Rows up to which a table of ids is sent to every task; a larger one is joined by shuffling.
+BROADCAST_ROWS = 1_000_000
 #: Words of 64 bits in a set's bitmap, in which every shingle flips one bit.
 BITMAP_WORDS = 16
 
 _BLOBS = "part int, rows binary, hashes binary, ids binary"
-_FOUND = "row long, doc_id long, n int, fp1 long, fp2 long, alone int"
+_COUNTS = "block long, rows binary, facts binary, ids binary"
+_FOUND = "doc_id long, n int, fp1 long, fp2 long, alone int"
 _SHARED = np.iinfo(np.int64).min
 
 
@@ -108,23 +113,45 @@ def _ids(column: pa.Array) -> bytes:
     return column.cast(pa.int64()).fill_null(_SHARED).to_numpy(zero_copy_only=False).tobytes()
 
 
+def _by_block(rows: np.ndarray, facts: np.ndarray, ids: np.ndarray) -> pa.Table:
+    """One row for each block of document rows; rows are sorted, facts has a column for each."""
+    blocks, start = np.unique(rows >> ROWS_BITS, return_index=True)
+    cuts = [*start.tolist(), len(rows)]
+    spans = list(zip(cuts[:-1], cuts[1:], strict=True))
+    columns = ([part[..., a:b].tobytes() for a, b in spans] for part in (rows, facts, ids))
+    return pa.table([pa.array(blocks), *(pa.array(c, pa.binary()) for c in columns)], names=["block", "rows", "facts", "ids"])
+
+
 def _count_alone(part: pa.Table) -> pa.Table:
     """For one part of the shingle order, how many shingles each document has to itself."""
-    names = [c.split()[0] for c in _FOUND.split(", ")]
     rows = np.frombuffer(b"".join(part["rows"].to_pylist()), np.int64)
     if part["part"][0].as_py() < 0:
         facts = np.concatenate([np.frombuffer(x, np.int64).reshape(3, -1) for x in part["hashes"].to_pylist()], axis=1)
         ids = np.frombuffer(b"".join(part["ids"].to_pylist()), np.int64)
-        columns = [rows, pa.array(ids, mask=ids == _SHARED), facts[0].astype(np.int32), facts[1], facts[2], np.zeros(len(rows), np.int32)]
-        return pa.table([pa.array(c) for c in columns], names=names)
+        order = np.argsort(rows)
+        return _by_block(rows[order], facts[:, order], ids[order])
     hashes = np.frombuffer(b"".join(part["hashes"].to_pylist()), np.uint32)
     order = np.argsort(hashes)
     hashes, rows = hashes[order], rows[order]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1], [True]])
     alone = rows[new[1:] & new[:-1]]
     owners, counts = np.unique(alone[alone != _SHARED], return_counts=True)
-    none = [pa.nulls(len(owners), t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.int64())]
-    return pa.table([pa.array(owners), *none, pa.array(counts.astype(np.int32))], names=names)
+    return _by_block(owners, counts, owners[:0])
+
+
+def _sum_alone(block: pa.Table) -> pa.Table:
+    """The facts on the documents of one block, with the counts of all parts added up."""
+    alone = np.zeros(1 << ROWS_BITS, np.int64)
+    known = []
+    for rows, facts, ids in zip(*(block[c].to_pylist() for c in ("rows", "facts", "ids")), strict=True):
+        at = np.frombuffer(rows, np.int64) & ((1 << ROWS_BITS) - 1)
+        if ids:
+            known.append((at, np.frombuffer(facts, np.int64).reshape(3, -1), np.frombuffer(ids, np.int64)))
+        else:
+            alone[at] += np.frombuffer(facts, np.int64)
+    at, (n, fp1, fp2), ids = (np.concatenate(x, axis=-1) for x in zip(*known, strict=True))
+    columns = pa.array(ids, mask=ids == _SHARED), n.astype(np.int32), fp1, fp2, alone[at].astype(np.int32)
+    return pa.table([pa.array(c) for c in columns], names=[c.split()[0] for c in _FOUND.split(", ")])
 
 
 def _fragments(size: int):
@@ -152,11 +179,17 @@ def _fragments(size: int):
     return run
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """The written table, sent to every task when a count shows that it is small."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets whose Jaccard similarity reaches percent; overlaps are summed over fragments."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("na"), "fragment", F.col("hashes").alias("ha"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), "fragment", F.col("hashes").alias("hb"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"])
+    pairs = _small(pairs)
+    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("na"), "fragment", F.col("hashes").alias("ha")).join(pairs, "a")
+    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), "fragment", F.col("hashes").alias("hb")).join(pairs, "b")
+    partial = left.join(right, ["a", "b", "fragment"])
     both = partial.groupBy("a", "b", "na", "nb").agg(F.sum(F.size(F.array_intersect("ha", "hb"))).alias("both"))
     return both.where(f"100 * both >= {percent} * (na + nb - both)").select("a", "b")
 
@@ -189,16 +222,13 @@ def jaccard_components(
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + text_bytes // BYTES_PER_PART
 
-    found = docs.mapInArrow(_scan(size, parts), _BLOBS).groupBy("part").applyInArrow(_count_alone, _FOUND)
-    found = store.replace(
-        "documents",
-        found.groupBy("row").agg(*(F.max(c).alias(c) for c in ("doc_id", "n", "fp1", "fp2")), F.sum("alone").alias("alone")),
-    )
+    counts = docs.mapInArrow(_scan(size, parts), _BLOBS).groupBy("part").applyInArrow(_count_alone, _COUNTS)
+    found = store.replace("documents", counts.groupBy("block").applyInArrow(_sum_alone, _FOUND))
     near = found.where(f"n > 0 and alone <= n - {need}")
     chosen = near.groupBy("n", "fp1", "fp2").agg(F.min("doc_id").alias("set_id")).where("set_id is not null")
     chosen = store.replace("chosen", chosen)
 
-    texts = docs.join(chosen.select(F.col("set_id").alias("doc_id"), "fp1"), "doc_id")
+    texts = docs.join(_small(chosen.select(F.col("set_id").alias("doc_id"), "fp1")), "doc_id")
     sets = store.replace(
         "sets", texts.mapInArrow(_fragments(size), "set_id long, n int, fragment int, hashes array<long>, bitmap array<long>").dropDuplicates(["set_id", "fragment"])
     )
@@ -228,7 +258,7 @@ def jaccard_components(
     room = f"{100 + percent} * (n + na - ({apart_at_least})) >= {2 * percent} * (n + na)"
     once = "(c = top or a < set_id)"
     rest = apart.join(members, "leader").where(f"c <> ca and {once} and 100 * least(n, na) >= {percent} * greatest(n, na) and {room}")
-    rest = rest.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
+    rest = store.replace("rest", rest.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct())
     more = store.replace("other-links", _linked(rest, sets, percent))
     grouped = components(links.unionByName(more), store.child("all-rounds")).withColumnRenamed("node", "set_id")
 
