@@ -17,6 +17,7 @@ from channelmix.functions.columns import (
     normalize_utm,
     null_token_to_null,
     required,
+    with_required,
     safe_divide,
     strict_date,
     strict_double,
@@ -40,6 +41,7 @@ __all__ = [
     "normalize_utm",
     "null_token_to_null",
     "required",
+    "with_required",
     "safe_divide",
     "strict_date",
     "strict_double",

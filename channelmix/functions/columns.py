@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Money and conversion figures are summed at this exact scale, then reported as DOUBLE.
+# Money and conversion figures are summed at this exact scale, then reported as DOUBLE:
+# twelve decimals, with room for 26 digits before the point.
 # Exact sums do not depend on partitioning or on the order rows arrive in.
-EXACT = DecimalType(18, 6)
+EXACT = DecimalType(38, 12)
 
 # Cells that an order export writes for a missing value, matched exactly and case-sensitively.
 NULL_TOKENS = (
@@ -97,11 +98,11 @@ def utm_channel(normalized: Column | str, aliases: dict[str, tuple[str, ...]] =
 def strict_date(c: Column | str, what: str) -> Column:
     """ISO text (YYYY-MM-DD) as a DATE; a non-NULL value that is not one fails the job.
 
-    Uses the cast parser, which is far cheaper than a pattern-based parse, and checks
-    the length so that abbreviated forms such as YYYY-MM are refused.
+    Uses the cast parser, which is far cheaper than a pattern-based parse. The date, written
+    as text again, must equal the input, so abbreviated forms such as 2026-1-5 are refused.
     """
     c = _col(c)
-    parsed = F.when(F.length(c) == 10, c.try_cast("date"))
+    parsed = F.when(c.try_cast("date").cast("string") == c, c.try_cast("date"))
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} is not an ISO date: "), c)),
@@ -109,9 +110,12 @@ def strict_date(c: Column | str, what: str) -> Column:
 
 
 def strict_double(c: Column | str, what: str) -> Column:
-    """Decimal text as a DOUBLE; a non-NULL value that is not a number fails the job."""
+    """Decimal text as a DOUBLE; a non-NULL value that is not a number fails the job.
+
+    Only digits, signs, a point and an exponent are a number, so 12.5d is none.
+    """
     c = _col(c)
-    parsed = c.try_cast("double")
+    parsed = F.when(F.translate(F.trim(c), "0123456789+-.eE", "") == "", c.try_cast("double"))
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} is not a number: "), c)),
@@ -124,6 +128,11 @@ def required(c: Column | str, what: str) -> Column:
     return F.when(c.isNull(), F.raise_error(F.lit(f"missing required field {what}"))).otherwise(c)
 
 
+def with_required(value: Column | str, needs: Column | str, what: str) -> Column:
+    """The value, failing the job when needs is NULL, even where needs itself is not read."""
+    return F.when(_col(needs).isNull(), F.raise_error(F.lit(f"missing required field {what}"))).otherwise(_col(value))
+
+
 def metric(text: Column | str, dtype: str) -> Column:
     """A metric sent as text, parsed to the given type; 0 when absent."""
     return F.coalesce(_col(text).cast(dtype), F.lit(0).cast(dtype))

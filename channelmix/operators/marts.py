@@ -113,7 +113,10 @@ def join_cohort_sizes(revenue: DataFrame, sizes: DataFrame) -> DataFrame:
     The size side has at most one row per calendar month and channel, a bound that does
     not grow with order volume, so it is broadcast to the revenue side.
     """
-    return revenue.join(F.broadcast(sizes), ["cohort_month", "acquisition_channel"], "inner")
+    # Customers with no dated order form a cohort without a month.
+    size = sizes.select(F.col("cohort_month").alias("_month"), F.col("acquisition_channel").alias("_channel"), "cohort_size")
+    same = F.col("cohort_month").eqNullSafe(F.col("_month")) & (F.col("acquisition_channel") == F.col("_channel"))
+    return revenue.join(F.broadcast(size), same, "inner").drop("_month", "_channel")
 
 
 def cumulative_revenue(cohorts: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def ad_restatements(meta_records: DataFrame, google_results: DataFrame) -> DataF
     )
     google = google_results.select(
         F.lit("google").alias("channel"), "campaign_id", F.col("segments_date").alias("day"), "fetched_at",
-        (F.col("cost_micros").cast(EXACT) / F.lit(1_000_000)).cast(EXACT).alias("spend"),
+        (F.col("cost_micros").cast("decimal(20,0)") / F.lit(1_000_000)).cast(EXACT).alias("spend"),
     )
     per_day = meta.unionByName(google).groupBy("channel", "campaign_id", "day").agg(
         F.count_distinct("fetched_at").cast("bigint").alias("fetches"),

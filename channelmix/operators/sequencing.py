@@ -35,8 +35,12 @@ def customer_key(df: DataFrame) -> DataFrame:
 
 
 def first_order_struct() -> Column:
-    """The customer's first order by ORDER_KEY, as a struct of those fields."""
-    return F.min(F.struct(*[F.col(c) for c in ORDER_KEY]))
+    """The customer's first order by ORDER_KEY, as a struct of those fields.
+
+    An order without a date is the first one only of a customer who has no dated order.
+    """
+    order = F.struct(*[F.col(c) for c in ORDER_KEY])
+    return F.coalesce(F.min(F.when(F.col("order_date").isNotNull(), order)), F.min(order))
 
 
 def first_orders(staged_orders: DataFrame) -> DataFrame:
@@ -193,14 +197,15 @@ def customer_orders(staged_orders: DataFrame, partitions: int | None = None) ->
     spark = staged_orders.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_rank = [F.asc_nulls_last(c) if c == "order_date" else F.asc(c) for c in _RANK_KEY]
     distinct = (
         customer_key(staged_orders)
         .groupBy(*_RANK_KEY)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     scanned = (
-        distinct.repartitionByRange(n, *_RANK_KEY)
-        .sortWithinPartitions(*_RANK_KEY)
+        distinct.repartitionByRange(n, *by_rank)
+        .sortWithinPartitions(*by_rank)
         .mapInPandas(_scan_sorted_partition(), _SCAN_SCHEMA)
         .checkpoint()
     )

@@ -41,6 +41,17 @@ def _month_of_iso(c: str) -> F.Column:
     return F.substring(F.col(c), 1, 7)
 
 
+# Partition column and keys of the tables of current rows.
+CURRENT_TABLES = {
+    "orders": ("order_month", ["order_id"]),
+    "meta": ("day_month", ["campaign_id", "date_start"]),
+    "google": ("day_month", ["campaign_id", "segments_date"]),
+    "customer_firsts": ("cbucket", ["_ck", "_cn"]),
+}
+# Marks a run's rows as fully moved into their table.
+PUBLISHED = "_PUBLISHED"
+
+
 class IncrementalMarts:
     """Current tables and marts under one store, refreshed one increment at a time."""
 
@@ -65,15 +76,20 @@ class IncrementalMarts:
         df = self._read(name)
         return None if df is None else df.where(F.col(part).isin(*months))
 
-    def _overwrite_partitions(self, name: str, part: str, rows: DataFrame, run: str, keys: list[str]) -> None:
+    def _overwrite_partitions(self, name: str, rows: DataFrame, run: str) -> None:
         """Replaces the partitions present in rows; rows are written aside first so the
         overwrite never reads the table it replaces.
 
         Rows are range-partitioned on (partition, key) before the write, so each task
         writes few files and a large month still spreads over many tasks.
         """
+        rows.write.mode("errorifexists").parquet(f"{self.root}/_work/{run}/{name}")
+        self._publish(name, run)
+
+    def _publish(self, name: str, run: str) -> None:
+        """Moves a run's complete partitions into their table. Doing it again gives the same table."""
+        part, keys = CURRENT_TABLES[name]
         aside = f"{self.root}/_work/{run}/{name}"
-        rows.write.mode("errorifexists").parquet(aside)
         (
             self.spark.read.parquet(aside)
             .repartitionByRange(part, *keys)
@@ -82,6 +98,19 @@ class IncrementalMarts:
             .partitionBy(part)
             .parquet(self._path(name))
         )
+        self.store.mark(f"{aside}/{PUBLISHED}")
+
+    def _finish_stopped_run(self) -> None:
+        """Publishes again what a stopped run had written aside but not fully moved.
+
+        A stop while partitions are replaced can leave them missing; their rows are still
+        aside. Every run starts here, so only the newest earlier run can have such rows.
+        """
+        for run in self.store.folder_names(f"{self.root}/_work")[-1:]:
+            for name in CURRENT_TABLES:
+                aside = f"{self.root}/_work/{run}/{name}"
+                if self.store.exists(f"{aside}/_SUCCESS") and not self.store.exists(f"{aside}/{PUBLISHED}"):
+                    self._publish(name, run)
 
     # Merges of current rows.
     def _merge(self, name: str, part: str, incoming: DataFrame, keys: list[str], stamp: str,
@@ -105,7 +134,7 @@ class IncrementalMarts:
         rows = winners.join(versions, keys).select(
             *keys, *[F.col(f"w.{c}").alias(c) for c in (stamp, *payload)], ids, part
         )
-        self._overwrite_partitions(name, part, rows, run, keys)
+        self._overwrite_partitions(name, rows, run)
 
     def _incoming(self, pages: DataFrame, batches: DataFrame, export: DataFrame):
         orders = merge.order_versions(export).select(
@@ -160,7 +189,7 @@ class IncrementalMarts:
             F.max(F.struct("exported_at", "revenue", "channel")).alias("v")
         )
         first = latest.groupBy("_ck", "_cn").agg(
-            F.min(F.struct("order_date", "order_id", F.col("v.revenue").alias("revenue"),
+            F.min(F.struct(F.col("order_date").isNull(), "order_date", "order_id", F.col("v.revenue").alias("revenue"),
                            F.col("v.channel").alias("channel"), F.col("v.exported_at").alias("exported_at"))).alias("f")
         )
         return first.select(
@@ -201,6 +230,7 @@ class IncrementalMarts:
 
     def apply(self, increment_id: str, pages: DataFrame, batches: DataFrame, export: DataFrame) -> None:
         """Merges one increment into the current tables and refreshes the marts."""
+        self._finish_stopped_run()
         run = new_version_id()
         orders, meta, google = self._incoming(pages, batches, export)
         # Months each input touches, from one small job; bounded by the calendar.
@@ -234,7 +264,8 @@ class IncrementalMarts:
         # Every month an increment can change, for day totals and for cohorts alike.
         months = sorted(journal_months | new_months)
         self._refresh_channel_daily(months)
-        self._refresh_cohort_ltv(months)
+        if by_input["orders"]:
+            self._refresh_cohort_ltv(months)
 
     def _update_firsts(self, touched: DataFrame, order_months: list[str], run: str) -> set[str]:
         """Rewrites the first orders of the touched customers; returns their first months."""
@@ -249,7 +280,7 @@ class IncrementalMarts:
         if kept is not None:
             others = kept.where(F.col("cbucket").isin(*buckets)).join(touched, ["_ck", "_cn"], "left_anti")
             rows = others.select(*new_firsts.columns).unionByName(new_firsts)
-        self._overwrite_partitions("customer_firsts", "cbucket", rows, run, ["_ck", "_cn"])
+        self._overwrite_partitions("customer_firsts", rows, run)
         return new_months
 
     def _refresh_channel_daily(self, months: list[str]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.functions import metric, required
+from channelmix.functions import metric, required, with_required
 
 # Raw column name and the path of its field inside a result.
 RESULT_FIELDS = (
@@ -37,11 +37,12 @@ def google_records(batches: DataFrame, fields: tuple[tuple[str, str], ...] = RES
 def raw_google_columns(r: F.Column, fields: tuple[tuple[str, str], ...] = RESULT_FIELDS) -> list[F.Column]:
     """The eight raw Google columns of a flat result struct; cost stays in micros.
 
-    A field left out of `fields` is NULL.
+    A field left out of `fields` is NULL. The date, which every job reads, also checks the
+    campaign id.
     """
     name = r["campaign_name"] if any(f[0] == "campaign_name" for f in fields) else F.lit(None).cast("string")
     return [
-        required(r["segments_date"], "segments.date").alias("segments_date"),
+        with_required(required(r["segments_date"], "segments.date"), r["campaign_id"], "campaign.id").alias("segments_date"),
         required(r["campaign_id"], "campaign.id").cast("string").alias("campaign_id"),
         name.alias("campaign_name"),
         metric(r["cost_micros"], "bigint").alias("cost_micros"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.functions import action_value, metric, required
+from channelmix.functions import action_value, metric, required, with_required
 
 
 # Record fields that the raw Meta columns are built from.
@@ -34,10 +34,13 @@ def meta_records(pages: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> D
 def raw_meta_columns(
     r: F.Column, action_type: str = "purchase", fields: tuple[str, ...] = RECORD_FIELDS
 ) -> list[F.Column]:
-    """The eight raw Meta columns of a record struct; a field left out of `fields` is NULL."""
+    """The eight raw Meta columns of a record struct; a field left out of `fields` is NULL.
+
+    The date, which every job reads, also checks the campaign ID.
+    """
     name = r["campaign_name"] if "campaign_name" in fields else F.lit(None).cast("string")
     return [
-        required(r["date_start"], "date_start").alias("date_start"),
+        with_required(required(r["date_start"], "date_start"), r["campaign_id"], "campaign_id").alias("date_start"),
         required(r["campaign_id"], "campaign_id").alias("campaign_id"),
         name.alias("campaign_name"),
         metric(r["spend"], "double").alias("spend"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,50 +54,41 @@ def parse_order_export(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def read_orders_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    max_columns: int = 64,
-) -> DataFrame:
+def read_orders_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw orders from CSV export files whose columns bind by header name.
 
     Each file has its own header, so column order and extra columns may differ per file.
-    Cells are read as exact text: no trimming, no type inference. The header of each file
-    is found among its rows and joined back by file name; the per-file header table holds
-    one small row per file. A missing path fails the read.
+    Cells are read as exact text, quoted ones with doubled quotes, commas and line breaks.
+    Header lines are found first; the files of each distinct header are then read together,
+    so rows are parsed once. A missing path or a header without the contract columns fails
+    the read.
     """
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
-    cells = (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(list(paths) if not isinstance(paths, str) else paths)
-        .select(
-            F.input_file_name().alias("_file"),
-            F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_cells"),
-        )
-    )
-    required_names = F.array(*[F.lit(c) for c in ORDER_COLUMNS])
-    is_header = F.size(F.array_intersect(F.col("_cells"), required_names)) == len(ORDER_COLUMNS)
-    headers = (
-        cells.where(is_header)
-        .select(F.col("_file"), F.col("_cells").alias("_header"))
-        .dropDuplicates(["_file"])
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    line = F.rtrim(F.regexp_replace("value", "^\ufeff", ""))
+    is_header = F.lit(True)
+    for name in ORDER_COLUMNS:
+        is_header &= F.contains("value", F.lit(name))
+    # One row for each file: few beside the rows of the files.
+    files = (
+        spark.read.text(paths)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.min(F.when(is_header, line)).alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("file").alias("files"))
+        .collect()
     )
-    # A data file whose header lacks contract columns never gets a header row; fail loudly.
-    rows = cells.where(~is_header).join(headers, "_file", "left")
-    position = {c: F.array_position(F.col("_header"), F.lit(c)) for c in ORDER_COLUMNS}
-    text = rows.select(
-        *[
-            F.when(
-                F.col("_header").isNull(),
-                F.raise_error(F.concat(F.lit("export file without a complete header: "), F.col("_file"))),
-            )
-            .otherwise(F.element_at(F.col("_cells"), position[c].cast("int")))
-            .alias(c)
-            for c in ORDER_COLUMNS
-        ]
-    )
-    return parse_order_export(text)
+    parts = []
+    for header, group in files:
+        names = next(csv.reader([header or ""]), [])
+        missing = sorted(set(ORDER_COLUMNS) - set(names))
+        if missing:
+            raise ContractError(f"export file without a complete header: {sorted(group)[0]} lacks {', '.join(missing)}")
+        place = {names.index(c): c for c in ORDER_COLUMNS}
+        schema = StructType([StructField(place.get(i, f"_extra{i}"), StringType()) for i in range(len(names))])
+        reader = spark.read.schema(schema).options(
+            header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxColumns=len(names) + 1
+        )
+        parts.append(reader.csv(sorted(group)).select(*ORDER_COLUMNS))
+    if not parts:
+        parts.append(spark.createDataFrame([], ", ".join(f"{c} string" for c in ORDER_COLUMNS)))
+    return parse_order_export(reduce(DataFrame.unionAll, parts))

@@ -83,6 +83,16 @@ class TableStore:
         """Whether a file or folder exists, for paths under any file system."""
         return bool(self._fs.exists(self._Path(path)))
 
+    def folder_names(self, path: str) -> list[str]:
+        """Names of the folders in a folder, sorted; none when it does not exist."""
+        folder = self._Path(path)
+        found = self._fs.listStatus(folder) if self._fs.exists(folder) else []
+        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+    def mark(self, path: str) -> None:
+        """Writes an empty marker file."""
+        self._fs.create(self._Path(path), True).close()
+
     def has(self, name: str) -> bool:
         try:
             self.current_path(name)

@@ -46,14 +46,14 @@ def act(*pairs):
 def test_action_lookup_takes_the_first_match_only(spark):
     p = pages(
         spark,
-        record(actions=act(("link_click", "40"), ("purchase", "3")), values=act(("purchase", "120.50"))),
-        record(actions=act(("purchase", "3"), ("purchase", "8"))),
+        record(actions=act(("add_to_cart", "11"), ("purchase", "2"), ("purchase", "9")), values=act(("omni_purchase", "70.10"), ("purchase", "61.25"))),
+        record(actions=act(("purchase", "6")), values=act()),
         record(actions=None),
         record(actions=act(("omni_purchase", "5"))),
         record(actions=act(("purchase", None), ("purchase", "4"))),
     )
     got = [(r["count_value"], r["value_total"]) for r in meta_action_values(p).orderBy("position").collect()]
-    assert got == [(3.0, 120.5), (3.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
+    assert got == [(2.0, 61.25), (6.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
     lead = meta_action_values(p, "lead").collect()
     assert {r["count_value"] for r in lead} == {0.0}
 
@@ -167,5 +167,5 @@ def test_csv_file_without_a_required_column_fails(spark, tmp_path):
               [["O1", "C1", "2026-01-05", "1.0", "fb"]])
     write_csv(tmp_path / "b.csv", ["order_id", "customer_id", "order_date", "utm_source"],
               [["O2", "C2", "2026-01-06", "google"]])
-    with pytest.raises(PySparkException, match="without a complete header"):
+    with pytest.raises(ContractError, match="without a complete header"):
         read_orders_csv(spark, str(tmp_path)).collect()
