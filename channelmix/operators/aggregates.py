@@ -7,11 +7,11 @@ groupBy that Spark combines map-side before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmix.functions import EXACT, exact, exact_sum, month_age, month_start
-from channelmix.operators.sequencing import customer_firsts, customer_key, first_orders
+from channelmix.operators.sequencing import customer_firsts, customer_key, first_order_struct, first_orders
 
 AD_MEASURES = ("spend", "impressions", "clicks", "platform_conversions", "platform_conversion_value")
 ORDER_MEASURES = ("orders", "revenue", "new_customers", "new_customer_revenue")
@@ -101,10 +101,23 @@ def cohort_sizes(staged_orders: DataFrame, firsts: DataFrame | None = None) -> D
 def customer_months(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Revenue per customer and order month, with the customer's cohort and age.
 
-    Orders are first summed per customer-month, so a hot customer reaches the join with
-    at most one row per month.
+    Orders are first folded per customer-month, each with its earliest order, so even a hot
+    customer has at most one row per month when its first order is looked up. `firsts` may
+    give each customer's first order when they are kept.
     """
-    firsts = firsts if firsts is not None else customer_firsts(staged_orders)
+    if firsts is None:
+        monthly = staged_orders.groupBy("customer_id", month_start("order_date").alias("order_month")).agg(
+            exact_sum("revenue").alias("revenue"), first_order_struct().alias("first")
+        )
+        customer = Window.partitionBy("customer_id")
+        dated = F.min(F.when(F.col("order_month").isNotNull(), F.col("first"))).over(customer)
+        return monthly.withColumn("first", F.coalesce(dated, F.min("first").over(customer))).select(
+            "customer_id",
+            month_start("first.order_date").alias("cohort_month"),
+            F.col("first.channel").alias("acquisition_channel"),
+            month_age("order_month", "first.order_date").alias("months_since_first_order"),
+            "revenue",
+        )
     monthly = (
         customer_key(staged_orders)
         .groupBy("_ck", "_cn", month_start("order_date").alias("order_month"))
@@ -147,9 +160,8 @@ def approx_cohort_activity(staged_orders: DataFrame, lg_config_k: int = 14) -> D
     duplicate-insensitive, and the same aggregation can keep `hll_sketch_agg` outputs
     to merge with `hll_union_agg` as history grows.
     """
-    firsts = customer_firsts(staged_orders)
     return (
-        customer_months(staged_orders, firsts)
+        customer_months(staged_orders)
         .groupBy("cohort_month", "acquisition_channel", "months_since_first_order")
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))

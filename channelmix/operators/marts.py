@@ -1,20 +1,18 @@
-"""The three marts: channel_daily, blended_daily and cohort_ltv."""
+"""The marts: daily figures by channel, campaign and in total, and cohort lifetime value."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmix.functions import EXACT, PAID_CHANNELS, exact, exact_sum, grain_key, safe_divide
+from channelmix.functions import EXACT, PAID_CHANNELS, exact, exact_sum, grain_key, normalize_utm, null_token_to_null, safe_divide
 from channelmix.operators.aggregates import (
     AD_MEASURES,
     ORDER_MEASURES,
     cohort_revenue_sums,
-    cohort_sizes,
     order_day_rows,
     to_output,
 )
-from channelmix.operators.sequencing import customer_firsts
 
 _DECIMALS = {"spend", "platform_conversions", "platform_conversion_value", "revenue", "new_customer_revenue"}
 
@@ -107,16 +105,15 @@ def blended_daily(channel_daily_df: DataFrame, paid_channels: tuple[str, ...] =
     )
 
 
-def join_cohort_sizes(revenue: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Cohort rows matched to their cohort's size: inner, many-to-one.
+def with_cohort_sizes(cohorts: DataFrame) -> DataFrame:
+    """Cohort rows with their cohort's size, which is the number of customers active at age 0.
 
-    The size side has at most one row per calendar month and channel, a bound that does
-    not grow with order volume, so it is broadcast to the revenue side.
+    Every customer's first order has age 0, so no join with a size table is needed.
     """
-    # Customers with no dated order form a cohort without a month.
-    size = sizes.select(F.col("cohort_month").alias("_month"), F.col("acquisition_channel").alias("_channel"), "cohort_size")
-    same = F.col("cohort_month").eqNullSafe(F.col("_month")) & (F.col("acquisition_channel") == F.col("_channel"))
-    return revenue.join(F.broadcast(size), same, "inner").drop("_month", "_channel")
+    cohort = Window.partitionBy("cohort_month", "acquisition_channel")
+    at_start = F.max(F.when(F.col("months_since_first_order") == 0, F.col("active_customers"))).over(cohort)
+    # Customers with no dated order form a cohort without a month, whose only row has no age.
+    return cohorts.withColumn("cohort_size", F.coalesce(at_start, "active_customers"))
 
 
 def cumulative_revenue(cohorts: DataFrame) -> DataFrame:
@@ -144,10 +141,7 @@ def cohort_ltv(staged_orders: DataFrame, firsts: DataFrame | None = None) -> Dat
     Sparse: an age without orders has no row. `firsts` may give each customer's
     first_order_date, acquisition_channel and cohort_month when they are kept.
     """
-    firsts = firsts if firsts is not None else customer_firsts(staged_orders)
-    sizes = cohort_sizes(staged_orders, firsts)
-    revenue = cohort_revenue_sums(staged_orders, firsts)
-    cumulative = cumulative_revenue(join_cohort_sizes(revenue, sizes))
+    cumulative = cumulative_revenue(with_cohort_sizes(cohort_revenue_sums(staged_orders, firsts)))
     out = cumulative.select(
         grain_key("cohort_month", "acquisition_channel", "months_since_first_order").alias("cohort_key"),
         "cohort_month",
@@ -161,6 +155,34 @@ def cohort_ltv(staged_orders: DataFrame, firsts: DataFrame | None = None) -> Dat
     return cohort_kpis(out)
 
 
+def cohort_ltv_by_first_campaign(staged_orders: DataFrame) -> DataFrame:
+    """Cohort LTV with the UTM campaign of each customer's first order in place of the channel.
+
+    `staged_orders` also hold utm_campaign as captured. Orders without a campaign count as
+    one campaign, NULL.
+    """
+    campaign = F.nullif(normalize_utm(null_token_to_null("utm_campaign")), F.lit(""))
+    cohorts = cohort_ltv(staged_orders.withColumn("channel", campaign))
+    return cohorts.drop("cohort_key").withColumnRenamed("acquisition_channel", "first_campaign")
+
+
+def campaign_daily(ads: DataFrame) -> DataFrame:
+    """Spend, clicks and platform conversions with their ratios per campaign and day.
+
+    `ads` hold one staged row per campaign-day. All days of a campaign carry its current
+    name, the one on the latest day that has any, so a rename never splits a campaign.
+    """
+    campaign = Window.partitionBy("channel", "campaign_id")
+    named = F.when(F.col("campaign_name").isNotNull(), F.struct("date_day", "campaign_name"))
+    current = ads.withColumn("campaign_name", F.max(named).over(campaign)["campaign_name"])
+    return current.select(
+        "date_day", "channel", "campaign_id", "campaign_name", *[F.coalesce(m, F.lit(0)).alias(m) for m in AD_MEASURES],
+        safe_divide("clicks", "impressions").alias("ctr"),
+        safe_divide("spend", "clicks").alias("cpc"),
+        safe_divide("platform_conversion_value", "spend").alias("platform_roas"),
+    )
+
+
 def grand_total(df: DataFrame, col: str) -> DataFrame:
     """Ungrouped exact sum of a column: one row, NULL on empty input."""
     return df.agg(exact_sum(col).alias(col))

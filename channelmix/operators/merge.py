@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmix.functions import EXACT, exact, strict_date
+from channelmix.functions import EXACT, exact, safe_divide, strict_date
 from channelmix.schemas import GOOGLE_RAW_COLUMNS, META_RAW_COLUMNS, ORDER_COLUMNS
 from channelmix.sources.google import RESULT_FIELDS, google_records, raw_google_columns
 from channelmix.sources.meta import RECORD_FIELDS, meta_records, raw_meta_columns
@@ -22,18 +22,19 @@ LATEST_META_COLUMNS = (*META_RAW_COLUMNS, "fetched_at", "versions")
 LATEST_GOOGLE_COLUMNS = (*GOOGLE_RAW_COLUMNS, "fetched_at", "versions")
 
 
-def order_versions(export_lines: DataFrame) -> DataFrame:
-    """Parsed export rows with the file and instant they were exported in."""
-    return parse_order_export(export_lines, keep=("export_file", "exported_at"))
+def order_versions(export_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed export rows with the file and instant they were exported in, and the columns in `keep`."""
+    return parse_order_export(export_lines, keep=("export_file", "exported_at", *keep))
 
 
-def latest_orders(order_rows: DataFrame) -> DataFrame:
+def latest_orders(order_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per order_id: the most recently exported version, and how many exports held it.
 
     `order_rows` are parsed export rows with export_file and exported_at. Rows sharing
-    order_id and exported_at are identical, so the winner is fixed.
+    order_id and exported_at are identical, so the winner is fixed. Columns named in `keep`
+    come from the winner too.
     """
-    payload = ("customer_id", "order_date", "revenue", "utm_source", "export_file")
+    payload = ("customer_id", "order_date", "revenue", "utm_source", "export_file", *keep)
     merged = order_rows.groupBy("order_id").agg(
         F.max(F.struct("exported_at", *payload)).alias("w"),
         F.count_distinct("exported_at").cast("bigint").alias("versions"),
@@ -44,6 +45,7 @@ def latest_orders(order_rows: DataFrame) -> DataFrame:
         F.col("w.export_file").alias("export_file"),
         F.col("w.exported_at").alias("exported_at"),
         "versions",
+        *[F.col(f"w.{c}").alias(c) for c in keep],
     )
 
 
@@ -135,6 +137,29 @@ def ad_restatements(meta_records: DataFrame, google_results: DataFrame) -> DataF
     )
 
 
+def restatement_impact(ads: DataFrame) -> DataFrame:
+    """Spend and platform ROAS per day and channel, as first reported and after restatements.
+
+    `ads` are staged rows of every landed record, with its fetched_at. A campaign-day's
+    records of one fetch instant are identical, so repeats change nothing.
+    """
+    report = F.struct("fetched_at", exact("spend").alias("spend"), exact("platform_conversion_value").alias("value"))
+    per_campaign = ads.groupBy("date_day", "channel", "campaign_id").agg(F.min(report).alias("first"), F.max(report).alias("current"))
+    changed = (F.col("first.spend") != F.col("current.spend")) | (F.col("first.value") != F.col("current.value"))
+    sums = per_campaign.groupBy("date_day", "channel").agg(
+        F.count(F.lit(1)).alias("campaign_days"),
+        F.count_if(changed).alias("restated_campaign_days"),
+        F.sum("first.spend").cast("double").alias("first_spend"),
+        F.sum("current.spend").cast("double").alias("current_spend"),
+        F.sum("first.value").cast("double").alias("first_conversion_value"),
+        F.sum("current.value").cast("double").alias("current_conversion_value"),
+    )
+    return sums.withColumns({
+        "first_roas": safe_divide("first_conversion_value", "first_spend"),
+        "current_roas": safe_divide("current_conversion_value", "current_spend"),
+    })
+
+
 def order_restatements(order_rows: DataFrame) -> DataFrame:
     """Orders exported more than once: revenue in the first and in the latest export.
 

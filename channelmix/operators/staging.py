@@ -9,8 +9,8 @@ from channelmix.functions import CHANNEL_ALIASES, grain_key, normalize_utm, stri
 from channelmix.schemas import AD_SPEND_COLUMNS
 
 
-def stage_meta(raw_meta: DataFrame) -> DataFrame:
-    """Raw Meta rows with a typed day, channel meta and the platform conversion columns."""
+def stage_meta(raw_meta: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw Meta rows with a typed day, channel meta, the platform conversion columns and those in `keep`."""
     day = strict_date(F.col("date_start"), "date_start")
     return raw_meta.select(
         grain_key(day, F.col("campaign_id")).alias("campaign_day_id"),
@@ -23,11 +23,12 @@ def stage_meta(raw_meta: DataFrame) -> DataFrame:
         F.col("clicks").cast("bigint").alias("clicks"),
         F.col("purchases").cast("double").alias("platform_conversions"),
         F.col("purchase_value").cast("double").alias("platform_conversion_value"),
+        *keep,
     )
 
 
-def stage_google(raw_google: DataFrame) -> DataFrame:
-    """Raw Google rows with a typed day, channel google and spend converted from micros."""
+def stage_google(raw_google: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw Google rows with a typed day, channel google, spend converted from micros and the columns in `keep`."""
     day = strict_date(F.col("segments_date"), "segments_date")
     return raw_google.select(
         grain_key(day, F.col("campaign_id")).alias("campaign_day_id"),
@@ -40,6 +41,7 @@ def stage_google(raw_google: DataFrame) -> DataFrame:
         F.col("clicks").cast("bigint").alias("clicks"),
         F.col("conversions").cast("double").alias("platform_conversions"),
         F.col("conversions_value").cast("double").alias("platform_conversion_value"),
+        *keep,
     )
 
 

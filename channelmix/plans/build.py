@@ -7,12 +7,12 @@ the build reads them and writes the marts, the reports read the marts.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmix.operators import marts, quality, reports, sequencing, staging
+from channelmix.operators import marts, quality, reports, staging
 from channelmix.plans.jobs import warehouse
 from channelmix.plans.models import Models
 from channelmix.sources import TableStore, date_window
@@ -105,14 +105,20 @@ MODEL_INPUTS: dict[str, tuple[str, ...]] = {
 }
 
 
-def build_and_test(raw: Mapping[str, DataFrame], marts_store: TableStore) -> DataFrame:
+#: Tests that ordinary data fails: orders without a customer, and refunds.
+KNOWN_GAPS = (("not_null", "stage_shop_orders", "customer_id"), ("ltv_non_decreasing", "cohort_ltv", None))
+
+
+def build_and_test(
+    raw: Mapping[str, DataFrame], marts_store: TableStore, warn_only: Collection[tuple[str, str, str | None]] = ()
+) -> DataFrame:
     """Builds every model whose inputs passed, writes the marts, runs each model's tests.
 
-    Returns check, model, column_name, status (pass, fail, skipped) and failures.
+    Tests in `warn_only` report their failures without holding back other models. Returns
+    check, model, column_name, status (pass, warn, fail, skipped) and failures.
     """
     spark = marts_store.spark
     frames: dict[str, DataFrame] = {}
-    shared: dict[str, DataFrame] = {}
     passed: dict[str, bool] = {}
     outcome: dict[tuple[str, str, str | None], tuple[str, int | None]] = {}
     for model, inputs in MODEL_INPUTS.items():
@@ -122,7 +128,7 @@ def build_and_test(raw: Mapping[str, DataFrame], marts_store: TableStore) -> Dat
             for t in tests:
                 outcome[t] = ("skipped", None)
             continue
-        frames[model] = _build_model(model, raw, frames, marts_store, shared)
+        frames[model] = _build_model(model, raw, frames, marts_store)
         if not tests:
             passed[model] = True
             continue
@@ -131,29 +137,19 @@ def build_and_test(raw: Mapping[str, DataFrame], marts_store: TableStore) -> Dat
             for r in quality.quality_report(frames, tests).collect()
         }
         for t in tests:
-            outcome[t] = ("pass" if counts[t] == 0 else "fail", counts[t])
-        passed[model] = all(counts[t] == 0 for t in tests)
+            outcome[t] = ("pass" if counts[t] == 0 else "warn" if t in warn_only else "fail", counts[t])
+        passed[model] = all(outcome[t][0] != "fail" for t in tests)
     rows = [(c, m, col, *outcome[(c, m, col)]) for c, m, col in quality.DATA_TESTS]
     return spark.createDataFrame(
         rows, "check string, model string, column_name string, status string, failures bigint"
     )
 
 
-def _first_orders(frames: Mapping[str, DataFrame], marts_store: TableStore, shared: dict) -> DataFrame:
-    """Customers' first orders, written once and shared by the channel and cohort marts."""
-    if "first_orders" not in shared:
-        shared["first_orders"] = marts_store.child("work").replace(
-            "first_orders", sequencing.first_orders(frames["stage_shop_orders"])
-        )
-    return shared["first_orders"]
-
-
 def _build_model(
     model: str,
     raw: Mapping[str, DataFrame],
     frames: Mapping[str, DataFrame],
     marts_store: TableStore,
-    shared: dict,
 ) -> DataFrame:
     if model == "stage_meta_ads":
         return staging.stage_meta(raw["meta_ads_daily"])
@@ -168,14 +164,11 @@ def _build_model(
         # per-customer aggregations, which survive hot customers better than a ranking.
         return frames["stage_shop_orders"]
     if model == "channel_daily":
-        built = marts.channel_daily(
-            frames["union_ad_spend"], frames["stage_shop_orders"], _first_orders(frames, marts_store, shared)
-        )
+        built = marts.channel_daily(frames["union_ad_spend"], frames["stage_shop_orders"])
     elif model == "blended_daily":
         built = marts.blended_daily(frames["channel_daily"])
     elif model == "cohort_ltv":
-        firsts = sequencing.firsts_from(_first_orders(frames, marts_store, shared))
-        built = marts.cohort_ltv(frames["stage_shop_orders"], firsts)
+        built = marts.cohort_ltv(frames["stage_shop_orders"])
     else:
         raise ValueError(f"unknown model {model}")
     return marts_store.replace(model, built)
@@ -184,8 +177,7 @@ def _build_model(
 def materialize_marts(raw: Mapping[str, DataFrame], marts_store: TableStore) -> dict[str, DataFrame]:
     """Rebuilds the three marts from the raw tables and writes each as a table.
 
-    Staged and intermediate models stay lazy; the customers' first orders, which both the
-    channel and the cohort mart need, are written once and shared.
+    Staged and intermediate models stay lazy.
     """
     frames: dict[str, DataFrame] = {
         "stage_meta_ads": staging.stage_meta(raw["meta_ads_daily"]),
@@ -194,9 +186,8 @@ def materialize_marts(raw: Mapping[str, DataFrame], marts_store: TableStore) ->
     }
     frames["union_ad_spend"] = staging.union_ad_spend(frames["stage_meta_ads"], frames["stage_google_ads"])
     frames["customer_orders"] = frames["stage_shop_orders"]
-    shared: dict[str, DataFrame] = {}
     for name in MART_TABLES:
-        frames[name] = _build_model(name, raw, frames, marts_store, shared)
+        frames[name] = _build_model(name, raw, frames, marts_store)
     return {name: frames[name] for name in MART_TABLES}
 
 
@@ -214,6 +205,24 @@ def build_and_test_models(
     return build_and_test(raw, store.child("analytics"))
 
 
+def build_and_test_current(
+    spark: SparkSession,
+    source_dir: str,
+    store: TableStore | None = None,
+    warn_only: Collection[tuple[str, str, str | None]] = KNOWN_GAPS,
+) -> DataFrame:
+    """Builds and tests every model over the latest restatements and order versions.
+
+    Restated campaign-days and orders exported again count once, so the staging keys are
+    unique and the marts get written.
+    """
+    store = store or warehouse(spark, source_dir).child("current")
+    m = Models(spark, source_dir, current=True)
+    merged = {"meta_ads_daily": m.raw_meta, "google_ads_daily": m.raw_google, "orders": m.raw_orders}
+    raw = {name: store.child("raw").replace(name, rows) for name, rows in merged.items()}
+    return build_and_test(raw, store.child("analytics"), warn_only)
+
+
 def report_datasets(marts_store: TableStore) -> dict[str, DataFrame]:
     """The three chart datasets, read from the written marts."""
     return {
@@ -235,7 +244,7 @@ def stack_reports(datasets: Mapping[str, DataFrame]) -> DataFrame:
 def marketing_report(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Builds the marts from a source folder, then returns the three chart datasets stacked."""
     marts_store = store or warehouse(spark, source_dir).child("report-marts")
-    m = Models(spark, source_dir, work=marts_store.child("work"))
+    m = Models(spark, source_dir)
     channel = marts_store.replace("channel_daily", m.channel_daily)
     marts_store.replace("blended_daily", marts.blended_daily(channel))
     marts_store.replace("cohort_ltv", m.cohort_ltv)

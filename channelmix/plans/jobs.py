@@ -193,6 +193,27 @@ def cohort_ltv_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return Models(spark, source_dir, current=True).cohort_ltv
 
 
+def cohort_ltv_by_first_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort LTV over current orders by the UTM campaign of each customer's first order."""
+    keep = ("utm_campaign",)
+    latest = merge.latest_orders(merge.order_versions(Models(spark, source_dir).order_export, keep), keep)
+    return marts.cohort_ltv_by_first_campaign(staging.stage_orders(latest, keep=keep))
+
+
+def campaign_daily_current(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Builds the campaign mart over the latest restatements, writes it as campaign_daily and returns it."""
+    store = store or warehouse(spark, source_dir).child("analytics")
+    return store.replace("campaign_daily", marts.campaign_daily(Models(spark, source_dir, current=True).union_ad_spend))
+
+
+def restatement_impact_by_channel_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ad spend and platform ROAS per day and channel, as first reported and after restatements."""
+    m, keep = Models(spark, source_dir), ("fetched_at",)
+    meta = staging.stage_meta(merge.meta_record_versions(m.meta_pages, META_MEASURES), keep)
+    google = staging.stage_google(merge.google_result_versions(m.google_batches, GOOGLE_MEASURES), keep)
+    return merge.restatement_impact(meta.unionByName(google))
+
+
 # Quality checks.
 def check_campaign_days_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Campaign-days that occur more than once in either staged ad model."""
@@ -292,7 +313,7 @@ def quality_report(spark: SparkSession, source_dir: str, store: TableStore | Non
     computed once rather than once per test.
     """
     store = store or warehouse(spark, source_dir).child("quality")
-    m = Models(spark, source_dir, work=store.child("work"))
+    m = Models(spark, source_dir)
     frames = model_frames(m)
     frames["channel_daily"] = store.replace("channel_daily", m.channel_daily)
     frames["blended_daily"] = store.replace("blended_daily", marts.blended_daily(frames["channel_daily"]))

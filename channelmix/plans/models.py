@@ -17,7 +17,6 @@ from channelmix.sources.google import google_measures
 from channelmix.sources.meta import MEASURE_FIELDS as META_MEASURES
 from channelmix.sources.meta import meta_measures
 from channelmix.sources import (
-    TableStore,
     date_window,
     flatten_google_results,
     flatten_meta_insights,
@@ -35,13 +34,10 @@ class Models:
     each order's latest exported version; otherwise every landed row counts.
     """
 
-    def __init__(
-        self, spark: SparkSession, source_dir: str, current: bool = False, work: TableStore | None = None
-    ):
+    def __init__(self, spark: SparkSession, source_dir: str, current: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.current = current
-        self.work = work
 
     # Landed inputs.
     @cached_property
@@ -109,18 +105,6 @@ class Models:
     def customer_orders(self) -> DataFrame:
         return sequencing.customer_orders(self.stage_shop_orders)
 
-    @cached_property
-    def first_orders(self) -> DataFrame | None:
-        """Each customer's first order, written once to the work store when one is given.
-
-        Both the channel and the cohort mart need it, and it is the costliest step they
-        share, so a build that makes both cuts the lineage here instead of computing it
-        twice.
-        """
-        if self.work is None:
-            return None
-        return self.work.replace("first_orders", sequencing.first_orders(self.stage_shop_orders))
-
     @cached_property
     def ad_measures(self) -> DataFrame:
         """Staged ad rows for jobs that only sum measures per day and channel.
@@ -153,7 +137,7 @@ class Models:
     # Marts.
     @cached_property
     def channel_daily(self) -> DataFrame:
-        return marts.channel_daily(self.ad_measures, self.stage_shop_orders, self.first_orders)
+        return marts.channel_daily(self.ad_measures, self.stage_shop_orders)
 
     @cached_property
     def blended_daily(self) -> DataFrame:
@@ -161,8 +145,7 @@ class Models:
 
     @cached_property
     def cohort_ltv(self) -> DataFrame:
-        firsts = None if self.first_orders is None else sequencing.firsts_from(self.first_orders)
-        return marts.cohort_ltv(self.stage_shop_orders, firsts)
+        return marts.cohort_ltv(self.stage_shop_orders)
 
     def ad_rows_in_window(self, start: str | dt.date | None = None, end: str | dt.date | None = None) -> DataFrame:
         """Raw ad rows of both platforms inside the inclusive day window."""
