@@ -183,6 +183,37 @@ def campaign_daily(ads: DataFrame) -> DataFrame:
     )
 
 
+def cohort_payback(channel_daily_df: DataFrame, cohort_ltv_df: DataFrame) -> DataFrame:
+    """Acquisition cost of each month and channel against the value of the customers it brought.
+
+    A month and channel has a row when it has a cohort or spent money. payback_months is the
+    first age at which the cohort's revenue covered the spend, whatever was refunded later.
+    """
+    spent = (
+        channel_daily_df.groupBy(F.trunc("date_day", "month").alias("cohort_month"), F.col("channel").alias("acquisition_channel"))
+        .agg(exact_sum("spend").cast("double").alias("spend"))
+        .where("spend <> 0")
+    )
+    age = F.col("months_since_first_order")
+    covered = F.col("cumulative_revenue") >= F.col("spend")
+    out = (
+        cohort_ltv_df.join(spent, ["cohort_month", "acquisition_channel"], "full")
+        .groupBy("cohort_month", "acquisition_channel")
+        .agg(
+            F.coalesce(F.max("spend"), F.lit(0.0)).alias("spend"),
+            F.coalesce(F.max("cohort_size"), F.lit(0)).cast("bigint").alias("new_customers"),
+            # Orders without a date have no age; they come first in the running revenue.
+            F.coalesce(F.max_by("cumulative_revenue", F.coalesce(age, F.lit(-1))), F.lit(0.0)).alias("revenue"),
+            F.min(F.when(covered, age)).cast("bigint").alias("payback_months"),
+        )
+    )
+    ratios = out.withColumn("cac", safe_divide("spend", "new_customers")).withColumn("ltv", safe_divide("revenue", "new_customers"))
+    return ratios.select(
+        "cohort_month", "acquisition_channel", "spend", "new_customers", "revenue", "cac", "ltv",
+        safe_divide("ltv", "cac").alias("ltv_to_cac"), "payback_months",
+    )
+
+
 def grand_total(df: DataFrame, col: str) -> DataFrame:
     """Ungrouped exact sum of a column: one row, NULL on empty input."""
     return df.agg(exact_sum(col).alias(col))

@@ -251,6 +251,41 @@ def marketing_report(spark: SparkSession, source_dir: str, store: TableStore | N
     return stack_reports(report_datasets(marts_store))
 
 
+def report_figures(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """The chart datasets as one row per figure: report, item, metric and value.
+
+    The item is the month, the channel, or the channel and age joined by `|`.
+    """
+    out = None
+    for name, df in datasets.items():
+        metrics = [c for c, kind in df.dtypes if kind == "double"]
+        item = F.concat_ws("|", *[F.col(c).cast("string") for c in df.columns if c not in metrics])
+        figures = F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in metrics]))
+        rows = df.select(F.lit(name).alias("report"), item.alias("item"), figures)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def refresh_current(
+    spark: SparkSession,
+    source_dir: str,
+    store: TableStore | None = None,
+    warn_only: Collection[tuple[str, str, str | None]] = KNOWN_GAPS,
+) -> DataFrame:
+    """Merges what landed, builds and tests the marts and publishes the three reports.
+
+    Test results are kept as the table `tests`. A failed test that isn't in `warn_only`
+    raises before any report is replaced. Returns the published figures.
+    """
+    store = store or warehouse(spark, source_dir).child("refresh-current")
+    results = store.replace("tests", build_and_test_current(spark, source_dir, store, warn_only))
+    failed = [f"{r['check']} on {r['model']}.{r['column_name'] or '*'}" for r in results.where("status = 'fail'").collect()]
+    if failed:
+        raise RuntimeError(f"reports not published, failed tests: {', '.join(failed)}")
+    published = report_datasets(store.child("analytics"))
+    return report_figures({name: store.child("reports").replace(name, df) for name, df in published.items()})
+
+
 def refresh_all(
     spark: SparkSession,
     source_dir: str,

@@ -200,6 +200,12 @@ def cohort_ltv_by_first_campaign(spark: SparkSession, source_dir: str) -> DataFr
     return marts.cohort_ltv_by_first_campaign(staging.stage_orders(latest, keep=keep))
 
 
+def cohort_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ad spend, CAC, LTV so far and months to payback per first-order month and channel, over current data."""
+    m = Models(spark, source_dir, current=True)
+    return marts.cohort_payback(m.channel_daily, m.cohort_ltv)
+
+
 def campaign_daily_current(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Builds the campaign mart over the latest restatements, writes it as campaign_daily and returns it."""
     store = store or warehouse(spark, source_dir).child("analytics")

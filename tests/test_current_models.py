@@ -85,3 +85,39 @@ def test_the_build_over_current_data_writes_the_marts(spark, odd, tmp_path):
     assert all(store.child("analytics").has(name) for name in build.MART_TABLES)
     strict = build.build_and_test_current(spark, odd, TableStore(spark, str(tmp_path / "strict")), warn_only=()).collect()
     assert {r["status"] for r in strict if r["model"] == "channel_daily"} == {"skipped"}
+
+
+def test_payback_is_the_first_age_that_covers_the_spend(spark):
+    spend = spark.createDataFrame(
+        [("2026-01-03", "meta", 30.0), ("2026-01-20", "meta", 20.0), ("2026-02-01", "google", 8.0), ("2026-01-03", "email", 0.0), ("2026-03-01", "other", 0.0)],
+        "date_day string, channel string, spend double",
+    ).withColumn("date_day", F.col("date_day").cast("date"))
+    cohorts = spark.createDataFrame([
+        ("2026-01-01", "meta", 0, 5, 40.0), ("2026-01-01", "meta", 2, 5, 60.0), ("2026-01-01", "meta", 3, 5, 45.0), ("2026-01-01", "email", 0, 2, 10.0),
+        (None, "email", None, 1, 3.0),
+    ], "cohort_month string, acquisition_channel string, months_since_first_order bigint, cohort_size bigint, cumulative_revenue double")
+    got = marts.cohort_payback(spend, cohorts.withColumn("cohort_month", F.col("cohort_month").cast("date")))
+    assert {(str(r[0]), r[1]): tuple(r)[2:] for r in got.collect()} == {
+        ("2026-01-01", "meta"): (50.0, 5, 45.0, 10.0, 9.0, 0.9, 2),
+        ("2026-01-01", "email"): (0.0, 2, 10.0, 0.0, 5.0, None, None),
+        ("None", "email"): (0.0, 1, 3.0, 0.0, 3.0, None, None),
+        ("2026-02-01", "google"): (8.0, 0, 0.0, None, None, None, None),
+    }
+
+
+def test_reports_are_published_only_after_the_tests_pass(spark, odd, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    figures = build.refresh_current(spark, odd, store)
+    rows = {(r["report"], r["item"], r["metric"]): r["value"] for r in figures.collect()}
+    assert len(rows) == figures.count() and {k[0] for k in rows} == {"monthly_mer", "roas_comparison", "ltv_curve"}
+    revenue = sum(v for (report, _, metric), v in rows.items() if (report, metric) == ("monthly_mer", "revenue"))
+    assert revenue == pytest.approx(jobs.latest_orders(spark, odd).agg(F.sum("revenue")).first()[0])
+    before = store.child("reports").current_path("monthly_mer")
+    with pytest.raises(RuntimeError, match="not_null on stage_shop_orders.customer_id"):
+        build.refresh_current(spark, odd, store, warn_only=())
+    assert store.child("reports").current_path("monthly_mer") == before
+
+    # Costs and cohorts account for every unit of spend and revenue.
+    payback = jobs.cohort_payback(spark, odd).agg(F.sum("spend"), F.sum("revenue")).first()
+    total = jobs.channel_daily_current(spark, odd).agg(F.sum("spend"), F.sum("revenue")).first()
+    assert tuple(payback) == pytest.approx(tuple(total))
