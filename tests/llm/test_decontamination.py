@@ -35,3 +35,19 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     some = spark.createDataFrame([(1, 1, ITEMS[0][1])], "doc_id long, item_id long, text string")
     assert find_items(none, some).collect() == find_items(some, none).collect() == []
+
+
+def found(spark, items, texts):
+    """For each text, the items found in it, both counted from 0."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    return [sorted(r.item_id for r in rows if r.doc_id == i) for i in range(len(texts))]
+
+
+def test_exact_copies_of_items_rich_in_values_short_or_without_spaces(spark):
+    items = [
+        "What is 17 * 23 + 4?", "In 1815 Napoleon Bonaparte met Wellington and Blucher near Waterloo, Belgium.", "Who wrote Hamlet?",
+        "水为什么在零度时结冰？", "ทำไมท้องฟ้าจึงเป็นสีฟ้า", "12 + 30 = ?",
+    ]
+    assert found(spark, items, [f"Some words before. {item} And more after it." for item in items]) == [[i] for i in range(len(items))]
+    assert found(spark, items, ["他说水为什么在零度时结冰呢", "What is 18 * 29 + 5?", "Nobody knows who wrote Hamlet and why."]) == [[3], [], []]
