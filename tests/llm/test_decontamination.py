@@ -51,3 +51,19 @@ def test_exact_copies_of_items_rich_in_values_short_or_without_spaces(spark):
     ]
     assert found(spark, items, [f"Some words before. {item} And more after it." for item in items]) == [[i] for i in range(len(items))]
     assert found(spark, items, ["他说水为什么在零度时结冰呢", "What is 18 * 29 + 5?", "Nobody knows who wrote Hamlet and why."]) == [[3], [], []]
+
+
+def test_items_with_other_names_letter_case_or_an_inserted_word(spark):
+    items = [
+        "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?",
+        "Which river flows through Paris, Rouen and Le Havre before it meets the sea?",
+        "A farmer wants to fence a square field and will need to know how long the whole fence must be",
+    ]
+    assert found(spark, items, [
+        "Anna has 7 apples. Anna buys 4 more. How many apples does Anna have?",
+        "Will has 7 apples. Will buys 4 more. How many apples does Will have?",
+        "Mary Ann has 7 apples. Mary Ann buys 4 more. How many apples does Mary Ann have?",
+        items[1].lower(), items[1].upper(),
+        items[2].replace("field and", "field today and"),
+        "Anna has 7 apples. Peter buys 4 more. How many apples does Carl have?",
+    ]) == [[0], [0], [0], [1], [1], [2], []]
