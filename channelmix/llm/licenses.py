@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -47,22 +49,51 @@ def _bigrams(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ngram_hashes(np.where(number, np.uint64(0), words), 2), start, end
 
 
-def _dice(a: np.ndarray, b: np.ndarray) -> float:
-    return 2 * len(np.intersect1d(a, b, assume_unique=True)) / (len(a) + len(b))
-
-
-def best_template(bigrams: np.ndarray, templates: Sequence[tuple[str, np.ndarray]], least: float) -> tuple[str, float] | None:
-    """The likest template for a set of bigrams. Templates are sorted by size; sizes too far apart can't reach the least coefficient."""
-    best = None
-    for name, own in templates:
-        if 2 * min(len(own), len(bigrams)) < least * (len(own) + len(bigrams)):
-            if len(own) > len(bigrams):
-                break
-            continue
-        dice = _dice(bigrams, own)
-        if dice >= least and (best is None or dice > best[1]):
-            best = name, dice
-    return best
+@dataclass
+class Template:
+    """The distinct bigrams of a notice, and how many bigrams it has in all."""
+
+    name: str
+    own: np.ndarray
+    length: int
+
+    @classmethod
+    def read(cls, name: str, text: str) -> Template:
+        data = np.frombuffer(text.encode(), np.uint8)
+        found = _bigrams(data, np.array([0, len(data)]))[0]
+        return cls(name, np.unique(found), len(found))
+
+    def spans(self, bigrams: np.ndarray, hits: np.ndarray, stops: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
+        """Spans of bigrams like the template: shared bigrams, dice, first and last bigram.
+
+        hits are the places of the template's bigrams, stops the end of the text at each
+        hit. The likest span starts and ends with a run of hits, so only such are compared.
+        """
+        # Fewer shared bigrams can't reach the least coefficient, nor can longer spans.
+        need = max(1, int(np.ceil(least / (2 - least) * len(self.own) - 1e-9)))
+        reach = int(self.length * (2 - least) / least) + 1
+        if len(hits) < need:
+            return
+        dense = np.zeros(len(hits), bool)
+        dense[:len(hits) - need + 1] = hits[need - 1:] - hits[:len(hits) - need + 1] < reach
+        dense[1:] &= (hits[1:] != hits[:-1] + 1) | (stops[1:] != stops[:-1])
+        next_start = 0
+        for k in np.flatnonzero(dense).tolist():
+            start = int(hits[k])
+            if start < next_start:
+                continue
+            part = bigrams[start:min(start + reach, int(stops[k]))]
+            new = np.zeros(len(part), bool)
+            new[np.unique(part, return_index=True)[1]] = True
+            shared = np.cumsum(new & np.isin(part, self.own))
+            if shared[-1] < need:
+                # Each step to the right can add only one bigram; the next text starts anew.
+                next_start = min(start + need - int(shared[-1]), int(stops[k]) + 1)
+                continue
+            dice = 2 * shared / (np.cumsum(new) + len(self.own))
+            last = int(np.argmax(dice))
+            if dice[last] >= least:
+                yield int(shared[last]), float(dice[last]), start, start + last
 
 
 def scan(
@@ -70,59 +101,46 @@ def scan(
 ) -> DataFrame:
     """Every licence notice in every whole text.
 
-    A notice is a line, or neighbouring lines that consist mostly of licence wording, as in
-    a wrapped licence text. Returns id_col, license, dice, and start and end of the notice
+    A notice may share its line with other text or span several lines. Of overlapping ones
+    the one that shares most wording with its template counts. Returns id_col, license,
+    dice, and start and end of the notice
     in bytes of the text, in the text's order; a document may have several rows or none.
     Null and empty texts have none; repeated rows give repeated results; other columns are
     ignored.
     """
-    templates = []
-    for name, texts in notices.items():
-        for text in texts:
-            data = np.frombuffer(text.encode(), np.uint8)
-            templates.append((name, np.unique(_bigrams(data, np.array([0, len(data)]))[0])))
-    templates.sort(key=lambda t: (len(t[1]), t[0]))
-    wording = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for _, t in templates)]))
-    table = np.zeros(1 << 16, bool)
-    table[wording >> np.uint64(48)] = True
+    templates = [Template.read(name, text) for name, texts in notices.items() for text in texts]
+    wording = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t.own for t in templates)]))
+    users = [np.isin(wording, t.own) for t in templates]
+    table = np.zeros(1 << 20, bool)
+    table[wording >> np.uint64(44)] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row_of, found = [], []
             for first, data, rows in text_chunks(batch.column(1)):
                 bigrams, start, end = _bigrams(data, rows)
-                lines = np.flatnonzero((data == ord("\n")) | np.isin(np.arange(len(data)), rows[1:-1]))
-                line = np.searchsorted(lines, start, side="right")
-                inside = line[1:] == line[:-1]
-                hit = np.zeros(len(bigrams), bool)
-                maybe = np.flatnonzero(table[bigrams >> np.uint64(48)] & inside)
-                hit[maybe] = np.isin(bigrams[maybe], wording)
-                count = np.bincount(line[:-1][inside], minlength=len(lines) + 1) if len(inside) else np.zeros(1, int)
-                hits = np.bincount(line[:-1][hit], minlength=len(count)) if len(inside) else count
-                like = np.flatnonzero((hits > 0) & (2 * hits >= count))
                 text = np.searchsorted(rows, start, side="right") - 1
-
-                def add(a: int, b: int) -> bool:
-                    """Compare words a to b (the last one not included) as one notice."""
-                    best = best_template(np.unique(bigrams[a:b - 1]), templates, least)
-                    if best:
-                        row_of.append(first + int(text[a]))
-                        found.append((*best, int(start[a] - rows[text[a]]), int(end[b - 1] - rows[text[a]])))
-                    return bool(best)
-
-                begins = np.searchsorted(line, like).tolist()
-                ends = np.searchsorted(line, like, side="right").tolist()
-                # Lines that are no notice by themselves may be parts of a wrapped one.
-                rest = [k for k in range(len(like)) if not add(begins[k], ends[k])]
-                runs: list[list[int]] = []
-                for k in rest:
-                    if runs and begins[k] == ends[runs[-1][-1]] and text[begins[k]] == text[begins[runs[-1][0]]]:
-                        runs[-1].append(k)
-                    else:
-                        runs.append([k])
-                for run_of in runs:
-                    if len(run_of) > 1:
-                        add(begins[run_of[0]], ends[run_of[-1]])
+                hits = np.flatnonzero(table[bigrams >> np.uint64(44)])
+                hits = hits[text[hits] == text[hits + 1]]
+                if not len(hits):
+                    continue
+                at = np.minimum(np.searchsorted(wording, bigrams[hits]), len(wording) - 1)
+                known = wording[at] == bigrams[hits]
+                hits, at = hits[known], at[known]
+                stops = np.searchsorted(text, text[hits], side="right") - 1
+                spans = []
+                for template, uses in zip(templates, users, strict=True):
+                    own = uses[at]
+                    spans += [(*span, template.name) for span in template.spans(bigrams, hits[own], stops[own], least)]
+                taken: list[tuple[int, int]] = []
+                for _, dice, a, b, name in sorted(spans, key=lambda s: (-s[0], -s[1], s[2:])):
+                    # Places in taken are sorted and apart from each other.
+                    k = bisect(taken, (a, b))
+                    if (k and taken[k - 1][1] >= a) or (k < len(taken) and taken[k][0] <= b):
+                        continue
+                    taken.insert(k, (a, b))
+                    row_of.append(first + int(text[a]))
+                    found.append((name, dice, int(start[a] - rows[text[a]]), int(end[b + 1] - rows[text[a]])))
             order = sorted(range(len(found)), key=lambda k: (row_of[k], found[k][2]))
             row_of, found = [row_of[k] for k in order], [found[k] for k in order]
             columns = list(zip(*found, strict=True)) or [[]] * 4

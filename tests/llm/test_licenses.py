@@ -27,3 +27,15 @@ def test_notices_and_their_places(spark):
 
 def test_empty_table(spark):
     assert scan(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_notices_that_share_a_line_with_other_text(spark):
+    texts = [
+        "Copyright 2020 Foo Inc. Licensed under the Apache License, Version 2.0. See the LICENSE file for details.",
+        "The tool is free. Released under the MIT License. See the manual for more.",
+        f"All on one line. {NOTICES['BSD'][0]} And so on. Licensed under CC BY 4.0. The end.",
+        "the license x " * 20_000,
+    ]
+    rows = scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)).collect()
+    assert [(r.doc_id, r.license) for r in rows] == [(0, "Apache"), (1, "MIT"), (2, "BSD"), (2, "CC-BY")]
+    assert texts[1][rows[1].start:rows[1].end] == "Released under the MIT License"
