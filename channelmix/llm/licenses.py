@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,29 @@ from pyspark.sql import DataFrame
 
 from channelmix.llm.shingles import PUNCTUATION, ngram_hashes, number_points, text_chunks, word_hashes, word_spans
 
-#: Notices by which texts commonly declare a licence. Numbers such as versions are not compared.
+
+
+def _full(name: str) -> str:
+    return (files(__package__) / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+#: What the Affero licence says beyond the GPL, whose text it otherwise shares.
+_AFFERO = """Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all users
+interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to receive the Corresponding Source of
+your version by providing access to the Corresponding Source from a network server at no charge, through some standard or customary means of facilitating
+copying of software."""
+
+_GNU = ("Licensed under the GNU {} Public License.", "This work is licensed under the GNU {} Public License, version 3.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+    "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+_CC = "Licensed under CC {} 4.0.", "This work is licensed under a Creative Commons {} 4.0 International License."
+
+#: Notices by which texts commonly declare a licence, and full texts. Numbers such as versions are not compared.
 NOTICES: dict[str, tuple[str, ...]] = {
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        _full("Apache-2.0"),
     ),
     "MIT": (
         "Released under the MIT License.",
@@ -24,19 +43,36 @@ NOTICES: dict[str, tuple[str, ...]] = {
         'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
         "Software is furnished to do so, subject to the following conditions:",
+        _full("MIT"),
     ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        _GNU[0].format("General"), _full("GPL-2"), _full("GPL-3"),
     ),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "Released under the BSD License.", _full("BSD-3")),
+    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", _full("MPL-2.0")),
     "CC-BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "CC-BY-NC": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "CC0": ("This work is dedicated to the public domain under CC0 1.0 Universal.",),
+    "CC0": ("This work is dedicated to the public domain under CC0 1.0 Universal.", _full("CC0-1.0")),
+    "LGPL": (
+        *(t.format("Lesser General") for t in _GNU), *(t.format("Library General") for t in _GNU), _full("LGPL-2.1"), _full("LGPL-3"),
+    ),
+    "AGPL": (*(t.format("Affero General") for t in _GNU), _full("GPL-3") + _AFFERO),
+    "EPL": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0",
+    ),
+    "ISC": ("Released under the ISC License.", _full("ISC").split("\n\n")[0], _full("ISC")),
+    "Unlicense": ("Released under the Unlicense.", _full("Unlicense").split("\n\n")[0], _full("Unlicense")),
+    "CC-BY-ND": (_CC[0].format("BY-ND"), _CC[1].format("Attribution-NoDerivatives")),
+    "CC-BY-NC-SA": (_CC[0].format("BY-NC-SA"), _CC[1].format("Attribution-NonCommercial-ShareAlike")),
+    "CC-BY-NC-ND": (_CC[0].format("BY-NC-ND"), _CC[1].format("Attribution-NonCommercial-NoDerivatives")),
 }
+#: A notice that differs from its template in the licence's own name is another licence's. Templates with such a name match only spans with one.
+OWN_NAMES = ("Apache License", "GNU General", "GNU Lesser", "GNU Library", "GNU Affero", "Mozilla Public", "Eclipse Public", "MIT License", "BSD License", "ISC License", "the Unlicense")
 #: Least Dice coefficient of a notice and a template.
 LEAST_DICE = 0.8
 
@@ -56,12 +92,15 @@ class Template:
     name: str
     own: np.ndarray
     length: int
+    names: np.ndarray  #: those of its bigrams that are names of licences
 
     @classmethod
     def read(cls, name: str, text: str) -> Template:
         data = np.frombuffer(text.encode(), np.uint8)
         found = _bigrams(data, np.array([0, len(data)]))[0]
-        return cls(name, np.unique(found), len(found))
+        known = np.frombuffer("\n".join(OWN_NAMES).encode(), np.uint8)
+        names = _bigrams(known, np.array([0, len(known)]))[0][::2]
+        return cls(name, np.unique(found), len(found), np.intersect1d(found, names))
 
     def spans(self, bigrams: np.ndarray, hits: np.ndarray, stops: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
         """Spans of bigrams like the template: shared bigrams, dice, first and last bigram.
@@ -91,6 +130,8 @@ class Template:
                 next_start = min(start + need - int(shared[-1]), int(stops[k]) + 1)
                 continue
             dice = 2 * shared / (np.cumsum(new) + len(self.own))
+            if len(self.names):
+                dice[np.cumsum(np.isin(part, self.names)) == 0] = 0
             last = int(np.argmax(dice))
             if dice[last] >= least:
                 yield int(shared[last]), float(dice[last]), start, start + last

@@ -39,3 +39,17 @@ def test_notices_that_share_a_line_with_other_text(spark):
     rows = scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)).collect()
     assert [(r.doc_id, r.license) for r in rows] == [(0, "Apache"), (1, "MIT"), (2, "BSD"), (2, "CC-BY")]
     assert texts[1][rows[1].start:rows[1].end] == "Released under the MIT License"
+
+
+def test_related_licences_are_told_apart_and_full_texts_are_one_notice(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License " \
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    cases = [
+        (gnu.format("General"), "GPL"), (gnu.format("Lesser General"), "LGPL"), (gnu.format("Affero General"), "AGPL"),
+        ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA"), ("Released under the ISC License.", "ISC"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("Licensed under the Eclipse Public License, version 1.0.", "EPL"),
+        *((text, name) for name, texts in NOTICES.items() for text in texts if len(text) > 600),
+    ]
+    docs = spark.createDataFrame([(i, f"Read this. {text} Then go on.") for i, (text, _) in enumerate(cases)], "doc_id int, text string")
+    assert [(r.doc_id, r.license) for r in scan(docs.coalesce(1)).collect()] == [(i, name) for i, (_, name) in enumerate(cases)]
