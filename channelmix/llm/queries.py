@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmix.llm import bpe, decontamination, language_id, licenses, ngram_join, quality, top_k, toxicity, url_filter, warc
+from channelmix.llm import bpe, decontamination, language_id, lexical_search, licenses, ngram_join, quality, top_k, toxicity, url_filter, warc
 from channelmix.sources.tables import new_version_id, shared_folder
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
@@ -96,6 +96,11 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return decontamination.find_items(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
 
 
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block every page by rules, else by trees learned from the pages that the rules judge."""
     pages = _read(spark, source_dir, "pages").select("page_id", "url")

@@ -112,6 +112,21 @@ def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def places_in(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place in the sorted array of known ones, -1 where it has none."""
+    out = np.full(len(hashes), -1)
+    if not len(known):
+        return out
+    # A small table of the hashes' upper bits rules out most unknown ones at once.
+    table = np.zeros(1 << 16, bool)
+    table[known >> np.uint64(48)] = True
+    maybe = np.flatnonzero(table[hashes >> np.uint64(48)])
+    at = np.minimum(np.searchsorted(known, hashes[maybe]), len(known) - 1)
+    hit = known[at] == hashes[maybe]
+    out[maybe[hit]] = at[hit]
+    return out
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and sorted distinct shingle hashes of every text.
 
