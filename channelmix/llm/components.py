@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from channelmix.sources.tables import TableStore
 
+#: Rows up to which a table of ids is sent to every task; a larger one is joined by shuffling.
+BROADCAST_ROWS = 1_000_000
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """The written table, sent to every task when a count shows that it is small."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
 
 def _to_least(links: DataFrame) -> DataFrame:
     """Each link (u, v) with m, the smallest of u and all nodes that u is linked to."""

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmix.llm import bpe, decontamination, language_id, lexical_search, licenses, ngram_join, quality, top_k, toxicity, url_filter, warc
+from channelmix.llm import bpe, chosen_path, decontamination, language_id, lexical_search, licenses, ngram_join, quality, top_k, toxicity, url_filter, warc
 from channelmix.sources.tables import new_version_id, shared_folder
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
@@ -73,6 +73,11 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return ngram_join.jaccard_components(_read(spark, source_dir, "documents"))
 
 
+def kept_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates of each document, and whether it is the one to keep."""
+    return chosen_path.near_duplicates(_read(spark, source_dir, "documents"))
+
+
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every licence notice in every document."""
     return licenses.scan(_read(spark, source_dir, "documents"))
