@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmix.functions import exact_sum, month_age, month_start
-from channelmix.sources.tables import ensure_checkpoint_dir
+from channelmix.sources.tables import TableStore, new_version_id
 
 # Order of a customer's orders: date, then order ID in code-point order, then tie-breakers.
 ORDER_KEY = ("order_date", "order_id", "revenue", "channel")
@@ -102,8 +102,9 @@ COPIES_PER_CHUNK = 10_000
 
 _RANK_KEY = ("_ck", "_cn", "order_date", "order_id", "revenue", "channel")
 _SCAN_SCHEMA = (
-    "_kind string, _ck string, _cn boolean, order_date date, order_id string, revenue double, channel string, "
-    "_copies bigint, _pid int, _before bigint, _first_date date, _first_channel string, _total bigint"
+    "_ck string, _cn boolean, order_date date, order_id string, revenue double, channel string, "
+    "_copies bigint, _pid int, _before bigint, _first_date date, _first_channel string, "
+    "_edges array<struct<_ck: string, _cn: boolean, _total: bigint, _first_date: date, _first_channel: string>>"
 )
 
 
@@ -111,8 +112,8 @@ def _scan_sorted_partition():
     """Per-partition scan over rows sorted by customer and order key.
 
     Emits every row with the copies of its customer's earlier rows in this partition and
-    the customer's first row here, then one edge row for the first and the last customer
-    of the partition (the only ones that can continue in a neighbouring partition). State
+    the customer's first row here, then one more row that only holds the edges: the first and
+    the last customer of the partition (the only ones that can continue in a neighbour). State
     is carried across Arrow batches, so a partition never has to fit in one batch.
     Self-contained so that it ships to Python workers by value.
     """
@@ -142,8 +143,7 @@ def _scan_sorted_partition():
                 before = before.where(~carried, before + run_total)
                 first_date = first_date.where(~carried, run_first[0])
                 first_channel = first_channel.where(~carried, run_first[1])
-            yield pdf.assign(_kind="row", _pid=pid, _before=before, _first_date=first_date,
-                             _first_channel=first_channel, _total=None)
+            yield pdf.assign(_pid=pid, _before=before, _first_date=first_date, _first_channel=first_channel, _edges=None)
             totals = copies.groupby(gid).sum()
             groups_started = int(new_group.sum())
             if head is None:
@@ -164,19 +164,14 @@ def _scan_sorted_partition():
         edges = [head]
         if prev != (head[0], head[1]):
             edges.append([prev[0], prev[1], run_total, run_first[0], run_first[1]])
-        yield pd.DataFrame(
-            {
-                "_kind": "edge", "_ck": [e[0] for e in edges], "_cn": [e[1] for e in edges],
-                "order_date": None, "order_id": None, "revenue": None, "channel": None, "_copies": None,
-                "_pid": pid, "_before": None, "_first_date": [e[3] for e in edges],
-                "_first_channel": [e[4] for e in edges], "_total": [e[2] for e in edges],
-            }
-        )
+        names = ("_ck", "_cn", "_total", "_first_date", "_first_channel")
+        last = {c: [None] for c in ("_ck", "_cn", "order_date", "order_id", "revenue", "channel", "_copies", "_before", "_first_date", "_first_channel")}
+        yield pd.DataFrame(last | {"_pid": [pid], "_edges": [[dict(zip(names, e)) for e in edges]]})
 
     return scan
 
 
-def customer_orders(staged_orders: DataFrame, partitions: int | None = None) -> DataFrame:
+def customer_orders(staged_orders: DataFrame, partitions: int | None = None, store: TableStore | None = None) -> DataFrame:
     """Each order with its sequence number, first-touch channel, cohort and age in months.
 
     A distributed rank that no hot customer, hot day or group of copies can pin to one
@@ -191,11 +186,12 @@ def customer_orders(staged_orders: DataFrame, partitions: int | None = None) ->
        give those customers their offset and their first order;
     4. copies explode back to one row each, large groups in chunks on other tasks.
 
-    The scanned partitions are checkpointed, so the rows and the edge table come from the
-    same partitioning even if a task is retried.
+    The scanned partitions are written once, so the rows and the edge table come from the
+    same partitioning even if a task is retried. Edges lie in a column of their own that is
+    null on all other rows, so finding them reads next to nothing.
     """
     spark = staged_orders.sparkSession
-    ensure_checkpoint_dir(spark)
+    store = store or TableStore.shared(spark, "_work", f"order-sequence-{new_version_id()}")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_rank = [F.asc_nulls_last(c) if c == "order_date" else F.asc(c) for c in _RANK_KEY]
     distinct = (
@@ -207,10 +203,10 @@ def customer_orders(staged_orders: DataFrame, partitions: int | None = None) ->
         distinct.repartitionByRange(n, *by_rank)
         .sortWithinPartitions(*by_rank)
         .mapInPandas(_scan_sorted_partition(), _SCAN_SCHEMA)
-        .checkpoint()
     )
-    rows = scanned.where(F.col("_kind") == "row")
-    edges = scanned.where(F.col("_kind") == "edge")
+    scanned = store.replace("scanned", scanned)
+    rows = scanned.where(F.col("_edges").isNull()).drop("_edges")
+    edges = scanned.where(F.col("_edges").isNotNull()).select("_pid", F.inline("_edges"))
     customer = Window.partitionBy("_ck", "_cn").orderBy("_pid")
     whole = customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = edges.select(

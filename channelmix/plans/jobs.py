@@ -300,28 +300,19 @@ def check_date_coverage(
     )
 
 
-def model_frames(m: Models) -> dict[str, DataFrame]:
-    """The models the data tests read, by name; the ad tests never read campaign names."""
-    return {
-        "stage_meta_ads": m.stage_meta_measures,
-        "stage_google_ads": m.stage_google_measures,
-        "stage_shop_orders": m.stage_shop_orders,
-        "channel_daily": m.channel_daily,
-        "blended_daily": m.blended_daily,
-        "cohort_ltv": m.cohort_ltv,
-    }
-
-
 def quality_report(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """All 22 data tests over the models built from a source folder, whatever fails.
 
-    The three marts are written first and the tests read them back, so each mart is
-    computed once rather than once per test.
+    Each landed table is parsed once: the staged rows are written with the columns that marts
+    and tests read, the marts are built from them and written, and the tests read both back.
     """
     store = store or warehouse(spark, source_dir).child("quality")
     m = Models(spark, source_dir)
-    frames = model_frames(m)
-    frames["channel_daily"] = store.replace("channel_daily", m.channel_daily)
+    frames = {name: store.replace(name, df.drop("campaign_name")) for name, df in (
+        ("stage_meta_ads", m.stage_meta_measures), ("stage_google_ads", m.stage_google_measures), ("stage_shop_orders", m.stage_shop_orders.drop("utm_source")),
+    )}
+    ads = frames["stage_meta_ads"].unionByName(frames["stage_google_ads"])
+    frames["channel_daily"] = store.replace("channel_daily", marts.channel_daily(ads, frames["stage_shop_orders"]))
     frames["blended_daily"] = store.replace("blended_daily", marts.blended_daily(frames["channel_daily"]))
-    frames["cohort_ltv"] = store.replace("cohort_ltv", m.cohort_ltv)
+    frames["cohort_ltv"] = store.replace("cohort_ltv", marts.cohort_ltv(frames["stage_shop_orders"]))
     return quality.quality_report(frames)

@@ -35,18 +35,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Makes `DataFrame.checkpoint()` write to the session's shared folder.
-
-    The folder comes from the session's `spark.checkpoint.dir`; it is applied to the
-    SparkContext when the context was started without it.
-    """
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def new_version_id() -> str:
     """Sortable by time, unique across concurrent writers."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

@@ -169,3 +169,24 @@ def test_csv_file_without_a_required_column_fails(spark, tmp_path):
               [["O2", "C2", "2026-01-06", "google"]])
     with pytest.raises(ContractError, match="without a complete header"):
         read_orders_csv(spark, str(tmp_path)).collect()
+
+
+def test_large_csv_is_split_unless_a_quoted_cell_spans_lines(spark, tmp_path):
+    # Made-up exports over the size of one task; one of them has line breaks inside quotes.
+    header = ["order_id", "customer_id", "order_date", "revenue", "utm_source"]
+    lines = [[f"O{i}", "C1", "2026-01-05", "1.5", '"a ""b"""'] for i in range(3000)]
+    write_csv(tmp_path / "plain.csv", header, lines)
+    write_csv(tmp_path / "broken.csv", header, [[*line[:4], '"two\nlines"'] for line in lines])
+    (tmp_path / "empty.csv").write_text("")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000b")
+    try:
+        plain, broken = (read_orders_csv(spark, str(tmp_path / name)) for name in ("plain.csv", "broken.csv"))
+        assert plain.rdd.getNumPartitions() > 3 and broken.rdd.getNumPartitions() == 1
+        assert sorted(r.order_id for r in plain.collect()) == sorted(line[0] for line in lines)
+        assert {r.utm_source for r in plain.collect()} == {'a "b"'}
+        assert broken.where("utm_source = 'two\nlines'").count() == len(lines)
+        assert read_orders_csv(spark, str(tmp_path)).count() == 2 * len(lines)
+        assert read_orders_csv(spark, str(tmp_path / "plain.csv"), quoted_breaks=True).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
