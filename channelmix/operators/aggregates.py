@@ -133,14 +133,18 @@ def customer_months(staged_orders: DataFrame, firsts: DataFrame | None = None) -
 
 
 def cohort_revenue_sums(staged_orders: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
-    """Per cohort, channel and age: exact active customers and DECIMAL revenue.
+    """Per cohort, channel and age: exact active customers and DECIMAL revenue."""
+    return sum_customer_months(customer_months(staged_orders, firsts))
+
+
+def sum_customer_months(months: DataFrame) -> DataFrame:
+    """Active customers and DECIMAL revenue per cohort, channel and age, from rows as `customer_months` gives them.
 
     A customer has one row per month and one age per month, so counting non-NULL IDs
     among customer-months is the exact distinct count.
     """
     return (
-        customer_months(staged_orders, firsts)
-        .groupBy("cohort_month", "acquisition_channel", "months_since_first_order")
+        months.groupBy("cohort_month", "acquisition_channel", "months_since_first_order")
         .agg(
             F.count("customer_id").cast("bigint").alias("active_customers"),
             F.sum("revenue").alias("revenue"),

@@ -141,8 +141,12 @@ def cohort_ltv(staged_orders: DataFrame, firsts: DataFrame | None = None) -> Dat
     Sparse: an age without orders has no row. `firsts` may give each customer's
     first_order_date, acquisition_channel and cohort_month when they are kept.
     """
-    cumulative = cumulative_revenue(with_cohort_sizes(cohort_revenue_sums(staged_orders, firsts)))
-    out = cumulative.select(
+    return cohort_mart(cohort_revenue_sums(staged_orders, firsts))
+
+
+def cohort_mart(sums: DataFrame) -> DataFrame:
+    """The cohort mart from active customers and revenue per cohort, channel and age."""
+    out = cumulative_revenue(with_cohort_sizes(sums)).select(
         grain_key("cohort_month", "acquisition_channel", "months_since_first_order").alias("cohort_key"),
         "cohort_month",
         "acquisition_channel",

@@ -1,55 +1,65 @@
 """Incremental refresh of the current marts as increments of landed data arrive.
 
-State lives in month-partitioned tables of current rows (each order's latest export,
-each campaign-day's latest fetch) and a table of each customer's first order, partitioned
-by a hash bucket of the customer so that a customer's row never moves. An increment
-rewrites only the partitions it touches, and the two marts, which are
-small (days times channels, cohort months times channels times ages), are rewritten as
-whole new versions with only the affected months and cohorts recomputed.
-
-Why the affected sets are what they are:
-* a day's ad and order totals change only in months holding the increment's rows;
-* a late order can move a customer's first order, which changes new-customer counts in
-  the old and the new first-order month and the customer's old and new cohort.
-
-The affected sets are journaled per increment before any state changes, so a refresh
-that stops part-way and is run again with the same increment finishes the same way.
-Merges keep the latest version and the set of version stamps, so re-delivering an
-increment, or delivering increments in another order, gives the same tables.
+State lives in three month-partitioned tables and one by customer:
+
+* `meta` and `google` hold each campaign-day's latest fetch;
+* `orders` holds an order's latest export for every month that it was ever dated in, and
+  marks the one that counts. Its order, month and customer columns are the index that finds
+  the earlier version of a corrected order, whatever date or customer it had;
+* `customer_months` holds what each customer spent in each month, that month's first order
+  and the customer's first order of all. It lies in partitions by a hash of the customer.
+
+An increment finds the earlier versions of its orders. Their months and customers are
+affected beside those that it brings itself: they lose what the corrected order gave them.
+The affected months and customers are computed again from the tables, and only their
+partitions are replaced. The two marts are small (days times channels, cohort months times
+channels times ages). They are written as whole new versions with the affected months
+computed again, one version for each increment.
+
+Affected sets are journaled before any state changes, so a refresh that stops part-way and is
+run again with the same increment finishes the same way. Merges keep the latest version, so
+delivering an increment again, or increments in another order, gives the same tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelmix.functions import exact_sum, month_age, month_start
 from channelmix.operators import marts, merge, staging
-from channelmix.operators.sequencing import customer_key
+from channelmix.operators.aggregates import sum_customer_months
+from channelmix.operators.sequencing import ORDER_KEY, customer_key
 from channelmix.schemas import GOOGLE_RAW_COLUMNS, META_RAW_COLUMNS, ORDER_COLUMNS
 from channelmix.sources import TableStore
 from channelmix.sources.tables import new_version_id
 
-MONTH = "yyyy-MM"
 RAW_META_DDL = (
     "date_start string, campaign_id string, campaign_name string, spend double, impressions bigint, "
     "clicks bigint, purchases double, purchase_value double"
 )
 RAW_ORDERS_DDL = "order_id string, customer_id string, order_date string, revenue double, utm_source string"
-
-
-def _month_of_iso(c: str) -> F.Column:
-    return F.substring(F.col(c), 1, 7)
-
+#: The month of rows without a date.
+NO_MONTH = "none"
 
 # Partition column and keys of the tables of current rows.
 CURRENT_TABLES = {
     "orders": ("order_month", ["order_id"]),
     "meta": ("day_month", ["campaign_id", "date_start"]),
     "google": ("day_month", ["campaign_id", "segments_date"]),
-    "customer_firsts": ("cbucket", ["_ck", "_cn"]),
+    "customer_months": ("cbucket", ["first_month", "_ck"]),
 }
-# Marks a run's rows as fully moved into their table.
+MARTS = ("channel_daily", "cohort_ltv")
+# Marks a run's rows as fully moved into their table, and a journal as no longer needed.
 PUBLISHED = "_PUBLISHED"
+FINISHED = "_FINISHED"
+
+
+def _month(day: Column | str) -> Column:
+    """The month of a date or of its ISO text."""
+    return F.coalesce(F.substring((F.col(day) if isinstance(day, str) else day).cast("string"), 1, 7), F.lit(NO_MONTH))
 
 
 class IncrementalMarts:
@@ -61,6 +71,7 @@ class IncrementalMarts:
         self.spark = store.spark
         self.root = store.root
         self.marts = store.child("marts")
+        self._done: list[str] = []
 
     # Paths and reads.
     def _path(self, name: str) -> str:
@@ -68,13 +79,11 @@ class IncrementalMarts:
 
     def _read(self, name: str) -> DataFrame | None:
         path = self._path(name)
-        if not self.store.exists(path):
-            return None
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path) if self.store.exists(path) else None
 
-    def _read_months(self, name: str, part: str, months: list[str]) -> DataFrame | None:
+    def _read_parts(self, name: str, parts: list) -> DataFrame | None:
         df = self._read(name)
-        return None if df is None else df.where(F.col(part).isin(*months))
+        return None if df is None else df.where(F.col(CURRENT_TABLES[name][0]).isin(*parts))
 
     def _overwrite_partitions(self, name: str, rows: DataFrame, run: str) -> None:
         """Replaces the partitions present in rows; rows are written aside first so the
@@ -113,216 +122,150 @@ class IncrementalMarts:
                     self._publish(name, run)
 
     # Merges of current rows.
-    def _merge(self, name: str, part: str, incoming: DataFrame, keys: list[str], stamp: str,
-               payload: list[str], ids: str, run: str, months: list[str]) -> None:
+    def _merge_ads(self, name: str, incoming: DataFrame, columns: tuple[str, ...], months: list[str], run: str) -> None:
+        """Keeps the latest fetch of each campaign-day."""
         if not months:
             return
-        existing = self._read_months(name, part, months)
-        combined = incoming if existing is None else existing.unionByName(incoming)
-        winners = combined.groupBy(*keys).agg(
-            F.max(F.struct(stamp, *payload)).alias("w"),
-            F.max(part).alias(part),
-        )
-        # Version identities are de-duplicated before they are collected, so a key holds
-        # one entry per distinct version however many copies arrived.
-        versions = (
-            combined.select(*keys, F.explode(ids).alias("_id"))
-            .distinct()
-            .groupBy(*keys)
-            .agg(F.collect_list("_id").alias(ids))
-        )
-        rows = winners.join(versions, keys).select(
-            *keys, *[F.col(f"w.{c}").alias(c) for c in (stamp, *payload)], ids, part
+        part, keys = CURRENT_TABLES[name]
+        payload = [c for c in columns if c not in keys]
+        stored = self._read_parts(name, months)
+        every = incoming if stored is None else stored.unionByName(incoming)
+        latest = every.groupBy(part, *keys).agg(F.max(F.struct("fetched_at", *payload)).alias("w"))
+        self._overwrite_partitions(name, latest.select(*keys, "w.*", part), run)
+
+    def _merge_orders(self, incoming: DataFrame, months: list[str], run: str) -> None:
+        """Keeps an order's latest export for each month and marks the latest of all as current.
+
+        Months hold every stored version of the incoming orders, so only for these the mark is
+        set anew. A month that an order has left still has its row, so its partition is replaced.
+        """
+        payload = ("customer_id", "order_date", "revenue", "utm_source", "export_file")
+        incoming = incoming.withColumn("current", F.lit(None).cast("boolean"))
+        stored = self._read_parts("orders", months)
+        every = incoming if stored is None else stored.unionByName(incoming)
+        each = every.groupBy("order_id", "order_month").agg(
+            F.max(F.struct("exported_at", *payload)).alias("v"), F.max("current").alias("current"), F.max(F.col("current").isNull()).alias("came")
         )
-        self._overwrite_partitions(name, rows, run)
+        order = Window.partitionBy("order_id")
+        current = F.when(F.max("came").over(order), F.col("v") == F.max("v").over(order)).otherwise(F.col("current"))
+        self._overwrite_partitions("orders", each.select("order_id", "v.*", current.alias("current"), "order_month"), run)
 
     def _incoming(self, pages: DataFrame, batches: DataFrame, export: DataFrame):
-        orders = merge.order_versions(export).select(
-            *ORDER_COLUMNS, "export_file", "exported_at",
-            F.array("exported_at").alias("stamps"), _month_of_iso("order_date").alias("order_month"),
-        )
-        meta = merge.meta_record_versions(pages).select(
-            *META_RAW_COLUMNS, "fetched_at",
-            F.array(F.struct("page_id", "position")).alias("ids"), _month_of_iso("date_start").alias("day_month"),
-        )
-        google = merge.google_result_versions(batches).select(
-            *GOOGLE_RAW_COLUMNS, "fetched_at",
-            F.array(F.struct("batch_id", "position")).alias("ids"), _month_of_iso("segments_date").alias("day_month"),
-        )
+        orders = merge.order_versions(export).select(*ORDER_COLUMNS, "export_file", "exported_at", _month("order_date").alias("order_month"))
+        meta = merge.meta_record_versions(pages).select(*META_RAW_COLUMNS, "fetched_at", _month("date_start").alias("day_month"))
+        google = merge.google_result_versions(batches).select(*GOOGLE_RAW_COLUMNS, "fetched_at", _month("segments_date").alias("day_month"))
         return orders, meta, google
 
-    # Customers' first orders, in a table partitioned by a hash bucket of the customer so
-    # that a customer's row never moves between partitions.
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("_ck", "_cn"), F.lit(self.buckets)).cast("int").alias("cbucket")
-
-    def _firsts_of(self, touched: DataFrame, order_months: list[str], buckets: list[int]) -> DataFrame:
-        """The new first order of each touched customer.
+    def _journal(self, increment_id: str, orders: DataFrame, meta: DataFrame, google: DataFrame) -> DataFrame:
+        """Affected customers, and affected months of each table, recorded before any state changes.
 
-        A customer's first order can only move to an order that just arrived or was
-        restated, and those lie in the months the increment touched; every other order of
-        theirs was already weighed by the stored first order. So the candidates are the
-        stored first order and the customer's current orders in the touched months, and
-        no other month of the current orders is read. Among versions of one order the
-        latest export wins.
+        Rows have a kind (customer, orders, meta, google or cohort) and either a customer or a month.
         """
-        columns = ["_ck", "_cn", "order_date", "order_id", "revenue", "channel", "exported_at"]
-        parts = []
-        orders = self._read_months("orders", "order_month", order_months)
-        if orders is not None:
-            staged = customer_key(
-                staging.stage_orders(orders.select(*ORDER_COLUMNS, "exported_at"), keep=("exported_at",))
-            )
-            parts.append(staged.join(touched, ["_ck", "_cn"], "left_semi").select(*columns))
-        firsts = self._read("customer_firsts")
-        if firsts is not None:
-            stored = firsts.where(F.col("cbucket").isin(*buckets)).join(touched, ["_ck", "_cn"], "left_semi")
-            parts.append(stored.select(
-                "_ck", "_cn",
-                *[F.col(f"first.{c}").alias(c) for c in ("order_date", "order_id", "revenue", "channel")],
-                F.col("first_exported_at").alias("exported_at"),
-            ))
-        candidates = parts[0]
-        for p in parts[1:]:
-            candidates = candidates.unionByName(p)
-        latest = candidates.groupBy("_ck", "_cn", "order_date", "order_id").agg(
-            F.max(F.struct("exported_at", "revenue", "channel")).alias("v")
-        )
-        first = latest.groupBy("_ck", "_cn").agg(
-            F.min(F.struct(F.col("order_date").isNull(), "order_date", "order_id", F.col("v.revenue").alias("revenue"),
-                           F.col("v.channel").alias("channel"), F.col("v.exported_at").alias("exported_at"))).alias("f")
-        )
-        return first.select(
-            "_ck", "_cn",
-            F.when(F.col("_cn"), F.lit(None).cast("string")).otherwise(F.col("_ck")).alias("customer_id"),
-            F.struct(*[F.col(f"f.{c}").alias(c) for c in ("order_date", "order_id", "revenue", "channel")])
-            .alias("first"),
-            F.col("f.exported_at").alias("first_exported_at"),
-            F.date_format("f.order_date", MONTH).alias("first_month"),
-            self._bucket(),
-        )
-
-    def _journal(self, increment_id: str, orders: DataFrame, ads_months: list[str]) -> DataFrame:
-        """Touched customers and affected months, recorded before any state changes."""
         path = f"{self.root}/_journal/{increment_id}"
-        if self.store.exists(f"{path}/_SUCCESS"):
+        if self.store.exists(f"{path}/_SUCCESS") and not self.store.exists(f"{path}/{FINISHED}"):
             return self.spark.read.parquet(path)
-        touched = customer_key(orders).select("_ck", "_cn").distinct()
-        firsts = self._read("customer_firsts")
-        old = (
-            firsts.join(touched, ["_ck", "_cn"], "left_semi").select("first_month")
-            if firsts is not None
-            else None
-        )
-        rows = touched.select("_ck", "_cn", F.lit(None).cast("string").alias("month"))
-        months = orders.select(F.col("order_month").alias("month"))
-        if old is not None:
-            months = months.unionByName(old.select(F.col("first_month").alias("month")))
-        if ads_months:
-            months = months.unionByName(self.spark.createDataFrame([(m,) for m in ads_months], "month string"))
-        rows = rows.unionByName(
-            months.distinct().select(
-                F.lit(None).cast("string").alias("_ck"), F.lit(None).cast("boolean").alias("_cn"), "month"
-            )
-        )
-        rows.write.mode("overwrite").parquet(path)
+        versions = orders.select("order_id", "order_month", "customer_id")
+        stored = self._read("orders")
+        if stored is not None:
+            came = orders.select(F.col("order_id").alias("came")).distinct()
+            earlier = stored.join(came, F.col("order_id").eqNullSafe(F.col("came")), "left_semi")
+            versions = versions.unionByName(earlier.select(*versions.columns))
+        customers = customer_key(versions).select("_ck", "_cn").distinct()
+        months = {"orders": versions.select("order_month"), "meta": meta.select("day_month"), "google": google.select("day_month")}
+        known = self._read("customer_months")
+        if known is not None:
+            months["cohort"] = known.join(customers, ["_ck", "_cn"], "left_semi").select("first_month")
+        rows = [df.toDF("month").distinct().select(F.lit(kind).alias("kind"), "month") for kind, df in months.items()]
+        rows.append(customers.select(F.lit("customer").alias("kind"), "_ck", "_cn"))
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).write.mode("overwrite").parquet(self.store.will_write(path))
         return self.spark.read.parquet(path)
 
     def apply(self, increment_id: str, pages: DataFrame, batches: DataFrame, export: DataFrame) -> None:
-        """Merges one increment into the current tables and refreshes the marts."""
+        """Merges one increment into the current tables and writes a new version of both marts."""
         self._finish_stopped_run()
         run = new_version_id()
+        self.store.will_write(f"{self.root}/_work/{run}")
         orders, meta, google = self._incoming(pages, batches, export)
-        # Months each input touches, from one small job; bounded by the calendar.
-        touched_months = (
-            orders.select(F.lit("orders").alias("t"), F.col("order_month").alias("m"))
-            .unionByName(meta.select(F.lit("meta").alias("t"), F.col("day_month").alias("m")))
-            .unionByName(google.select(F.lit("google").alias("t"), F.col("day_month").alias("m")))
-            .distinct()
-            .collect()
+        journal = self._journal(increment_id, orders, meta, google)
+        months: dict[str, list[str]] = {kind: [] for kind in ("orders", "meta", "google", "cohort")}
+        for r in journal.where("kind <> 'customer'").select("kind", "month").collect():  # bounded by the calendar
+            months[r.kind].append(r.month)
+
+        self._merge_ads("meta", meta, META_RAW_COLUMNS, months["meta"], run)
+        self._merge_ads("google", google, GOOGLE_RAW_COLUMNS, months["google"], run)
+        cohorts = set(months["cohort"])
+        if months["orders"]:
+            self._merge_orders(orders, months["orders"], run)
+            cohorts |= self._update_customers(journal.where("kind = 'customer'").select("_ck", "_cn"), months["orders"], run)
+
+        self._refresh_channel_daily(sorted({*months["orders"], *months["meta"], *months["google"], *cohorts}))
+        self._refresh_cohort_ltv(sorted(cohorts))
+        self.store.mark(f"{self.root}/_journal/{increment_id}/{FINISHED}")
+        self._done += [f"{self.root}/_journal/{increment_id}", f"{self.root}/_work/{run}"]
+
+    def _staged_orders(self, months: list[str]) -> DataFrame:
+        """Orders that count, dated in the given months."""
+        orders = self._read_parts("orders", months)
+        if orders is None:
+            return staging.stage_orders(self.spark.createDataFrame([], RAW_ORDERS_DDL))
+        return staging.stage_orders(orders.where("current").select(*ORDER_COLUMNS))
+
+    def _update_customers(self, touched: DataFrame, months: list[str], run: str) -> set[str]:
+        """Computes the touched customers' given months again, and their first orders; returns the cohorts that they are in now."""
+        bucket = F.pmod(F.xxhash64("_ck", "_cn"), F.lit(self.buckets)).cast("int")
+        buckets = sorted(r[0] for r in touched.select(bucket).distinct().collect())
+        mine = customer_key(self._staged_orders(months)).join(touched, ["_ck", "_cn"], "left_semi")
+        rows = mine.groupBy("_ck", "_cn", _month("order_date").alias("month")).agg(
+            exact_sum("revenue").alias("revenue"), F.min(F.struct(*ORDER_KEY)).alias("month_first")
         )
-        by_input = {t: sorted(r["m"] for r in touched_months if r["t"] == t) for t in ("orders", "meta", "google")}
-        ads_months = sorted(set(by_input["meta"]) | set(by_input["google"]))
-        journal = self._journal(increment_id, orders, ads_months)
-        touched = journal.where(F.col("_ck").isNotNull()).select("_ck", "_cn")
-        journal_months = {r[0] for r in journal.where(F.col("month").isNotNull()).select("month").collect()}
-
-        order_payload = ["customer_id", "order_date", "revenue", "utm_source", "export_file"]
-        self._merge("orders", "order_month", orders, ["order_id"], "exported_at", order_payload, "stamps", run,
-                    by_input["orders"])
-        meta_payload = [c for c in META_RAW_COLUMNS if c not in ("campaign_id", "date_start")]
-        self._merge("meta", "day_month", meta, ["campaign_id", "date_start"], "fetched_at", meta_payload, "ids", run,
-                    by_input["meta"])
-        google_payload = [c for c in GOOGLE_RAW_COLUMNS if c not in ("campaign_id", "segments_date")]
-        self._merge("google", "day_month", google, ["campaign_id", "segments_date"], "fetched_at", google_payload,
-                    "ids", run, by_input["google"])
-
-        new_months: set[str] = set()
-        if by_input["orders"]:
-            new_months = self._update_firsts(touched, by_input["orders"], run)
-
-        # Every month an increment can change, for day totals and for cohorts alike.
-        months = sorted(journal_months | new_months)
-        self._refresh_channel_daily(months)
-        if by_input["orders"]:
-            self._refresh_cohort_ltv(months)
-
-    def _update_firsts(self, touched: DataFrame, order_months: list[str], run: str) -> set[str]:
-        """Rewrites the first orders of the touched customers; returns their first months."""
-        buckets = sorted(r[0] for r in touched.select(self._bucket()).distinct().collect())
-        new_firsts = self._firsts_of(touched, order_months, buckets)
-        aside = f"{self.root}/_work/{run}/new_firsts"
-        new_firsts.write.parquet(aside)
-        new_firsts = self.spark.read.parquet(aside)
-        new_months = {r[0] for r in new_firsts.select("first_month").distinct().collect()}
-        kept = self._read("customer_firsts")
-        rows = new_firsts
-        if kept is not None:
-            others = kept.where(F.col("cbucket").isin(*buckets)).join(touched, ["_ck", "_cn"], "left_anti")
-            rows = others.select(*new_firsts.columns).unionByName(new_firsts)
-        self._overwrite_partitions("customer_firsts", rows, run)
-        return new_months
-
+        known = self._read_parts("customer_months", buckets)
+        if known is not None:
+            known = known.where("_ck is not null")
+            kept = known.join(touched.withColumn("touched", F.lit(True)), ["_ck", "_cn"], "left")
+            kept = kept.where(F.col("touched").isNull() | ~F.col("month").isin(*months))
+            rows = rows.unionByName(kept.select(*rows.columns))
+        customer = Window.partitionBy("_ck", "_cn")
+        dated = F.min(F.when(F.col("month") != NO_MONTH, F.col("month_first"))).over(customer)
+        rows = rows.withColumn("first", F.coalesce(dated, F.min("month_first").over(customer)))
+        rows = rows.withColumns({"first_month": _month("first.order_date"), "cbucket": bucket})
+        # A row without a customer for each bucket, so that a bucket is replaced even when nobody is left in it.
+        anchors = self.spark.createDataFrame([(b,) for b in buckets], "cbucket int")
+        self._overwrite_partitions("customer_months", rows.unionByName(anchors, allowMissingColumns=True), run)
+        now = self._read_parts("customer_months", buckets).join(touched, ["_ck", "_cn"], "left_semi")
+        return {r[0] for r in now.select("first_month").distinct().collect()}
+
+    # Marts.
     def _refresh_channel_daily(self, months: list[str]) -> None:
-        meta = self._read_months("meta", "day_month", months)
-        google = self._read_months("google", "day_month", months)
-        orders = self._read_months("orders", "order_month", months)
-        firsts = self._read("customer_firsts")
-        ad_frames = []
-        if meta is not None:
-            ad_frames.append(staging.stage_meta(meta.select(*META_RAW_COLUMNS)))
+        meta, google = self._read_parts("meta", months), self._read_parts("google", months)
+        ad_frames = [staging.stage_meta(self.spark.createDataFrame([], RAW_META_DDL) if meta is None else meta.select(*META_RAW_COLUMNS))]
         if google is not None:
             ad_frames.append(staging.stage_google(google.select(*GOOGLE_RAW_COLUMNS)))
-        if not ad_frames:
-            ad_frames.append(staging.stage_meta(self.spark.createDataFrame([], RAW_META_DDL)))
-        ads = staging.union_ad_spend(*ad_frames)
-        if orders is None:
-            orders = self.spark.createDataFrame([], RAW_ORDERS_DDL)
-        staged = staging.stage_orders(orders.select(*ORDER_COLUMNS))
-        first_rows = firsts.where(F.col("first_month").isin(*months)) if firsts is not None else None
-        fresh = marts.channel_daily(ads, staged, first_rows)
-        self._replace_mart("channel_daily", fresh, F.date_format("date_day", MONTH), months)
+        customers = self._read("customer_months")
+        firsts = None
+        if customers is not None:
+            # One row for each customer: that of the month with the first order.
+            firsts = customers.where(F.col("first_month").isin(*months) & (F.col("month") == F.col("first_month"))).select("first")
+        fresh = marts.channel_daily(staging.union_ad_spend(*ad_frames), self._staged_orders(months), firsts)
+        self._replace_mart("channel_daily", fresh, _month("date_day"), months)
 
     def _refresh_cohort_ltv(self, months: list[str]) -> None:
-        firsts = self._read("customer_firsts")
-        orders = self._read("orders")
-        if firsts is None or orders is None:
-            return
-        cohort_firsts = firsts.where(F.col("first_month").isin(*months)).select(
-            "customer_id",
-            F.col("first.order_date").alias("first_order_date"),
-            F.col("first.channel").alias("acquisition_channel"),
-            F.trunc("first.order_date", "month").alias("cohort_month"),
-        )
-        mine = customer_key(orders).join(customer_key(cohort_firsts).select("_ck", "_cn"), ["_ck", "_cn"], "left_semi")
-        staged = staging.stage_orders(mine.select(*ORDER_COLUMNS))
-        fresh = marts.cohort_ltv(staged, cohort_firsts)
-        self._replace_mart("cohort_ltv", fresh, F.date_format("cohort_month", MONTH), months)
+        customers = self._read("customer_months")
+        if customers is None:
+            fresh = marts.cohort_ltv(self._staged_orders([]))
+        else:
+            rows = customers.where(F.col("first_month").isin(*months)).select(
+                F.when(~F.col("_cn"), F.col("_ck")).alias("customer_id"),
+                month_start("first.order_date").alias("cohort_month"),
+                F.col("first.channel").alias("acquisition_channel"),
+                month_age("month_first.order_date", "first.order_date").alias("months_since_first_order"),
+                "revenue",
+            )
+            fresh = marts.cohort_mart(sum_customer_months(rows))
+        self._replace_mart("cohort_ltv", fresh, _month("cohort_month"), months)
 
-    def _replace_mart(self, name: str, fresh: DataFrame, month: F.Column, months: list[str]) -> None:
+    def _replace_mart(self, name: str, fresh: DataFrame, month: Column, months: list[str]) -> None:
         if self.marts.has(name):
-            kept = self.marts.read(name).where(~month.isin(*months))
-            fresh = kept.unionByName(fresh)
+            fresh = self.marts.read(name).where(~month.isin(*months)).unionByName(fresh)
         self.marts.replace(name, fresh)
 
     def channel_daily(self) -> DataFrame:
@@ -331,3 +274,16 @@ class IncrementalMarts:
     def cohort_ltv(self) -> DataFrame:
         return self.marts.read("cohort_ltv")
 
+    def prune(self, keep: int = 2) -> list[str]:
+        """Removes old mart versions and the work files of finished increments; returns what was removed.
+
+        The newest keep versions of each mart stay, as does everything that a stopped increment
+        needs to go on. Only what this object wrote is removed; folders that an earlier process
+        left are for the storage's own retention rules.
+        """
+        if keep < 1:
+            raise ValueError("the newest version of a mart must be kept")
+        old = [path for name in MARTS for path in self.marts.committed_versions(name)[:-keep]]
+        removed = [path for path in [*old, *self._done] if self.store.remove(path)]
+        self._done = []
+        return removed

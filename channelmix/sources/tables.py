@@ -4,7 +4,7 @@ A replace writes a complete new version folder next to the old ones; the version
 only once Spark's committer has written its `_SUCCESS` marker. Readers always take the
 newest committed version, so a reader never sees rows of two runs in one table, and a
 write that dies part-way leaves an uncommitted folder that nobody reads. Earlier versions
-stay in place for rollback; pruning them is an operational task.
+stay in place for rollback until they are removed.
 
 File system calls go through Hadoop's FileSystem API, so the root can be any URI the
 cluster can reach (HDFS, object stores, or a local folder in tests).
@@ -44,8 +44,10 @@ def new_version_id() -> str:
 class TableStore:
     """A folder of named tables with whole-table replacement."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, written: set[str] | None = None):
         self.spark = spark
+        # Folders that this store and its children wrote; only these can be removed.
+        self._written = set() if written is None else written
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -57,7 +59,7 @@ class TableStore:
         return cls(spark, "/".join([shared_folder(spark), *parts]))
 
     def child(self, *parts: str) -> TableStore:
-        return TableStore(self.spark, "/".join([self.root, *parts]))
+        return TableStore(self.spark, "/".join([self.root, *parts]), self._written)
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -81,6 +83,24 @@ class TableStore:
         """Writes an empty marker file."""
         self._fs.create(self._Path(path), True).close()
 
+    def will_write(self, path: str) -> str:
+        """Notes a folder that the caller is about to write, so that `remove` accepts it later."""
+        if not self.exists(path):
+            self._written.add(self._plain(path))
+        return path
+
+    def _plain(self, path: str) -> str:
+        return self._fs.makeQualified(self._Path(path)).toString()
+
+    def remove(self, path: str) -> bool:
+        """Removes a folder if this store or one of its children wrote it since it was opened; says whether it did."""
+        path = self._plain(path)
+        if path not in self._written:
+            return False
+        self._fs.delete(self._Path(path), True)
+        self._written.discard(path)
+        return True
+
     def has(self, name: str) -> bool:
         try:
             self.current_path(name)
@@ -122,7 +142,7 @@ class TableStore:
         Passing the same version id again rewrites that one version, so a retried
         write of the same run replaces its own attempt instead of adding rows.
         """
-        path = f"{self.table_path(name)}/{VERSION_PREFIX}{version or new_version_id()}"
+        path = self.will_write(f"{self.table_path(name)}/{VERSION_PREFIX}{version or new_version_id()}")
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
+from channelmix import schemas
+from channelmix.operators import marts as mart_models
+from channelmix.operators import merge, staging
 from channelmix.plans.incremental import IncrementalMarts
 from channelmix.plans.models import Models
 from channelmix.sources import TableStore
@@ -78,3 +84,52 @@ def test_an_increment_without_orders_then_one_without_ads(spark, small, tmp_path
     assert ok, msg
     ok, msg = rows_match(rows(marts.cohort_ltv().select(*want.cohort_ltv.columns)), rows(want.cohort_ltv))
     assert ok, msg
+
+
+def exported(spark, day, *orders):
+    """Made-up export rows (order, customer, date, revenue, source) of one file."""
+    at = dt.datetime(2026, 6, day)
+    rows = [{"order_id": o, "customer_id": c, "order_date": d, "revenue": r, "utm_source": s, "export_file": f"{day}.csv", "exported_at": at} for o, c, d, r, s in orders]
+    return spark.createDataFrame(rows, schemas.ORDER_EXPORT)
+
+
+def test_corrected_orders_match_a_rebuild(spark, small, tmp_path):
+    """Later exports move orders to other days, months and customers, in any order of delivery."""
+    none = Models(spark, small)
+    exports = [
+        exported(spark, 1, ("1", "A", "2026-01-05", "10", "fb"), ("2", "A", "2026-02-05", "20", "google"), ("3", "B", "2026-01-07", "5", "ig"), ("4", "C", "2026-03-01", "1", None)),
+        # Another month, another day of the month, another customer; customer C loses its only order.
+        exported(spark, 2, ("1", "A", "2026-03-05", "10", "fb"), ("3", "B", "2026-01-09", "5", "ig"), ("4", "B", "2026-03-01", "1", None)),
+        exported(spark, 3, ("2", None, "2026-02-05", "20", "google"), ("5", "C", "2026-02-01", "7", "email")),
+    ]
+    for label, turn in (("forward", [0, 1, 0, 2]), ("reverse", [2, 1, 0, 1])):
+        marts = IncrementalMarts(TableStore(spark, str(tmp_path / label)))
+        seen = None
+        for i in turn:
+            marts.apply(f"export-{i}", none.meta_pages.where("false"), none.google_batches.where("false"), exports[i])
+            seen = exports[i] if seen is None else seen.unionByName(exports[i])
+            staged = staging.stage_orders(merge.latest_orders(merge.order_versions(seen)))
+            no_ads = staging.stage_meta(merge.latest_meta_ad_days(merge.meta_record_versions(none.meta_pages.where("false"))))
+            for got, want in ((marts.channel_daily(), mart_models.channel_daily(no_ads, staged)), (marts.cohort_ltv(), mart_models.cohort_ltv(staged))):
+                ok, msg = rows_match(rows(got.select(want.columns)), rows(want))
+                assert ok, f"{label}, after export {i}: {msg}"
+
+
+def test_pruning_keeps_the_newest_versions_and_later_increments_right(spark, small, tmp_path):
+    models = Models(spark, small)
+    parts = cut(models, 3)
+    marts = IncrementalMarts(TableStore(spark, str(tmp_path / "state")))
+    for i in range(2):
+        marts.apply(f"part-{i}", *parts[i])
+    before = rows(marts.channel_daily())
+    assert len(marts.prune(keep=1)) == 6 and marts.prune(keep=1) == []
+    assert rows_match(rows(marts.channel_daily()), before)[0]
+    assert marts.store.folder_names(f"{marts.root}/_work") == marts.store.folder_names(f"{marts.root}/_journal") == []
+    marts.apply("part-2", *parts[2])
+    want = Models(spark, small, current=True)
+    ok, msg = rows_match(rows(marts.channel_daily().select(want.channel_daily.columns)), rows(want.channel_daily))
+    assert ok, msg
+    # What another process wrote stays.
+    assert IncrementalMarts(TableStore(spark, str(tmp_path / "state"))).prune(keep=1) == []
+    with pytest.raises(ValueError):
+        marts.prune(keep=0)

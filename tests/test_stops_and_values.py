@@ -22,7 +22,7 @@ class Stopped(RuntimeError):
     """The stop made up for the test."""
 
 
-@pytest.mark.parametrize("table", ["orders", "customer_firsts"])
+@pytest.mark.parametrize("table", ["orders", "customer_months"])
 def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, small, tmp_path, monkeypatch, table):
     models = Models(spark, small)
     first, second = cut(models, 2)
