@@ -1,9 +1,9 @@
 """Streaming over arriving ad pages and batches: current spend per day and channel.
 
 Only the most recently fetched record of a campaign-day counts, whatever order pages
-arrive in. State keeps that record per campaign-day; each micro-batch folds the whole
-state into per-day sums. Ad state is small next to orders (campaigns times days), so a
-complete-mode fold is cheaper than tracking retractions.
+arrive in. State keeps that record per campaign-day. Each micro-batch logs the campaign-days
+whose record it changed, so its work follows what arrived, not what was ever seen. The log is
+compacted into snapshots, and the newest record of each campaign-day is summed when it is read.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmix import schemas
-from channelmix.functions import exact_sum, strict_date
+from channelmix.functions import strict_date
+from channelmix.operators.aggregates import ad_spend_by_channel_day
 from channelmix.plans.jobs import warehouse
 from channelmix.sources import TableStore
 from channelmix.sources.google import MEASURE_FIELDS as GOOGLE_MEASURES
 from channelmix.sources.google import google_records, raw_google_columns
 from channelmix.sources.meta import MEASURE_FIELDS as META_MEASURES
 from channelmix.sources.meta import meta_records, raw_meta_columns
-from channelmix.streaming.common import landed_stream, run_available, versioned_sink
+from channelmix.streaming.common import ChangeLog, landed_stream, run_available
 
 MEASURES = ("spend", "impressions", "clicks", "platform_conversions", "platform_conversion_value")
 
@@ -60,41 +61,35 @@ def ad_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return meta.unionByName(google)
 
 
+def current_campaign_days(changes: DataFrame) -> DataFrame:
+    """Newest logged record of each campaign-day."""
+    latest = changes.groupBy("channel", "campaign_id", "date_day").agg(F.max_by(F.struct(*MEASURES), "batch").alias("r"))
+    return latest.select("channel", "campaign_id", "date_day", "r.*")
+
+
 def stream_ad_spend_by_channel_day(
     spark: SparkSession,
     source_dir: str,
     store: TableStore | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
-    """Current spend and platform claims per day and channel, restatements replacing figures."""
-    store = store or warehouse(spark, source_dir).child("streams", "ad_spend_by_channel_day-v1")
+    """Current spend and platform claims per day and channel, restatements replacing figures.
+
+    Runs until the landed files are consumed. The log of changed campaign-days is compacted
+    into a snapshot every `compact_every` batches.
+    """
+    store = store or warehouse(spark, source_dir).child("streams", "ad_spend_by_channel_day-v2")
+    log = ChangeLog(store)
     current = (
         ad_record_stream(spark, source_dir, max_files_per_trigger)
         .groupBy("channel", "campaign_id", "date_day")
         .agg(F.max(F.struct("fetched_at", *MEASURES)).alias("latest"))
     )
 
-    def fold(batch: DataFrame) -> DataFrame:
-        return (
-            batch.groupBy("date_day", "channel")
-            .agg(
-                exact_sum("latest.spend").alias("spend"),
-                F.sum("latest.impressions").cast("bigint").alias("impressions"),
-                F.sum("latest.clicks").cast("bigint").alias("clicks"),
-                exact_sum("latest.platform_conversions").alias("platform_conversions"),
-                exact_sum("latest.platform_conversion_value").alias("platform_conversion_value"),
-            )
-            .select(
-                "date_day",
-                "channel",
-                F.col("spend").cast("double").alias("spend"),
-                "impressions",
-                "clicks",
-                F.col("platform_conversions").cast("double").alias("platform_conversions"),
-                F.col("platform_conversion_value").cast("double").alias("platform_conversion_value"),
-            )
-        )
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch.select("channel", "campaign_id", "date_day", *[f"latest.{m}" for m in MEASURES]), batch_id)
 
-    writer = current.writeStream.outputMode("complete").foreachBatch(versioned_sink(store, "totals", fold))
-    run_available(writer, f"{store.root}/_checkpoint")
-    return store.read("totals")
+    run_available(current.writeStream.outputMode("update").foreachBatch(append), f"{store.root}/_checkpoint")
+    log.compact(current_campaign_days(log.read()), compact_every)
+    return ad_spend_by_channel_day(current_campaign_days(log.read())).select("date_day", "channel", *MEASURES)

@@ -106,7 +106,7 @@ def test_ad_spend_keeps_only_the_latest_restatement(spark, small, tmp_path):
     meta_files = land(small, schemas.META_PAGES, "fetched_at", incoming, 2)
     google_files = land(small, schemas.GOOGLE_BATCHES, "fetched_at", incoming, 2)
     move_in([meta_files[0], google_files[0]], landing_dir)
-    ads.stream_ad_spend_by_channel_day(spark, str(landing_dir), store)
+    ads.stream_ad_spend_by_channel_day(spark, str(landing_dir), store, compact_every=1)
     move_in([meta_files[1], google_files[1]], landing_dir)
     got = ads.stream_ad_spend_by_channel_day(spark, str(landing_dir), store)
     want = aggregates.ad_spend_by_channel_day(Models(spark, small, current=True).union_ad_spend)
