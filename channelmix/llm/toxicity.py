@@ -1,8 +1,9 @@
 """Toxicity by a classifier chain: each category's model also sees the earlier categories' probabilities.
 
-Features are words and word beginnings, so that inflected forms count. Only features whose
-frequency clearly differs between labels are kept, by their full hash, so unseen words
-never collide with them.
+Features are words and word beginnings, so that inflected forms count. Those that correlate
+best with a category over all labelled texts are kept, by their full hash, so unseen words
+never collide with them. A correlation doesn't grow with the number of texts, so small and
+large tables keep features of the same strength. Only the weights are fitted on a sample.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from channelmix.llm.shingles import PUNCTUATION, span_hasher, text_chunks, word_spans
 from channelmix.sources.tables import TableStore, new_version_id
 
-#: Labelled documents that the chain learns from, about: half of them with a category, as far as there are.
+#: Labelled documents that the weights are fitted on, about: half of them with a category, as far as there are.
 TRAIN_DOCS = 8_000
 FOLDS = 5
 #: Word beginnings of so many bytes are features beside whole words.
 BEGINNINGS = (4, 5)
-#: Least chi-square statistic of a feature for some category, and most features kept for each.
-LEAST_CHI2 = 60.0
+#: Least correlation of a feature with some category, and most features kept for each.
+LEAST_CORRELATION = 0.1
 MOST_FEATURES = 300
 
 
@@ -115,8 +116,8 @@ class Chain:
         return out
 
 
-def _select(chosen: DataFrame, categories: Sequence[str]) -> np.ndarray:
-    """Hashes of the features whose frequency depends on a category."""
+def _select(texts: DataFrame, categories: Sequence[str]) -> np.ndarray:
+    """Hashes of the features that correlate best with a category, of those in several texts."""
     count = len(categories)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,17 +136,17 @@ def _select(chosen: DataFrame, categories: Sequence[str]) -> np.ndarray:
                     names=["h", "n", *(f"c{k}" for k in range(count))],
                 )
 
-    found = chosen.select("text", *categories).mapInArrow(run, "h long, n long" + "".join(f", c{k} long" for k in range(count)))
-    found = found.groupBy("h").agg(F.sum("n").alias("n"), *(F.sum(f"c{k}").alias(f"c{k}") for k in range(count))).where("n >= 10")
-    totals = chosen.agg(F.count("*").cast("double"), *(F.sum(c).cast("double") for c in categories)).first()
+    found = texts.select("text", *categories).mapInArrow(run, "h long, n long" + "".join(f", c{k} long" for k in range(count)))
+    found = found.groupBy("h").agg(F.sum("n").alias("n"), *(F.sum(f"c{k}").alias(f"c{k}") for k in range(count))).where("n > 1")
+    totals = texts.agg(F.count("*").cast("double"), *(F.sum(c).cast("double") for c in categories)).first()
     out = []
     for k in range(count):
         docs, marked = totals[0], totals[k + 1] or 0.0
         if not 0 < marked < docs:
             continue
         excess = F.col(f"c{k}") * docs - F.col("n") * marked
-        chi2 = excess * excess * docs / (F.col("n") * (docs - F.col("n") + 1) * marked * (docs - marked))
-        out += [r.h for r in found.select("h", chi2.alias("x")).where(F.col("x") >= LEAST_CHI2).orderBy(F.desc("x"), "h").limit(MOST_FEATURES).collect()]
+        squared = excess * excess / (F.col("n") * (docs - F.col("n") + 1) * marked * (docs - marked))
+        out += [r.h for r in found.select("h", squared.alias("x")).where(F.col("x") >= LEAST_CORRELATION**2).orderBy(F.desc("x"), "h").limit(MOST_FEATURES).collect()]
     return np.unique(np.array(out, np.int64).view(np.uint64))
 
 
@@ -166,22 +167,21 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], text_co
     """Learn one model for each category column of labels (0, 1 or null for unknown), in the given order.
 
     A later model is trained with predictions of the earlier ones that come from models
-    which had not seen the text, so it learns how far they can be trusted. About
-    train_docs labelled texts are used, chosen by a hash of their id; equal texts count
-    once.
+    which had not seen the text, so it learns how far they can be trusted. Features are
+    chosen from all labelled texts; the weights are fitted on about train_docs of them, chosen
+    by a hash of their id. Equal texts count once.
     """
     names = [f"label{k}" for k in range(len(categories))]
     values = [F.when(F.col(c).isin(0, 1), F.col(c)).cast("int").alias(n) for c, n in zip(categories, names, strict=True)]
     known = labels.select(id_col, F.xxhash64(id_col).alias("turn"), *values).dropna("all", subset=names)
+    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(known, id_col)
+    store = TableStore.shared(docs.sparkSession, "_work", f"toxicity-{new_version_id()}")
+    examples = store.replace("examples", texts.select("turn", "text", *names).dropDuplicates(["text"]))
+    features_known = _select(examples, names)
     marked = F.greatest(F.lit(0), *names) > 0
-    counts = {r[0]: r[1] for r in known.groupBy(marked).count().collect()}
+    counts = {r[0]: r[1] for r in examples.groupBy(marked).count().collect()}
     share = F.when(marked, train_docs / 2 / counts.get(True, 1)).otherwise(train_docs / 2 / counts.get(False, 1))
-    # The chosen labels are few by train_docs, so they can go to every task.
-    few = F.broadcast(known.where(F.pmod("turn", F.lit(1 << 20)) / float(1 << 20) < share))
-    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(few, id_col)
-    store = TableStore.shared(docs.sparkSession, "_work", f"toxicity-{new_version_id()}")
-    chosen = store.replace("examples", texts.select("turn", "text", *names).dropDuplicates(["text"]))
-    features_known = _select(chosen, names)
+    chosen = examples.where(F.pmod("turn", F.lit(1 << 20)) / float(1 << 20) < share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

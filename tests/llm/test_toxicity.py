@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from channelmix.llm import toxicity
+from pyspark.sql import functions as F
+
+from channelmix.llm import queries, toxicity
 
 #: Invented insults; "grobl" takes endings.
 INSULTS, STEM = ["fribble", "zonker", "mupwit"], "grobl"
@@ -45,3 +47,16 @@ def test_empty_tables(spark):
     chain = toxicity.train(none, none, ["toxic"])
     assert toxicity.score(none, chain).collect() == []
     assert toxicity.score(spark.createDataFrame([(1, "a")], "doc_id long, text string"), chain).first().p_toxic == 0.5
+
+
+def test_toxic_documents_are_found_at_every_size(spark, data_root):
+    for folder, share in (("sf0.001", 0.5), ("sf0.01", 0.9)):
+        source = str(data_root / folder)
+        labels = spark.read.parquet(f"{source}/labels.parquet").withColumnRenamed("toxic", "label")
+        langs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "lang")
+        found = queries.toxic_documents(spark, source).join(labels, "doc_id").join(langs, "doc_id")
+        counts = found.where("lang is not null").groupBy("lang").agg(
+            F.count_if(F.expr("label = 1")).alias("bad"), F.count_if(F.expr("label = 1 and toxic")).alias("caught"), F.count_if(F.expr("label = 0 and toxic")).alias("wrong"), F.count("*").alias("all"),
+        )
+        for r in counts.collect():
+            assert r.caught >= share * r.bad and r.wrong <= 0.01 * r.all, (folder, r)
