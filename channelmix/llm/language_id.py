@@ -35,15 +35,19 @@ SCRIPTS = {
     0x2000: "", 0x3040: "Kana", 0x3100: "", 0x4E00: "Han", 0xA000: "", 0xAC00: "Hangul", 0xD7B0: "",
 }
 _NAMES = sorted(set(SCRIPTS.values()))
+#: Set for marks, which only belong to words with a letter.
+_MARK = 128
 
 
 @functools.cache
 def _letters() -> np.ndarray:
-    """For each code point below 0x34000 its script's number plus one, 0 unless it is a letter or a mark on one."""
+    """For each code point below 0x34000 its script's number plus one, with _MARK added for marks; 0 for all but letters and marks."""
     starts = np.array(list(SCRIPTS))
     numbers = np.array([0, *(_NAMES.index(s) for s in SCRIPTS.values())])
     out = (numbers[np.searchsorted(starts, np.arange(0x34000), side="right")] + 1).astype(np.uint8)
-    out[[unicodedata.category(chr(c))[0] not in "LM" for c in range(0x34000)]] = 0
+    kinds = np.array([unicodedata.category(chr(c))[0] for c in range(0x34000)])
+    out[kinds == "M"] |= _MARK
+    out[(kinds != "L") & (kinds != "M")] = 0
     return out
 
 
@@ -80,6 +84,12 @@ def split(texts: list[str]) -> Words:
     inside = kind > 0
     start = np.flatnonzero(inside[1:-1] & ~inside[:-2])
     end = np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
+    if len(start) and kind.max() >= _MARK:
+        lettered = np.maximum.reduceat((kind[1:] > 0) & (kind[1:] < _MARK), np.stack([start, end], axis=1).ravel())[::2]
+        for a, b in zip(start[~lettered].tolist(), end[~lettered].tolist(), strict=True):
+            inside[a + 1:b + 1] = False
+        start, end = start[lettered], end[lettered]
+        kind &= _MARK - 1
     letters = np.zeros(len(points) + 2, np.uint32)
     letters[1:-1] = np.where(inside[1:-1], points, 0)
     here = np.flatnonzero(inside[1:-1]) + 1
@@ -115,8 +125,8 @@ class LanguageModel:
         first = words.first[:-1][order]
         active = np.searchsorted(-sizes[order], -np.arange(1, sizes.max() + 1), side="right").tolist()
         total = np.zeros((len(order), count), np.float32)
-        source = np.zeros(scores.shape, np.int8)
-        own = np.arange(count, dtype=np.int8)
+        source = np.zeros(scores.shape, np.int16)
+        own = np.arange(count, dtype=np.int16)
         for step, n in enumerate(active):
             at, now = first[:n] + step, total[:n]
             best = now.argmax(axis=1)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from channelmix.llm.language_id import identify, train, with_main_language
+import numpy as np
+
+from channelmix.llm.language_id import BUCKETS, LanguageModel, identify, train, with_main_language, split
 
 #: Invented syllables; each made-up language has its own.
 SYLLABLES = {"aa": ["tha", "ing", "ond", "wer"], "bb": ["ció", "ndo", "que", "lla"], "cc": ["при", "вет", "мир", "ова"]}
@@ -23,7 +25,7 @@ def test_held_out_texts_spans_and_odd_rows(spark):
 
     plain = [(i, sentence(rng, lang, rng.randrange(1, 30)), lang) for i, lang in enumerate([*SYLLABLES] * 30)]
     first, second = sentence(rng, "aa", 30), sentence(rng, "bb", 20)
-    odd = [(900, None, "und"), (901, "", "und"), (902, " 123 !?\n", "und"), (903, f"{first} 12. {second}", "aa"), (904, "мир", "cc"),
+    odd = [(900, None, "und"), (901, "", "und"), (902, " 123 !?\n", "und"), (907, "\u2764\ufe0f 123 \u0301", "und"), (908, "thaing \u2764\ufe0f", None), (903, f"{first} 12. {second}", "aa"), (904, "мир", "cc"),
            (905, sentence(rng, "bb", 30_000), "bb"), (905, "queció", "bb"), (906, "中文", None)]
     docs = spark.createDataFrame([(i, t, "x") for i, t, _ in plain + odd], "doc_id long, text string, score string")
     rows = identify(docs, model).collect()
@@ -36,7 +38,7 @@ def test_held_out_texts_spans_and_odd_rows(spark):
     kept = with_main_language(docs, model, 0.9)
     assert kept.columns == docs.columns
     assert [r.doc_id for r in kept.collect()] == [r.doc_id for r in rows if r.lang_pred != "und" and r.score >= 0.9]
-    mixed = rows[len(plain) + 3]
+    mixed = rows[len(plain) + 5]
     assert [(s.start, s.end, s.lang) for s in mixed.spans] == [(0, len(first), "aa"), (len(first) + 5, len(first) + 5 + len(second), "bb")]
 
 
@@ -45,3 +47,12 @@ def test_empty_tables(spark):
     model = train(none)
     assert identify(none, model).collect() == []
     assert identify(spark.createDataFrame([(1, "abc")], "doc_id long, text string"), model).first().lang_pred == "und"
+
+
+def test_more_languages_than_a_byte_holds():
+    names = [f"l{i}" for i in range(200)]
+    words = split(["b", "a b"])
+    scores = np.full((BUCKETS, 200), -20, np.float32)
+    scores[words.trigrams[0], 199] = scores[words.trigrams[1], 150] = 20
+    model = LanguageModel(names, scores, np.ones((99, 200), bool))
+    assert model.label(words).tolist() == [199, 150, 199]
