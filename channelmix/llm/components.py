@@ -47,5 +47,7 @@ def components(edges: DataFrame, store: TableStore) -> DataFrame:
             .unionByName(small.select("u", F.col("m").alias("v")))
             .distinct()
         )
+    else:
+        raise RuntimeError("components still change after 1000 rounds")
     now = now.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return now.unionByName(now.select(F.col("component").alias("node"), "component").distinct())

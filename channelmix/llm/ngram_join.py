@@ -14,17 +14,19 @@ Work is done fragment by fragment and only small counts are summed across fragme
 Large groups of near copies are not expanded into all pairs. Every prefix shingle has one
 of its sets as leader, so linked sets always have a leader in common. Each set is first
 compared with its leaders. Only sets of one leader that lie in different components
-afterwards are compared with one another, and only where bitmaps of their shingles leave
-room for a link. No link between components is lost that way.
+afterwards are compared with one another. How many shingles a set shares with any other
+bounds the sizes that its partners can have, so sets only meet in those classes of size, and
+bitmaps of their shingles rule out most of the rest. No link between components is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from pyspark.sql import types as T
@@ -179,6 +181,11 @@ def _fragments(size: int):
     return run
 
 
+def _size_class(n: Column) -> Column:
+    """Sets of one class differ in size by a twentieth at most."""
+    return F.floor(F.log(n) / math.log(1.05)).cast("int")
+
+
 def _small(table: DataFrame) -> DataFrame:
     """The written table, sent to every task when a count shows that it is small."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
@@ -243,21 +250,25 @@ def jaccard_components(
 
     # The set with the fewest shingles of its own is the likeliest centre of its group.
     leaders = prefix.groupBy("h").agg(F.min(F.struct(1 - F.col("known") / F.col("n"), "set_id", "n")).alias("l"))
-    led = store.replace("leaders", prefix.join(leaders, "h").select(F.col("l.set_id").alias("leader"), F.col("l.n").alias("leader_n"), "set_id", "n").distinct())
+    led = store.replace("leaders", prefix.join(leaders, "h").select(F.col("l.set_id").alias("leader"), F.col("l.n").alias("leader_n"), "set_id", "n", "known").distinct())
     pairs = led.where(f"set_id <> leader and 100 * least(n, leader_n) >= {percent} * greatest(n, leader_n)")
     links = store.replace("leader-links", _linked(pairs.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), sets, percent))
     grouped = components(links, store.child("leader-rounds")).withColumnRenamed("node", "set_id")
 
     members = led.join(grouped, "set_id", "left").withColumn("c", F.coalesce("component", "set_id"))
-    members = store.replace("members", members.join(sets.where("bitmap is not null").select("set_id", "bitmap"), "set_id").select("leader", "set_id", "n", "c", "bitmap"))
+    members = store.replace("members", members.join(sets.where("bitmap is not null").select("set_id", "bitmap"), "set_id").select("leader", "set_id", "n", "known", "c", "bitmap"))
     largest = members.groupBy("leader", "c").count().groupBy("leader").agg(F.max_by("c", F.struct("count", "c")).alias("top"), F.count("*").alias("groups"))
     apart = members.join(largest.where("groups > 1"), "leader").where("c <> top")
-    apart = apart.select("leader", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("c").alias("ca"), F.col("bitmap").alias("bits"), "top")
+    apart = apart.select("leader", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("known").alias("ka"), F.col("c").alias("ca"), F.col("bitmap").alias("bits"), "top")
+    # A link needs (100 + percent) * overlap >= percent * (na + n), and no overlap exceeds what a set shares at all.
+    lowest, highest = f"({percent} * na + 99) div 100", f"least(100 * na div {percent}, ({100 + percent} * ka - {percent} * na) div {percent})"
+    apart = apart.where(f"{highest} >= {lowest}").withColumn("size_class", F.explode(F.sequence(_size_class(F.expr(lowest)), _size_class(F.expr(highest)))))
     # Every flipped bit that differs stands for a shingle that only one of the two sets has.
     apart_at_least = " + ".join(f"bit_count(bits[{k}] ^ bitmap[{k}])" for k in range(BITMAP_WORDS))
     room = f"{100 + percent} * (n + na - ({apart_at_least})) >= {2 * percent} * (n + na)"
     once = "(c = top or a < set_id)"
-    rest = apart.join(members, "leader").where(f"c <> ca and {once} and 100 * least(n, na) >= {percent} * greatest(n, na) and {room}")
+    sized = members.withColumn("size_class", _size_class(F.col("n"))).where(f"100 * known >= {percent} * n")
+    rest = apart.join(sized, ["leader", "size_class"]).where(f"c <> ca and {once} and 100 * least(n, na) >= {percent} * greatest(n, na) and {room}")
     rest = store.replace("rest", rest.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct())
     more = store.replace("other-links", _linked(rest, sets, percent))
     grouped = components(links.unionByName(more), store.child("all-rounds")).withColumnRenamed("node", "set_id")

@@ -21,6 +21,27 @@ def test_each_stage_keeps_clean_documents_only(spark, small):
     assert encoded.count() == counts[-1]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, small):
+    """Made-up texts with repeated and null ids, and two texts under one id."""
+    words = [f"w{i}" for i in range(80)]
+    text, near, other = " ".join(words), " ".join([*words[:-2], "x", "y"]), " ".join(reversed(words))
+    rows = [(1, text), (1, text), (None, text), (None, near), (2, near), (2, other), (3, None), (3, None), (4, ""), (4, "one"), (None, "two")]
+    docs = spark.createDataFrame([(d, t, "en", "s", 1) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, small)
+    texts = [r.text for r in kept.collect()]
+    assert kept.columns == docs.columns
+    assert sorted(t for t in texts if t not in (text, near) and t) == sorted([other, "one", "two"])
+    assert sum(t in (text, near) for t in texts) == 1 and texts.count(None) == 2 and texts.count("") == 1
+
+
+def test_stages_take_empty_and_odd_tables(spark, small, odd):
+    empty = spark.read.parquet(f"{small}/documents.parquet").limit(0)
+    strange = spark.read.parquet(f"{odd}/documents.parquet").limit(100)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, small).collect() == []
+        assert stage(spark, strange, odd).count() <= 100
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_jobs_return_a_row_for_every_row(spark, folder, request):
     source = request.getfixturevalue(folder)
