@@ -10,14 +10,15 @@ of two, so that links survive on average while unrelated sets part. In small nod
 are compared by their sketches. What looks alike is confirmed on full shingle sets.
 
 Large groups of near copies never become all pairs. Each node's sets are first compared with
-one of them. A node whose sets are in one component by then is finished, and elsewhere only
-sets of different components are compared, first along a few pairs that could join them.
+the one that has the most company in all trees, then each with the most similar one in a slice. A node whose sets are in one component by then is finished, and elsewhere only
+sets of different components are compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -113,11 +114,8 @@ def _alike(percent: int):
     return run
 
 
-def _in_nodes(percent: int, every: bool):
-    """Pairs of alike sets that lie in one node but in different components.
-
-    Without every, each set only gets the most similar one before it.
-    """
+def _in_nodes(percent: int, nearest: bool):
+    """Pairs of alike sets that lie in one node but in different components; with nearest only each set's most similar one."""
     least = _least_agreement(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +126,12 @@ def _in_nodes(percent: int, every: bool):
                 tokens = sets.values.field(3).flatten().to_numpy().reshape(-1, TOKENS)
                 agree = (tokens[:, None] == tokens).sum(axis=2)
                 sizes = 100 * np.minimum(n[:, None], n) >= percent * np.maximum(n[:, None], n)
-                agree[~sizes | (component[:, None] == component) | (agree < least) | (np.arange(len(n))[:, None] <= np.arange(len(n)))] = 0
-                if not every:
-                    agree[agree < agree.max(axis=1, keepdims=True)] = 0
-                a, b = np.nonzero(agree)
+                agree[~sizes | (component[:, None] == component) | (agree < least)] = 0
+                if nearest:
+                    a = np.flatnonzero(agree.any(axis=1))
+                    b = agree[a].argmax(axis=1)
+                else:
+                    a, b = np.nonzero(np.triu(agree))
                 out.append(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])]))
             a, b = np.concatenate(out, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -163,26 +163,19 @@ class _Join:
         full = self.store.replace(f"{name}-full", texts.mapInArrow(_full_sets(self.size), "set_id long, shingles binary").dropDuplicates(["set_id"]))
         return self.store.replace(name, self.both(pairs, full, "shingles").mapInArrow(_confirm(self.percent), "a long, b long"))
 
-    def labelled(self, entries: DataFrame, links: DataFrame, name: str) -> DataFrame:
-        """Entries with the component of each set, in nodes that have several components."""
-        found = components(links, self.store.child(name)).withColumnRenamed("node", "set_id")
-        entries = entries.join(found, "set_id", "left").select("node", "set_id", F.coalesce("component", "set_id").alias("component"))
-        entries = self.store.replace(f"{name}-labelled", entries)
-        return entries.join(sent_if_small(self.store.replace(f"{name}-mixed", self.mixed(entries))), "node")
-
-    @staticmethod
-    def mixed(entries: DataFrame) -> DataFrame:
-        """Nodes with sets of several components, and how many sets each has."""
+    def mixed(self, name: str, entries: DataFrame) -> DataFrame:
+        """Written entries of the nodes whose sets are in several components, with the number of their sets."""
         nodes = entries.groupBy("node").agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
-        return nodes.where("low < high").select("node", "sets")
+        return self.store.replace(name, entries.join(nodes.where("low < high").select("node", "sets"), "node"))
 
     def leaves(self, entries: DataFrame) -> DataFrame:
         """Entries of small nodes that hold every chance of a link between components."""
         tokens = self.sets.select("set_id", "tokens")
+        entries = self.mixed("mixed", self.store.replace("labelled", entries))
         done = []
         for level in range(LEVELS):
             done.append(entries.where(f"sets <= {SMALL_NODE}").select("node", "set_id", "component"))
-            large = self.store.replace(f"large-{level}", entries.where(f"sets > {SMALL_NODE}"))
+            large = entries.where(f"sets > {SMALL_NODE}")
             if large.isEmpty():
                 break
             # One child, and a second one as often as keeps a link at the threshold alive on average.
@@ -190,24 +183,24 @@ class _Join:
             chosen = [F.expr(f"pmod(xxhash64(node, {k}), {TOKENS})").cast("int") for k in range(2)]
             children = [F.xxhash64("node", F.lit(k), F.get("tokens", c)) for k, c in enumerate(chosen)]
             below = large.join(tokens, "set_id").select(F.explode(F.when(second, F.array(*children)).otherwise(F.array(children[0]))).alias("node"), "set_id", "component")
-            below = self.store.replace(f"below-{level}", below)
-            entries = below.join(sent_if_small(self.store.replace(f"mixed-{level}", self.mixed(below))), "node")
+            entries = self.mixed(f"mixed-{level}", self.store.replace(f"below-{level}", below))
         else:
             slices = f"cast(ceil(2 * sets / {SMALL_NODE}) as int)"
             own = entries.withColumn("slice", F.expr(f"cast(pmod(xxhash64(set_id), {slices}) as int)"))
             other = own.withColumn("other", F.explode(F.expr(f"sequence(0, {slices} - 1)")))
             done.append(other.select(F.xxhash64("node", F.least("slice", "other"), F.greatest("slice", "other")).alias("node"), "set_id", "component"))
-        out = done[0]
-        for more in done[1:]:
-            out = out.unionByName(more)
-        return self.store.replace("leaves", out)
+        return reduce(DataFrame.unionByName, done)
+
+    def labelled(self, entries: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        """Entries with the component that each set is in by these links."""
+        found = components(links, self.store.child(name)).withColumnRenamed("node", "set_id")
+        return entries.join(found, "set_id", "left").select("node", "set_id", F.coalesce("component", "set_id").alias("component"))
 
-    def within(self, entries: DataFrame, every: bool) -> DataFrame:
+    def within(self, name: str, entries: DataFrame, nearest: bool = False) -> DataFrame:
         """Alike pairs of different components in small nodes."""
         sets = entries.join(self.sets.select("set_id", "n", "tokens"), "set_id")
         nodes = sets.groupBy("node").agg(F.collect_list(F.struct("set_id", "component", "n", "tokens")).alias("sets")).where("size(sets) > 1")
-        pairs = nodes.select("sets").mapInArrow(_in_nodes(self.percent, every), "a long, b long").distinct()
-        return self.store.replace(f"alike-{every}", pairs)
+        return self.store.replace(name, nodes.select("sets").mapInArrow(_in_nodes(self.percent, nearest), "a long, b long").distinct())
 
 
 def near_duplicates(
@@ -242,16 +235,24 @@ def near_duplicates(
     trees = min(TOKENS, math.ceil(math.log(missed) / math.log(1 - percent / 100)))
     roots = F.array(*(F.xxhash64(F.lit(t), F.get("tokens", F.lit(t))) for t in range(trees)))
     entries = sets.select("set_id", F.explode(roots).alias("node"))
-    nodes = store.replace("nodes", entries.groupBy("node").agg(F.count("*").alias("sets"), F.min("set_id").alias("centre")).where("sets > 1"))
-    entries = store.replace("entries", entries.join(sent_if_small(nodes), "node"))
+    nodes = entries.groupBy("node").agg(F.count("*").alias("sets")).where("sets > 1")
+    entries = store.replace("roots", entries.join(nodes, "node"))
+    # Copies with different changes may all link to their original, but not to one another.
+    # The original has the tokens that most of them have, so it lies in the largest nodes.
+    company = entries.groupBy("set_id").agg(F.sum("sets").alias("company"))
+    centres = entries.join(company, "set_id").groupBy("node").agg(F.max(F.struct("company", "set_id")).alias("c"))
+    entries = store.replace("entries", entries.join(centres.select("node", F.col("c.set_id").alias("centre")), "node"))
 
     near = entries.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
     near = join.both(store.replace("centres", near), sets, "tokens").mapInArrow(_alike(percent), "a long, b long")
     links = join.confirmed("centre-links", store.replace("alike-centres", near))
-    rest = join.leaves(join.labelled(entries.where("sets > 2").select("node", "set_id"), links, "first"))
-    links = links.unionByName(join.confirmed("joining-links", join.within(rest, every=False)))
-    rest = join.labelled(rest.select("node", "set_id"), links, "second").select("node", "set_id", "component")
-    links = links.unionByName(join.confirmed("other-links", join.within(rest, every=True)))
+    entries = entries.where("sets > 2")
+    # Groups without a clear centre: random slices of each node, in which every set meets its most similar one.
+    part = F.expr(f"pmod(xxhash64(set_id, node), cast(ceil(sets / {SMALL_NODE}) as bigint))")
+    slices = join.labelled(entries.select(F.xxhash64("node", part).alias("node"), "set_id"), links, "first")
+    links = store.replace("first-links", links.unionByName(join.confirmed("nearest-links", join.within("nearest", slices, nearest=True))))
+    rest = join.leaves(join.labelled(entries.select("node", "set_id"), links, "second"))
+    links = links.unionByName(join.confirmed("other-links", join.within("alike", rest)))
 
     grouped = store.replace("grouped", components(links, store.child("last")).withColumnRenamed("node", "set_id"))
     named = sets.select("set_id", "n", "fp1", "fp2", "docs", "label").join(grouped, "set_id", "left").where("component is not null or docs > 1")
