@@ -2,7 +2,10 @@
 
 A document's shingle set is sketched by its minwise tokens: for each of many hash orders
 the first shingle in that order. Two sets agree in a token with a probability equal to
-their Jaccard similarity. Documents with the same shingle set are worked on as one.
+their Jaccard similarity. The sketch also keeps the parity of the shingles in each of many
+buckets: two sets differ in at least as many shingles as buckets, which rules out most pairs
+below the threshold without ever losing a link. Documents with the same shingle set are
+worked on as one.
 
 Several independent trees each send every set down to the node of one chosen token. A node
 with many sets branches on: its sets go to the children of one further token, now and then
@@ -31,6 +34,10 @@ from channelmix.sources.tables import TableStore, new_version_id
 
 #: Minwise tokens of a sketch.
 TOKENS = 64
+#: Buckets whose parity a sketch keeps, a multiple of 32.
+BUCKETS = 1024
+#: Integers of a sketch: the tokens, the parities and the size of the set.
+SKETCH = TOKENS + BUCKETS // 32 + 1
 #: Share of links at the threshold that may be missed by all trees together.
 MISSED = 1e-8
 #: Sets of a node that are compared with one another.
@@ -44,13 +51,13 @@ _ORDERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sketches(size: int):
-    """The shingle count, two fingerprints and the minwise tokens of every document."""
+    """The shingle count, two fingerprints and the sketch of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = np.zeros(batch.num_rows, np.int32)
             prints = np.zeros((2, batch.num_rows), np.uint64)
-            tokens = np.zeros((batch.num_rows, TOKENS), np.uint32)
+            sketches = np.zeros((batch.num_rows, SKETCH), np.uint32)
             for row, shingles in shingle_sets(batch.column(2), size):
                 counts[row] = len(shingles)
                 if not len(shingles):
@@ -58,11 +65,14 @@ def _sketches(size: int):
                 prints[:, row] = shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
                 for k in range(0, len(shingles), 1 << 14):
                     lowest = ((shingles[k:k + (1 << 14)] * _ORDERS[:, None]) >> np.uint64(32)).min(axis=1).astype(np.uint32)
-                    tokens[row] = np.minimum(tokens[row], lowest) if k else lowest
-            offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * TOKENS)
+                    sketches[row, :TOKENS] = np.minimum(sketches[row, :TOKENS], lowest) if k else lowest
+                odd = np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS) & 1
+                sketches[row, TOKENS:-1] = np.packbits(odd.astype(bool)).view(np.uint32)
+                sketches[row, -1] = len(shingles)
+            offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * SKETCH)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts), *(pa.array(p.view(np.int64)) for p in prints), pa.ListArray.from_arrays(offsets, pa.array(tokens.ravel().view(np.int32)))],
-                names=["doc_id", "text_key", "n", "fp1", "fp2", "tokens"],
+                [batch.column(0), batch.column(1), pa.array(counts), *(pa.array(p.view(np.int64)) for p in prints), pa.ListArray.from_arrays(offsets, pa.array(sketches.ravel().view(np.int32)))],
+                names=["doc_id", "text_key", "n", "fp1", "fp2", "sketch"],
             )
 
     return run
@@ -96,37 +106,46 @@ def _confirm(percent: int):
     return run
 
 
-def _least_agreement(percent: int) -> int:
-    """Tokens that two linked sets agree in, but for about one pair in a billion."""
+def _agreement(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Tokens in which sketches agree, 0 where the sets can't be linked.
+
+    The parities and sizes rule out no link; the tokens about one in a billion.
+    """
     share = percent / 100
-    return math.floor(TOKENS * share - 6 * math.sqrt(TOKENS * share * (1 - share)))
+    least = math.floor(TOKENS * share - 6 * math.sqrt(TOKENS * share * (1 - share)))
+    agree = (left[..., :TOKENS] == right[..., :TOKENS]).sum(axis=-1)
+    n, m = left[..., -1].astype(np.int64), right[..., -1].astype(np.int64)
+    differ = np.bitwise_count(left[..., TOKENS:-1] ^ right[..., TOKENS:-1]).sum(axis=-1, dtype=np.int64)
+    possible = (100 + percent) * np.maximum(differ, np.abs(n - m)) <= (100 - percent) * (n + m)
+    return np.where(possible & (agree >= least), agree, 0)
+
+
+def _sketch_rows(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().view(np.uint32).reshape(-1, SKETCH)
 
 
 def _alike(percent: int):
-    """The pairs (a, b) whose sizes and sketches leave room for a link."""
-    least = _least_agreement(percent)
+    """The pairs (a, b) whose sketches leave room for a link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (batch.column(k).flatten().to_numpy().reshape(-1, TOKENS) for k in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((left == right).sum(axis=1) >= least))
+            agree = _agreement(_sketch_rows(batch.column(2)), _sketch_rows(batch.column(3)), percent)
+            yield batch.select([0, 1]).filter(pa.array(agree > 0))
 
     return run
 
 
 def _in_nodes(percent: int, nearest: bool):
     """Pairs of alike sets that lie in one node but in different components; with nearest only each set's most similar one."""
-    least = _least_agreement(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [np.zeros((2, 0), np.int64)]
             for sets in batch.column(0):
-                ids, component, n = (sets.values.field(k).to_numpy() for k in range(3))
-                tokens = sets.values.field(3).flatten().to_numpy().reshape(-1, TOKENS)
-                agree = (tokens[:, None] == tokens).sum(axis=2)
-                sizes = 100 * np.minimum(n[:, None], n) >= percent * np.maximum(n[:, None], n)
-                agree[~sizes | (component[:, None] == component) | (agree < least)] = 0
+                ids, component = (sets.values.field(k).to_numpy() for k in range(2))
+                sketches = _sketch_rows(sets.values.field(2))
+                agree = _agreement(sketches[:, None], sketches, percent)
+                agree[component[:, None] == component] = 0
                 if nearest:
                     a = np.flatnonzero(agree.any(axis=1))
                     b = agree[a].argmax(axis=1)
@@ -170,7 +189,7 @@ class _Join:
 
     def leaves(self, entries: DataFrame) -> DataFrame:
         """Entries of small nodes that hold every chance of a link between components."""
-        tokens = self.sets.select("set_id", "tokens")
+        tokens = self.sets.select("set_id", F.slice("sketch", 1, TOKENS).alias("tokens"))
         entries = self.mixed("mixed", self.store.replace("labelled", entries))
         done = []
         for level in range(LEVELS):
@@ -198,8 +217,8 @@ class _Join:
 
     def within(self, name: str, entries: DataFrame, nearest: bool = False) -> DataFrame:
         """Alike pairs of different components in small nodes."""
-        sets = entries.join(self.sets.select("set_id", "n", "tokens"), "set_id")
-        nodes = sets.groupBy("node").agg(F.collect_list(F.struct("set_id", "component", "n", "tokens")).alias("sets")).where("size(sets) > 1")
+        sets = entries.join(self.sets.select("set_id", "sketch"), "set_id")
+        nodes = sets.groupBy("node").agg(F.collect_list(F.struct("set_id", "component", "sketch")).alias("sets")).where("size(sets) > 1")
         return self.store.replace(name, nodes.select("sets").mapInArrow(_in_nodes(self.percent, nearest), "a long, b long").distinct())
 
 
@@ -226,14 +245,14 @@ def near_duplicates(
     """
     store = store or TableStore.shared(docs.sparkSession, "_work", f"chosen-path-{new_version_id()}")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    found = store.replace("sketches", docs.mapInArrow(_sketches(size), "doc_id long, text_key long, n int, fp1 long, fp2 long, tokens array<int>"))
+    found = store.replace("sketches", docs.mapInArrow(_sketches(size), "doc_id long, text_key long, n int, fp1 long, fp2 long, sketch array<int>"))
     same = found.where("n > 0").groupBy("n", "fp1", "fp2")
-    sets = same.agg(F.count("*").alias("docs"), F.min("doc_id").alias("label"), F.min("text_key").alias("text_key"), F.first("tokens").alias("tokens"))
+    sets = same.agg(F.count("*").alias("docs"), F.min("doc_id").alias("label"), F.min("text_key").alias("text_key"), F.first("sketch").alias("sketch"))
     sets = store.replace("sets", sets.withColumn("set_id", F.monotonically_increasing_id()))
     join = _Join(docs, sets, size, percent, store)
 
     trees = min(TOKENS, math.ceil(math.log(missed) / math.log(1 - percent / 100)))
-    roots = F.array(*(F.xxhash64(F.lit(t), F.get("tokens", F.lit(t))) for t in range(trees)))
+    roots = F.array(*(F.xxhash64(F.lit(t), F.get("sketch", F.lit(t))) for t in range(trees)))
     entries = sets.select("set_id", F.explode(roots).alias("node"))
     nodes = entries.groupBy("node").agg(F.count("*").alias("sets")).where("sets > 1")
     entries = store.replace("roots", entries.join(nodes, "node"))
@@ -244,7 +263,7 @@ def near_duplicates(
     entries = store.replace("entries", entries.join(centres.select("node", F.col("c.set_id").alias("centre")), "node"))
 
     near = entries.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
-    near = join.both(store.replace("centres", near), sets, "tokens").mapInArrow(_alike(percent), "a long, b long")
+    near = join.both(store.replace("centres", near), sets, "sketch").mapInArrow(_alike(percent), "a long, b long")
     links = join.confirmed("centre-links", store.replace("alike-centres", near))
     entries = entries.where("sets > 2")
     # Groups without a clear centre: random slices of each node, in which every set meets its most similar one.
