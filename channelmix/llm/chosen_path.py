@@ -210,10 +210,17 @@ class _Join:
             done.append(other.select(F.xxhash64("node", F.least("slice", "other"), F.greatest("slice", "other")).alias("node"), "set_id", "component"))
         return reduce(DataFrame.unionByName, done)
 
-    def labelled(self, entries: DataFrame, links: DataFrame, name: str) -> DataFrame:
-        """Entries with the component that each set is in by these links."""
-        found = components(links, self.store.child(name)).withColumnRenamed("node", "set_id")
-        return entries.join(found, "set_id", "left").select("node", "set_id", F.coalesce("component", "set_id").alias("component"))
+    def grouped(self, name: str, links: DataFrame, before: DataFrame | None = None) -> DataFrame:
+        """The written component of every linked set: those found before, joined by the new written links."""
+        if before is not None:
+            if links.isEmpty():
+                return before
+            links = links.unionByName(before.select(F.col("set_id").alias("a"), F.col("component").alias("b")))
+        return self.store.replace(f"{name}-groups", components(links, self.store.child(name)).withColumnRenamed("node", "set_id"))
+
+    def labelled(self, entries: DataFrame, groups: DataFrame) -> DataFrame:
+        """Entries with the component that each set is in."""
+        return entries.join(groups, "set_id", "left").select("node", "set_id", F.coalesce("component", "set_id").alias("component"))
 
     def within(self, name: str, entries: DataFrame, nearest: bool = False) -> DataFrame:
         """Alike pairs of different components in small nodes."""
@@ -264,17 +271,16 @@ def near_duplicates(
 
     near = entries.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
     near = join.both(store.replace("centres", near), sets, "sketch").mapInArrow(_alike(percent), "a long, b long")
-    links = join.confirmed("centre-links", store.replace("alike-centres", near))
+    groups = join.grouped("first", join.confirmed("centre-links", store.replace("alike-centres", near)))
     entries = entries.where("sets > 2")
     # Groups without a clear centre: random slices of each node, in which every set meets its most similar one.
     part = F.expr(f"pmod(xxhash64(set_id, node), cast(ceil(sets / {SMALL_NODE}) as bigint))")
-    slices = join.labelled(entries.select(F.xxhash64("node", part).alias("node"), "set_id"), links, "first")
-    links = store.replace("first-links", links.unionByName(join.confirmed("nearest-links", join.within("nearest", slices, nearest=True))))
-    rest = join.leaves(join.labelled(entries.select("node", "set_id"), links, "second"))
-    links = links.unionByName(join.confirmed("other-links", join.within("alike", rest)))
+    slices = join.labelled(entries.select(F.xxhash64("node", part).alias("node"), "set_id"), groups)
+    groups = join.grouped("second", join.confirmed("nearest-links", join.within("nearest", slices, nearest=True)), groups)
+    rest = join.leaves(join.labelled(entries.select("node", "set_id"), groups))
+    groups = join.grouped("last", join.confirmed("other-links", join.within("alike", rest)), groups)
 
-    grouped = store.replace("grouped", components(links, store.child("last")).withColumnRenamed("node", "set_id"))
-    named = sets.select("set_id", "n", "fp1", "fp2", "docs", "label").join(grouped, "set_id", "left").where("component is not null or docs > 1")
+    named = sets.select("set_id", "n", "fp1", "fp2", "docs", "label").join(groups, "set_id", "left").where("component is not null or docs > 1")
     named = store.replace("named", named.withColumn("component", F.coalesce("component", "set_id")))
     least = named.groupBy("component").agg(F.min("label").alias("component_id"))
     labels = store.replace("labels", named.join(least, "component").select("n", "fp1", "fp2", "component_id"))
