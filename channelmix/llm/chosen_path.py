@@ -9,12 +9,14 @@ worked on as one.
 
 Several independent trees each send every set down to the node of one chosen token. A node
 with many sets branches on: its sets go to the children of one further token, now and then
-of two, so that links survive on average while unrelated sets part. In small nodes all sets
-are compared by their sketches. What looks alike is confirmed on full shingle sets.
+of two, so that links survive on average while unrelated sets part. In small nodes, and in
+those that branching no longer makes smaller, all sets are compared by their sketches. What
+looks alike is confirmed on full shingle sets.
 
 Large groups of near copies never become all pairs. Each node's sets are first compared with
-the one that has the most company in all trees, then each with the most similar one in a slice. A node whose sets are in one component by then is finished, and elsewhere only
-sets of different components are compared.
+the one that has the most company in all trees, then each with the most similar one in a
+slice. A node whose sets are in one component by then is finished, and elsewhere only sets of
+different components are compared.
 """
 
 from __future__ import annotations
@@ -40,10 +42,13 @@ BUCKETS = 1024
 SKETCH = TOKENS + BUCKETS // 32 + 1
 #: Share of links at the threshold that may be missed by all trees together.
 MISSED = 1e-8
-#: Sets of a node that are compared with one another.
-SMALL_NODE = 32
-#: Levels after which a node that is still large is compared slice by slice.
+#: Sets up to which all sets of a node are compared with one another.
+SMALL_NODE = 256
+#: Sets of a random slice, in which each looks for its most similar one.
+SLICE = 32
+#: Branching ends after so many levels, or once a level leaves over this share of the comparisons.
 LEVELS = 16
+WORTHWHILE = 0.7
 #: Pairs with the same second set that are worked on together.
 PAIRS_OF_ONE = 256
 
@@ -113,11 +118,18 @@ def _agreement(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     """
     share = percent / 100
     least = math.floor(TOKENS * share - 6 * math.sqrt(TOKENS * share * (1 - share)))
-    agree = (left[..., :TOKENS] == right[..., :TOKENS]).sum(axis=-1)
     n, m = left[..., -1].astype(np.int64), right[..., -1].astype(np.int64)
-    differ = np.bitwise_count(left[..., TOKENS:-1] ^ right[..., TOKENS:-1]).sum(axis=-1, dtype=np.int64)
-    possible = (100 + percent) * np.maximum(differ, np.abs(n - m)) <= (100 - percent) * (n + m)
-    return np.where(possible & (agree >= least), agree, 0)
+    differ = np.abs(n - m)
+    parities = np.zeros(differ.shape, np.uint16)
+    for k in range(TOKENS, SKETCH - 1):
+        parities += np.bitwise_count(left[..., k] ^ right[..., k])
+    # Few pairs get past the parities; only their tokens are compared.
+    possible = np.nonzero((100 + percent) * np.maximum(parities, differ) <= (100 - percent) * (n + m))
+    tokens = [np.broadcast_to(side, (*differ.shape, SKETCH))[possible][:, :TOKENS] for side in (left, right)]
+    same = (tokens[0] == tokens[1]).sum(axis=1)
+    agree = np.zeros(differ.shape, np.int64)
+    agree[possible] = np.where(same >= least, same, 0)
+    return agree
 
 
 def _sketch_rows(column: pa.Array) -> np.ndarray:
@@ -143,15 +155,18 @@ def _in_nodes(percent: int, nearest: bool):
             out = [np.zeros((2, 0), np.int64)]
             for sets in batch.column(0):
                 ids, component = (sets.values.field(k).to_numpy() for k in range(2))
-                sketches = _sketch_rows(sets.values.field(2))
-                agree = _agreement(sketches[:, None], sketches, percent)
-                agree[component[:, None] == component] = 0
-                if nearest:
-                    a = np.flatnonzero(agree.any(axis=1))
-                    b = agree[a].argmax(axis=1)
-                else:
-                    a, b = np.nonzero(np.triu(agree))
-                out.append(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])]))
+                sketches = np.asfortranarray(_sketch_rows(sets.values.field(2)))
+                for k in range(0, len(ids), SLICE):
+                    first = 0 if nearest else k
+                    agree = _agreement(sketches[k:k + SLICE, None], sketches[None, first:], percent)
+                    agree[component[k:k + SLICE, None] == component[first:]] = 0
+                    if nearest:
+                        a = np.flatnonzero(agree.any(axis=1))
+                        b = agree[a].argmax(axis=1)
+                    else:
+                        a, b = np.nonzero(np.triu(agree))
+                    a, b = ids[a + k], ids[b + first]
+                    out.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
             a, b = np.concatenate(out, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
@@ -191,23 +206,28 @@ class _Join:
         """Entries of small nodes that hold every chance of a link between components."""
         tokens = self.sets.select("set_id", F.slice("sketch", 1, TOKENS).alias("tokens"))
         entries = self.mixed("mixed", self.store.replace("labelled", entries))
-        done = []
-        for level in range(LEVELS):
+        done, before = [], math.inf
+        for level in range(LEVELS + 1):
             done.append(entries.where(f"sets <= {SMALL_NODE}").select("node", "set_id", "component"))
             large = entries.where(f"sets > {SMALL_NODE}")
-            if large.isEmpty():
+            comparisons = large.agg(F.sum("sets")).first()[0]
+            if not comparisons:
+                return reduce(DataFrame.unionByName, done)
+            # Unlinked sets that share most of their tokens hardly part, however often they branch.
+            if level == LEVELS or comparisons > WORTHWHILE * before:
                 break
+            before = comparisons
             # One child, and a second one as often as keeps a link at the threshold alive on average.
             second = F.expr(f"pmod(xxhash64(node, 'again'), 1000) < {100_000 // self.percent - 1000}")
             chosen = [F.expr(f"pmod(xxhash64(node, {k}), {TOKENS})").cast("int") for k in range(2)]
             children = [F.xxhash64("node", F.lit(k), F.get("tokens", c)) for k, c in enumerate(chosen)]
             below = large.join(tokens, "set_id").select(F.explode(F.when(second, F.array(*children)).otherwise(F.array(children[0]))).alias("node"), "set_id", "component")
             entries = self.mixed(f"mixed-{level}", self.store.replace(f"below-{level}", below))
-        else:
-            slices = f"cast(ceil(2 * sets / {SMALL_NODE}) as int)"
-            own = entries.withColumn("slice", F.expr(f"cast(pmod(xxhash64(set_id), {slices}) as int)"))
-            other = own.withColumn("other", F.explode(F.expr(f"sequence(0, {slices} - 1)")))
-            done.append(other.select(F.xxhash64("node", F.least("slice", "other"), F.greatest("slice", "other")).alias("node"), "set_id", "component"))
+        # What is still large is cut into slices, and every two slices of a node meet.
+        slices = f"cast(ceil(sets / {SMALL_NODE}) as int)"
+        own = large.withColumn("slice", F.expr(f"cast(pmod(xxhash64(set_id), {slices}) as int)"))
+        other = own.withColumn("other", F.explode(F.expr(f"sequence(0, {slices} - 1)")))
+        done.append(other.select(F.xxhash64("node", F.least("slice", "other"), F.greatest("slice", "other")).alias("node"), "set_id", "component"))
         return reduce(DataFrame.unionByName, done)
 
     def grouped(self, name: str, links: DataFrame, before: DataFrame | None = None) -> DataFrame:
@@ -274,7 +294,7 @@ def near_duplicates(
     groups = join.grouped("first", join.confirmed("centre-links", store.replace("alike-centres", near)))
     entries = entries.where("sets > 2")
     # Groups without a clear centre: random slices of each node, in which every set meets its most similar one.
-    part = F.expr(f"pmod(xxhash64(set_id, node), cast(ceil(sets / {SMALL_NODE}) as bigint))")
+    part = F.expr(f"pmod(xxhash64(set_id, node), cast(ceil(sets / {SLICE}) as bigint))")
     slices = join.labelled(entries.select(F.xxhash64("node", part).alias("node"), "set_id"), groups)
     groups = join.grouped("second", join.confirmed("nearest-links", join.within("nearest", slices, nearest=True)), groups)
     rest = join.leaves(join.labelled(entries.select("node", "set_id"), groups))

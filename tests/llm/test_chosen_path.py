@@ -33,9 +33,10 @@ def test_large_nodes_branch_until_they_are_small_or_done(spark, monkeypatch):
         rows.append((i, " ".join(copy)))
         rows.append((1000 + i, " ".join(template + rng.choices(words, k=40))))
     expected = brute_force(rows, 4, 80)
+    monkeypatch.setattr(chosen_path, "SMALL_NODE", 32)
     assert groups(spark, rows) == expected
-    # Nodes that are still large after the last level are compared in full.
-    monkeypatch.setattr(chosen_path, "LEVELS", 1)
+    # Nodes that branching doesn't make smaller are compared in full.
+    monkeypatch.setattr(chosen_path, "WORTHWHILE", 0)
     assert groups(spark, rows) == expected
 
 
