@@ -71,8 +71,25 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "CC-BY-NC-SA": (_CC[0].format("BY-NC-SA"), _CC[1].format("Attribution-NonCommercial-ShareAlike")),
     "CC-BY-NC-ND": (_CC[0].format("BY-NC-ND"), _CC[1].format("Attribution-NonCommercial-NoDerivatives")),
 }
+#: Identifiers of the licences as source files and package lists state them.
+IDENTIFIERS = {
+    "Apache": "Apache-2.0", "MIT": "MIT", "GPL": "GPL-3.0", "BSD": "BSD-3-Clause", "MPL": "MPL-2.0", "LGPL": "LGPL-3.0", "AGPL": "AGPL-3.0",
+    "EPL": "EPL-2.0", "ISC": "ISC", "Unlicense": "Unlicense", "CC0": "CC0-1.0", "CC-BY": "CC-BY-4.0", "CC-BY-SA": "CC-BY-SA-4.0",
+    "CC-BY-NC": "CC-BY-NC-4.0", "CC-BY-ND": "CC-BY-ND-4.0", "CC-BY-NC-SA": "CC-BY-NC-SA-4.0", "CC-BY-NC-ND": "CC-BY-NC-ND-4.0",
+}
+for _name, _identifier in IDENTIFIERS.items():
+    NOTICES[_name] += (f"SPDX-License-Identifier: {_identifier}",)
+    if _name.startswith("CC-"):
+        NOTICES[_name] += (f"License: {_identifier}",)
+    if _name in ("GPL", "LGPL", "AGPL"):
+        NOTICES[_name] += (f"Distributed under the terms of the GNU {_name} v3.", f"Licensed under the GNU {_name} v3.")
+NOTICES["Apache"] += ("Licensed under the Apache-2.0 license.",)
+NOTICES["BSD"] += ("Licensed under the BSD 3-Clause License.",)
+
 #: A notice that differs from its template in the licence's own name is another licence's. Templates with such a name match only spans with one.
-OWN_NAMES = ("Apache License", "GNU General", "GNU Lesser", "GNU Library", "GNU Affero", "Mozilla Public", "Eclipse Public", "MIT License", "BSD License", "ISC License", "the Unlicense")
+OWN_NAMES = (
+    "Apache License", "GNU General", "GNU Lesser", "GNU Library", "GNU Affero", "Mozilla Public", "Eclipse Public", "MIT License", "BSD License", "ISC License", "the Unlicense",
+    "GNU GPL", "GNU LGPL", "GNU AGPL", *(f"Identifier {i.split('-')[0]}" for i in IDENTIFIERS.values()))
 #: Least Dice coefficient of a notice and a template.
 LEAST_DICE = 0.8
 

@@ -53,3 +53,15 @@ def test_related_licences_are_told_apart_and_full_texts_are_one_notice(spark):
     ]
     docs = spark.createDataFrame([(i, f"Read this. {text} Then go on.") for i, (text, _) in enumerate(cases)], "doc_id int, text string")
     assert [(r.doc_id, r.license) for r in scan(docs.coalesce(1)).collect()] == [(i, name) for i, (_, name) in enumerate(cases)]
+
+
+def test_short_notices_and_identifiers(spark):
+    cases = [
+        ("SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: Apache-2.0", "Apache"), ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL"),
+        ("SPDX-License-Identifier: LGPL-2.1-only", "LGPL"), ("SPDX-License-Identifier: CC-BY-NC-SA-4.0", "CC-BY-NC-SA"), ("SPDX-License-Identifier: Zlib", None),
+        ("Licensed under the Apache-2.0 license.", "Apache"), ("Licensed under the BSD 3-Clause License.", "BSD"),
+        ("Distributed under the terms of the GNU GPL v3.", "GPL"), ("Distributed under the terms of the GNU LGPL v3.", "LGPL"),
+        ("Distributed under the terms of the GNU contract.", None), ("License: CC BY-SA 4.0", "CC-BY-SA"), ("License: CC BY 4.0", "CC-BY"),
+    ]
+    docs = spark.createDataFrame([(i, f"Read this. {text} Then go on.") for i, (text, _) in enumerate(cases)], "doc_id int, text string")
+    assert [(r.doc_id, r.license) for r in scan(docs.coalesce(1)).collect()] == [(i, name) for i, (_, name) in enumerate(cases) if name]
