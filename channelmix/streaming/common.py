@@ -1,7 +1,8 @@
 """Shared pieces of the streaming jobs: landed-file streams, checkpoints and sinks.
 
-A landed table arrives as Parquet files in one folder; a stream picks up the files whose
-names match the table (`<table>*.parquet`), oldest first. Each job keeps its checkpoint
+A landed table arrives in one folder as Parquet files whose names match the table
+(`<table>*.parquet`), or in folders of that name that hold part files; a stream picks up
+the files of both, oldest first. Each job keeps its checkpoint
 and its output under one folder, so stopping and restarting a job resumes where it left
 off: Spark replays an unfinished micro-batch with the same id and the same state, and the
 sinks below write per batch id, so a replay replaces its own output instead of adding.
@@ -28,11 +29,15 @@ def landed_stream(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files of one landed table in a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of the Parquet files of one landed table in a folder, oldest first.
+
+    The pattern is part of the path, not a filter on file names, so that part files count
+    whatever they are called.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def batch_version(batch_id: int) -> str:

@@ -50,6 +50,15 @@ def move_in(files, landing_dir):
             f.rename(landing_dir / f.name)
 
 
+def land_as_folder(source, table, stamp, folder, parts=2) -> Path:
+    """Writes the table as one folder `<table>.parquet` of part files whose names don't hold the table's."""
+    into = folder / f"{table}.parquet"
+    into.mkdir(parents=True)
+    for i, f in enumerate(land(source, table, stamp, into, parts)):
+        f.rename(into / f"part-{i:05d}.parquet")
+    return into
+
+
 def as_rows(df, cols):
     return [tuple(r[c] for c in cols) for r in df.collect()]
 
@@ -131,3 +140,13 @@ def test_landing_is_exactly_once(spark, small, tmp_path):
     ok, msg = rows_match(as_rows(got, cols), as_rows(want, cols))
     assert ok, msg
 
+
+def test_ad_spend_reads_tables_that_are_folders_of_part_files(spark, small, tmp_path):
+    landing_dir = tmp_path / "landing"
+    for table in (schemas.META_PAGES, schemas.GOOGLE_BATCHES):
+        land_as_folder(small, table, "fetched_at", landing_dir)
+    got = ads.stream_ad_spend_by_channel_day(spark, str(landing_dir), TableStore(spark, str(tmp_path / "state")))
+    want = aggregates.ad_spend_by_channel_day(Models(spark, small, current=True).union_ad_spend)
+    cols = ("date_day", "channel", *ads.MEASURES)
+    ok, msg = rows_match(as_rows(got, cols), as_rows(want, cols))
+    assert ok, msg
