@@ -7,7 +7,11 @@ State lives in three month-partitioned tables and one by customer:
   marks the one that counts. Its order, month and customer columns are the index that finds
   the earlier version of a corrected order, whatever date or customer it had;
 * `customer_months` holds what each customer spent in each month, that month's first order
-  and the customer's first order of all. It lies in partitions by a hash of the customer.
+  and the date and channel of the customer's first order of all. It lies in partitions by a
+  hash of the customer.
+
+Export files that were merged before, with the same rows, are left out of an increment: `files`
+holds a count and a checksum of each.
 
 An increment finds the earlier versions of its orders. Their months and customers are
 affected beside those that it brings itself: they lose what the corrected order gave them.
@@ -28,7 +32,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmix.functions import exact_sum, month_age, month_start
+from channelmix.functions import EXACT, exact, month_age, month_start
 from channelmix.operators import marts, merge, staging
 from channelmix.operators.aggregates import sum_customer_months
 from channelmix.operators.sequencing import ORDER_KEY, customer_key
@@ -55,6 +59,8 @@ MARTS = ("channel_daily", "cohort_ltv")
 # Marks a run's rows as fully moved into their table, and a journal as no longer needed.
 PUBLISHED = "_PUBLISHED"
 FINISHED = "_FINISHED"
+# Order and customer IDs are mostly digits, which this codec packs far better than the default one.
+CODEC = "zstd"
 
 
 def _month(day: Column | str) -> Column:
@@ -87,23 +93,25 @@ class IncrementalMarts:
 
     def _overwrite_partitions(self, name: str, rows: DataFrame, run: str) -> None:
         """Replaces the partitions present in rows; rows are written aside first so the
-        overwrite never reads the table it replaces.
-
-        Rows are range-partitioned on (partition, key) before the write, so each task
-        writes few files and a large month still spreads over many tasks.
-        """
-        rows.write.mode("errorifexists").parquet(f"{self.root}/_work/{run}/{name}")
+        overwrite never reads the table it replaces."""
+        rows.write.mode("errorifexists").option("compression", CODEC).parquet(f"{self.root}/_work/{run}/{name}")
         self._publish(name, run)
 
     def _publish(self, name: str, run: str) -> None:
-        """Moves a run's complete partitions into their table. Doing it again gives the same table."""
+        """Moves a run's complete partitions into their table. Doing it again gives the same table.
+
+        Rows by month are range-partitioned on (partition, key) before the write, so each task
+        writes few files and a large month still spreads over many tasks. Customers were written
+        aside by partition already.
+        """
         part, keys = CURRENT_TABLES[name]
         aside = f"{self.root}/_work/{run}/{name}"
+        rows = self.spark.read.parquet(aside)
         (
-            self.spark.read.parquet(aside)
-            .repartitionByRange(part, *keys)
+            (rows if name == "customer_months" else rows.repartitionByRange(part, *keys))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", CODEC)
             .partitionBy(part)
             .parquet(self._path(name))
         )
@@ -138,12 +146,13 @@ class IncrementalMarts:
 
         Months hold every stored version of the incoming orders, so only for these the mark is
         set anew. A month that an order has left still has its row, so its partition is replaced.
+        All rows of an order are brought together once, for its months and for the mark.
         """
-        payload = ("customer_id", "order_date", "revenue", "utm_source", "export_file")
+        payload = ("customer_id", "order_date", "revenue", "utm_source")
         incoming = incoming.withColumn("current", F.lit(None).cast("boolean"))
         stored = self._read_parts("orders", months)
-        every = incoming if stored is None else stored.unionByName(incoming)
-        each = every.groupBy("order_id", "order_month").agg(
+        every = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
+        each = every.repartition("order_id").groupBy("order_id", "order_month").agg(
             F.max(F.struct("exported_at", *payload)).alias("v"), F.max("current").alias("current"), F.max(F.col("current").isNull()).alias("came")
         )
         order = Window.partitionBy("order_id")
@@ -151,11 +160,27 @@ class IncrementalMarts:
         self._overwrite_partitions("orders", each.select("order_id", "v.*", current.alias("current"), "order_month"), run)
 
     def _incoming(self, pages: DataFrame, batches: DataFrame, export: DataFrame):
-        orders = merge.order_versions(export).select(*ORDER_COLUMNS, "export_file", "exported_at", _month("order_date").alias("order_month"))
+        orders = merge.order_versions(export).select(*ORDER_COLUMNS, "exported_at", _month("order_date").alias("order_month"))
         meta = merge.meta_record_versions(pages).select(*META_RAW_COLUMNS, "fetched_at", _month("date_start").alias("day_month"))
         google = merge.google_result_versions(batches).select(*GOOGLE_RAW_COLUMNS, "fetched_at", _month("segments_date").alias("day_month"))
         return orders, meta, google
 
+    def _new_files(self, export: DataFrame, run: str) -> DataFrame:
+        """Lines of the export files that were not merged before with the same lines."""
+        file = ["export_file", "exported_at"]
+        aside = f"{self.root}/_work/{run}/files"
+        checksum = F.sum(F.xxhash64(*export.columns).cast("decimal(20,0)"))
+        export.groupBy(*file).agg(F.count(F.lit(1)).alias("lines"), checksum.alias("checksum")).write.parquet(aside)
+        files, seen = self.spark.read.parquet(aside), self._read("files")
+        if seen is None:
+            return export
+
+        def same(a: DataFrame, b: DataFrame, columns: list[str]) -> Column:
+            return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in columns])
+
+        new = files.join(seen, same(files, seen, files.columns), "left_anti")
+        return export.join(F.broadcast(new), same(export, new, file), "left_semi")
+
     def _journal(self, increment_id: str, orders: DataFrame, meta: DataFrame, google: DataFrame) -> DataFrame:
         """Affected customers, and affected months of each table, recorded before any state changes.
 
@@ -185,7 +210,7 @@ class IncrementalMarts:
         self._finish_stopped_run()
         run = new_version_id()
         self.store.will_write(f"{self.root}/_work/{run}")
-        orders, meta, google = self._incoming(pages, batches, export)
+        orders, meta, google = self._incoming(pages, batches, self._new_files(export, run))
         journal = self._journal(increment_id, orders, meta, google)
         months: dict[str, list[str]] = {kind: [] for kind in ("orders", "meta", "google", "cohort")}
         for r in journal.where("kind <> 'customer'").select("kind", "month").collect():  # bounded by the calendar
@@ -200,6 +225,7 @@ class IncrementalMarts:
 
         self._refresh_channel_daily(sorted({*months["orders"], *months["meta"], *months["google"], *cohorts}))
         self._refresh_cohort_ltv(sorted(cohorts))
+        self.spark.read.parquet(f"{self.root}/_work/{run}/files").write.mode("append").parquet(self._path("files"))
         self.store.mark(f"{self.root}/_journal/{increment_id}/{FINISHED}")
         self._done += [f"{self.root}/_journal/{increment_id}", f"{self.root}/_work/{run}"]
 
@@ -211,23 +237,29 @@ class IncrementalMarts:
         return staging.stage_orders(orders.where("current").select(*ORDER_COLUMNS))
 
     def _update_customers(self, touched: DataFrame, months: list[str], run: str) -> set[str]:
-        """Computes the touched customers' given months again, and their first orders; returns the cohorts that they are in now."""
+        """Computes the given months of the touched customers' buckets again, and first orders; returns the cohorts that touched customers are in now.
+
+        The months' orders are complete, so they replace these months of everyone in a bucket.
+        Each bucket's rows are brought together once, for months, first orders and the write.
+        """
         bucket = F.pmod(F.xxhash64("_ck", "_cn"), F.lit(self.buckets)).cast("int")
         buckets = sorted(r[0] for r in touched.select(bucket).distinct().collect())
-        mine = customer_key(self._staged_orders(months)).join(touched, ["_ck", "_cn"], "left_semi")
-        rows = mine.groupBy("_ck", "_cn", _month("order_date").alias("month")).agg(
-            exact_sum("revenue").alias("revenue"), F.min(F.struct(*ORDER_KEY)).alias("month_first")
-        )
+        columns = ["cbucket", "_ck", "_cn", "month", "revenue", "month_first"]
+        rows = customer_key(self._staged_orders(months)).withColumns(
+            {"cbucket": bucket, "month": _month("order_date"), "month_first": F.struct(*ORDER_KEY), "revenue": exact("revenue")}
+        ).select(*columns).where(F.col("cbucket").isin(*buckets))
         known = self._read_parts("customer_months", buckets)
         if known is not None:
-            known = known.where("_ck is not null")
-            kept = known.join(touched.withColumn("touched", F.lit(True)), ["_ck", "_cn"], "left")
-            kept = kept.where(F.col("touched").isNull() | ~F.col("month").isin(*months))
-            rows = rows.unionByName(kept.select(*rows.columns))
-        customer = Window.partitionBy("_ck", "_cn")
+            rows = rows.unionByName(known.where(F.col("_ck").isNotNull() & ~F.col("month").isin(*months)).select(*columns))
+        rows = rows.repartition("cbucket").groupBy("cbucket", "_ck", "_cn", "month").agg(
+            F.sum("revenue").cast(EXACT).alias("revenue"), F.min("month_first").alias("month_first")
+        )
+        customer = Window.partitionBy("cbucket", "_ck", "_cn")
         dated = F.min(F.when(F.col("month") != NO_MONTH, F.col("month_first"))).over(customer)
         rows = rows.withColumn("first", F.coalesce(dated, F.min("month_first").over(customer)))
-        rows = rows.withColumns({"first_month": _month("first.order_date"), "cbucket": bucket})
+        rows = rows.select(
+            *columns, F.col("first.order_date").alias("first_date"), F.col("first.channel").alias("first_channel"), _month("first.order_date").alias("first_month")
+        )
         # A row without a customer for each bucket, so that a bucket is replaced even when nobody is left in it.
         anchors = self.spark.createDataFrame([(b,) for b in buckets], "cbucket int")
         self._overwrite_partitions("customer_months", rows.unionByName(anchors, allowMissingColumns=True), run)
@@ -244,7 +276,7 @@ class IncrementalMarts:
         firsts = None
         if customers is not None:
             # One row for each customer: that of the month with the first order.
-            firsts = customers.where(F.col("first_month").isin(*months) & (F.col("month") == F.col("first_month"))).select("first")
+            firsts = customers.where(F.col("first_month").isin(*months) & (F.col("month") == F.col("first_month"))).select(F.col("month_first").alias("first"))
         fresh = marts.channel_daily(staging.union_ad_spend(*ad_frames), self._staged_orders(months), firsts)
         self._replace_mart("channel_daily", fresh, _month("date_day"), months)
 
@@ -255,9 +287,9 @@ class IncrementalMarts:
         else:
             rows = customers.where(F.col("first_month").isin(*months)).select(
                 F.when(~F.col("_cn"), F.col("_ck")).alias("customer_id"),
-                month_start("first.order_date").alias("cohort_month"),
-                F.col("first.channel").alias("acquisition_channel"),
-                month_age("month_first.order_date", "first.order_date").alias("months_since_first_order"),
+                month_start("first_date").alias("cohort_month"),
+                F.col("first_channel").alias("acquisition_channel"),
+                month_age("month_first.order_date", "first_date").alias("months_since_first_order"),
                 "revenue",
             )
             fresh = marts.cohort_mart(sum_customer_months(rows))

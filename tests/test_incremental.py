@@ -133,3 +133,16 @@ def test_pruning_keeps_the_newest_versions_and_later_increments_right(spark, sma
     assert IncrementalMarts(TableStore(spark, str(tmp_path / "state"))).prune(keep=1) == []
     with pytest.raises(ValueError):
         marts.prune(keep=0)
+
+
+def test_a_redelivered_export_is_not_merged_again(spark, small, tmp_path):
+    none = Models(spark, small)
+    ads = none.meta_pages.where("false"), none.google_batches.where("false")
+    export = exported(spark, 1, ("1", "A", "2026-01-05", "10", "fb"), ("2", "B", "2026-02-05", "20", "google"))
+    marts = IncrementalMarts(TableStore(spark, str(tmp_path / "state")))
+    marts.apply("first", *ads, export)
+    before = rows(marts.channel_daily())
+    marts.apply("again", *ads, export)
+    first, again = (marts.store.folder_names(f"{marts.root}/_work/{run}") for run in marts.store.folder_names(f"{marts.root}/_work"))
+    assert first == ["customer_months", "files", "orders"] and again == ["files"]
+    assert sorted(rows(marts.channel_daily())) == sorted(before)
