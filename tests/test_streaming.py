@@ -150,3 +150,18 @@ def test_ad_spend_reads_tables_that_are_folders_of_part_files(spark, small, tmp_
     cols = ("date_day", "channel", *ads.MEASURES)
     ok, msg = rows_match(as_rows(got, cols), as_rows(want, cols))
     assert ok, msg
+
+
+def test_customer_acquisition_reads_a_folder_that_gains_part_files(spark, small, tmp_path):
+    landing_dir, incoming = tmp_path / "landing", tmp_path / "incoming"
+    table = land_as_folder(small, schemas.SHOP_ORDERS, "exported_at", landing_dir, parts=3)
+    incoming.mkdir()
+    late = (table / "part-00002.parquet").rename(incoming / "part-00002.parquet")
+    store = TableStore(spark, str(tmp_path / "state"))
+    orders.stream_customer_acquisition(spark, str(landing_dir), store)
+    late.rename(table / late.name)
+    got = orders.stream_customer_acquisition(spark, str(landing_dir), store)
+    want = sequencing.customer_acquisition(Models(spark, small).stage_shop_orders)
+    cols = ("customer_id", "first_order_date", "acquisition_channel", "orders", "lifetime_revenue")
+    ok, msg = rows_match(as_rows(got, cols), as_rows(want, cols))
+    assert ok, msg
