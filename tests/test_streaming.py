@@ -165,3 +165,13 @@ def test_customer_acquisition_reads_a_folder_that_gains_part_files(spark, small,
     cols = ("customer_id", "first_order_date", "acquisition_channel", "orders", "lifetime_revenue")
     ok, msg = rows_match(as_rows(got, cols), as_rows(want, cols))
     assert ok, msg
+
+
+def test_orders_by_day_reads_a_folder_of_part_files(spark, small, tmp_path):
+    landing_dir = tmp_path / "landing"
+    land_as_folder(small, schemas.SHOP_ORDERS, "exported_at", landing_dir)
+    got = orders.stream_orders_by_channel_day(spark, str(landing_dir), TableStore(spark, str(tmp_path / "state")))
+    want = aggregates.orders_by_channel_day(Models(spark, small).stage_shop_orders)
+    cols = ("date_day", "channel", "orders", "revenue")
+    ok, msg = rows_match(as_rows(got, cols), as_rows(want, cols))
+    assert ok, msg
