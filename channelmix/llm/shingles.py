@@ -12,8 +12,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes hashed at once; a longer single text is hashed alone.
-CHUNK_BYTES = 1 << 21
+#: Text bytes hashed at once; a longer single text is hashed alone. Hashing takes some 60 times as much memory.
+CHUNK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)

@@ -116,9 +116,16 @@ class Chain:
         return out
 
 
-def _select(texts: DataFrame, categories: Sequence[str]) -> np.ndarray:
-    """Hashes of the features that correlate best with a category, of those in several texts."""
+def _select(texts: DataFrame, totals: Sequence[int], categories: Sequence[str], store: TableStore) -> np.ndarray:
+    """Hashes of the features that correlate best with a category, of those in several texts.
+
+    totals holds the number of texts, then for each category the number that belong to it.
+    """
     count = len(categories)
+    docs = float(totals[0])
+    useful = [k for k in range(count) if 0 < (totals[k + 1] or 0) < docs]
+    if not useful:
+        return np.zeros(0, np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,15 +145,17 @@ def _select(texts: DataFrame, categories: Sequence[str]) -> np.ndarray:
 
     found = texts.select("text", *categories).mapInArrow(run, "h long, n long" + "".join(f", c{k} long" for k in range(count)))
     found = found.groupBy("h").agg(F.sum("n").alias("n"), *(F.sum(f"c{k}").alias(f"c{k}") for k in range(count))).where("n > 1")
-    totals = texts.agg(F.count("*").cast("double"), *(F.sum(c).cast("double") for c in categories)).first()
-    out = []
-    for k in range(count):
-        docs, marked = totals[0], totals[k + 1] or 0.0
-        if not 0 < marked < docs:
-            continue
+    strengths = []
+    for k in useful:
+        marked = float(totals[k + 1])
         excess = F.col(f"c{k}") * docs - F.col("n") * marked
-        squared = excess * excess / (F.col("n") * (docs - F.col("n") + 1) * marked * (docs - marked))
-        out += [r.h for r in found.select("h", squared.alias("x")).where(F.col("x") >= LEAST_CORRELATION**2).orderBy(F.desc("x"), "h").limit(MOST_FEATURES).collect()]
+        strengths.append((excess * excess / (F.col("n") * (docs - F.col("n") + 1) * marked * (docs - marked))).alias(f"x{k}"))
+    least = LEAST_CORRELATION**2
+    # Written once, so that texts are not read and counted again for each category.
+    strong = store.replace("features", found.select("h", *strengths).where(F.greatest(F.lit(0.0), *(F.col(f"x{k}") for k in useful)) >= least))
+    out = []
+    for k in useful:
+        out += [r.h for r in strong.where(F.col(f"x{k}") >= least).orderBy(F.desc(f"x{k}"), "h").limit(MOST_FEATURES).select("h").collect()]
     return np.unique(np.array(out, np.int64).view(np.uint64))
 
 
@@ -163,6 +172,14 @@ def _threshold(predicted: np.ndarray, label: np.ndarray) -> float:
     return float(1 / (1 + np.exp(-edges[best])))
 
 
+def _labelled_texts(docs: DataFrame, examples: DataFrame, id_col: str) -> DataFrame:
+    """The texts of the examples with their labels, each once.
+
+    Texts are moved once, whatever the sizes: repeated rows meet where the join has put them.
+    """
+    return docs.join(examples.hint("shuffle_hash"), [id_col, "_text_key"]).dropDuplicates([id_col, "_text_key"])
+
+
 def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], text_col: str = "text", id_col: str = "doc_id", train_docs: int = TRAIN_DOCS) -> Chain:
     """Learn one model for each category column of labels (0, 1 or null for unknown), in the given order.
 
@@ -174,10 +191,13 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], text_co
     names = [f"label{k}" for k in range(len(categories))]
     values = [F.when(F.col(c).isin(0, 1), F.col(c)).cast("int").alias(n) for c, n in zip(categories, names, strict=True)]
     known = labels.select(id_col, F.xxhash64(id_col).alias("turn"), *values).dropna("all", subset=names)
-    texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(known, id_col)
+    docs = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).withColumn("_text_key", F.xxhash64("text"))
     store = TableStore.shared(docs.sparkSession, "_work", f"toxicity-{new_version_id()}")
-    examples = store.replace("examples", texts.select("turn", "text", *names).dropDuplicates(["text"]))
-    features_known = _select(examples, names)
+    # Equal texts are found by their hash, so no text moves for it.
+    first = docs.select(id_col, "_text_key").join(known, id_col).groupBy("_text_key").agg(F.min(F.struct(id_col, "turn", *names)).alias("first"))
+    examples = store.replace("examples", first.select("_text_key", "first.*"))
+    totals = examples.agg(F.count("*"), *(F.sum(n) for n in names)).first()
+    features_known = _select(_labelled_texts(docs, examples, id_col), totals, names, store)
     marked = F.greatest(F.lit(0), *names) > 0
     counts = {r[0]: r[1] for r in examples.groupBy(marked).count().collect()}
     share = F.when(marked, train_docs / 2 / counts.get(True, 1)).otherwise(train_docs / 2 / counts.get(False, 1))
@@ -185,12 +205,13 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, at = _present(features_known, batch.column(1))
+            text, at = _present(features_known, batch.column(0))
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
             lists = [at[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(lists, pa.binary())], names=["turn", *names, "at"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(lists, pa.binary())], names=["_text_key", "turn", *names, "at"])
 
-    rows = chosen.select("turn", "text", *names).mapInArrow(run, "turn long" + "".join(f", {n} int" for n in names) + ", at binary").collect()
+    sample = docs.join(F.broadcast(chosen), [id_col, "_text_key"]).select("text", "_text_key", "turn", *names)
+    rows = sample.mapInArrow(run, "_text_key long, turn long" + "".join(f", {n} int" for n in names) + ", at binary").dropDuplicates(["_text_key"]).collect()
     rows.sort(key=lambda r: (r.turn, r.at))
     lists = [np.frombuffer(r["at"], np.int32) for r in rows]
     text = np.repeat(np.arange(len(rows)), [len(x) for x in lists])

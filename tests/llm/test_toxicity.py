@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from channelmix.llm import queries, toxicity
@@ -60,3 +62,29 @@ def test_toxic_documents_are_found_at_every_size(spark, data_root):
         )
         for r in counts.collect():
             assert r.caught >= share * r.bad and r.wrong <= 0.01 * r.all, (folder, r)
+
+
+def test_texts_move_once_to_their_labels(spark):
+    # One row comes twice.
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "c d"), (3, "e f")], "doc_id long, text string").withColumn("_text_key", F.xxhash64("text"))
+    examples = spark.createDataFrame([(1, "a b"), (2, "c d")], "doc_id long, text string").select("doc_id", F.xxhash64("text").alias("_text_key"), F.lit(1).alias("label0"))
+    found = toxicity._labelled_texts(docs, examples, "doc_id")
+    assert sorted((r.text, r.label0) for r in found.collect()) == [("a b", 1), ("c d", 1)]
+    # One exchange for each side of the join, none after it.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_hashing_a_batch_takes_little_memory():
+    # Made-up words, 8 MB of text.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abdeinorst", k=rng.randrange(2, 9))) for _ in range(5000)]
+    texts = pa.array([" ".join(rng.choices(words, k=400)) for _ in range(3500)])
+    tracemalloc.start()
+    try:
+        for _ in toxicity.features(texts):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 60e6
