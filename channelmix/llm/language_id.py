@@ -24,8 +24,8 @@ BUCKETS = 1 << 16
 TRAIN_DOCS = 3000
 #: Log-likelihood that a change of language has to gain.
 SWITCH_PENALTY = 12.0
-#: Characters worked on at once; a longer text is worked on alone.
-BLOCK_CHARS = 1 << 23
+#: Characters worked on at once; a longer text is worked on alone. They take some 35 bytes each.
+BLOCK_CHARS = 1 << 21
 
 #: First code points of script ranges. 0 is any script not listed.
 SCRIPTS = {

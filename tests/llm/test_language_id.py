@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from channelmix.llm import language_id
 from channelmix.llm.language_id import BUCKETS, LanguageModel, identify, train, with_main_language, split
 
 #: Invented syllables; each made-up language has its own.
@@ -56,3 +59,19 @@ def test_more_languages_than_a_byte_holds():
     scores[words.trigrams[0], 199] = scores[words.trigrams[1], 150] = 20
     model = LanguageModel(names, scores, np.ones((99, 200), bool))
     assert model.label(words).tolist() == [199, 150, 199]
+
+
+def test_labelling_a_batch_takes_little_memory():
+    # 9 MB of a made-up language.
+    text = sentence(random.Random(6), "aa", 400)
+    batch = pa.RecordBatch.from_arrays([pa.array([text] * (9_000_000 // len(text)))], names=["text"])
+    model = LanguageModel(["aa"], np.zeros((BUCKETS, 1), np.float32), np.ones((len(language_id._NAMES), 1), bool))
+    language_id._letters()
+    tracemalloc.start()
+    try:
+        labelled = sum(len(language_id._shares(model, texts)[2]) for _, texts in language_id._blocks(batch, 0))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert labelled == batch.num_rows
+    assert most < 120e6
