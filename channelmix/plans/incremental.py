@@ -16,7 +16,9 @@ holds a count and a checksum of each.
 An increment finds the earlier versions of its orders. Their months and customers are
 affected beside those that it brings itself: they lose what the corrected order gave them.
 The affected months and customers are computed again from the tables, and only their
-partitions are replaced. The two marts are small (days times channels, cohort months times
+partitions are replaced: each table is a row of versions, of which every one holds the partitions
+that its increment wrote, and readers take the newest of each partition. So rows are written
+once, and a write that stops part-way changes nothing. The two marts are small (days times channels, cohort months times
 channels times ages). They are written as whole new versions with the affected months
 computed again, one version for each increment.
 
@@ -56,7 +58,7 @@ CURRENT_TABLES = {
     "customer_months": ("cbucket", ["first_month", "_ck"]),
 }
 MARTS = ("channel_daily", "cohort_ltv")
-# Marks a run's rows as fully moved into their table, and a journal as no longer needed.
+# Marks a run's rows as moved into their table, and a journal as no longer needed.
 PUBLISHED = "_PUBLISHED"
 FINISHED = "_FINISHED"
 # Order and customer IDs are mostly digits, which this codec packs far better than the default one.
@@ -77,57 +79,53 @@ class IncrementalMarts:
         self.spark = store.spark
         self.root = store.root
         self.marts = store.child("marts")
+        self.current = store.child("current")
         self._done: list[str] = []
-
-    # Paths and reads.
-    def _path(self, name: str) -> str:
-        return f"{self.root}/current/{name}"
+        if any(self.store.exists(f"{self.current.table_path(name)}/_SUCCESS") for name in CURRENT_TABLES):
+            raise ValueError(f"{self.root} holds current tables without versions; deliver the landed data to a new store")
+
+    # Current tables.
+    def _partitions(self, name: str) -> tuple[list[str], list[str]]:
+        """Folders of a table's partitions: the newest of each, and those that were replaced."""
+        newest: dict[str, str] = {}
+        replaced = []
+        for version in self.current.committed_versions(name):
+            for part in self.store.folder_names(version):
+                if part in newest:
+                    replaced.append(newest[part])
+                newest[part] = f"{version}/{part}"
+        return list(newest.values()), replaced
+
+    def replaced_partitions(self) -> list[str]:
+        """Folders of current rows that newer ones replaced; nothing reads them any more."""
+        return [path for name in CURRENT_TABLES for path in self._partitions(name)[1]]
 
     def _read(self, name: str) -> DataFrame | None:
-        path = self._path(name)
-        return self.spark.read.parquet(path) if self.store.exists(path) else None
+        newest, _ = self._partitions(name)
+        if not newest:
+            return None
+        return self.spark.read.option("basePath", self.current.table_path(name)).parquet(*newest).drop("v")
 
     def _read_parts(self, name: str, parts: list) -> DataFrame | None:
         df = self._read(name)
         return None if df is None else df.where(F.col(CURRENT_TABLES[name][0]).isin(*parts))
 
-    def _overwrite_partitions(self, name: str, rows: DataFrame, run: str) -> None:
-        """Replaces the partitions present in rows; rows are written aside first so the
-        overwrite never reads the table it replaces."""
-        rows.write.mode("errorifexists").option("compression", CODEC).parquet(f"{self.root}/_work/{run}/{name}")
+    def _replace_partitions(self, name: str, rows: DataFrame, run: str) -> None:
+        """Replaces the partitions present in rows; they are written aside in full first."""
+        writer = rows.write.mode("errorifexists").option("compression", CODEC).partitionBy(CURRENT_TABLES[name][0])
+        # The table's version gets its commit marker only after the move.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.root}/_work/{run}/{name}")
         self._publish(name, run)
 
     def _publish(self, name: str, run: str) -> None:
-        """Moves a run's complete partitions into their table. Doing it again gives the same table.
-
-        Rows by month are range-partitioned on (partition, key) before the write, so each task
-        writes few files and a large month still spreads over many tasks. Customers were written
-        aside by partition already.
-        """
-        part, keys = CURRENT_TABLES[name]
+        """Moves a run's partitions into their table as its newest version."""
         aside = f"{self.root}/_work/{run}/{name}"
-        rows = self.spark.read.parquet(aside)
-        (
-            (rows if name == "customer_months" else rows.repartitionByRange(part, *keys))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", CODEC)
-            .partitionBy(part)
-            .parquet(self._path(name))
-        )
+        self.current.publish(run, name, aside)
         self.store.mark(f"{aside}/{PUBLISHED}")
 
-    def _finish_stopped_run(self) -> None:
-        """Publishes again what a stopped run had written aside but not fully moved.
-
-        A stop while partitions are replaced can leave them missing; their rows are still
-        aside. Every run starts here, so only the newest earlier run can have such rows.
-        """
-        for run in self.store.folder_names(f"{self.root}/_work")[-1:]:
-            for name in CURRENT_TABLES:
-                aside = f"{self.root}/_work/{run}/{name}"
-                if self.store.exists(f"{aside}/_SUCCESS") and not self.store.exists(f"{aside}/{PUBLISHED}"):
-                    self._publish(name, run)
+    def _read_files(self) -> DataFrame | None:
+        path = self.current.table_path("files")
+        return self.spark.read.parquet(path) if self.store.exists(path) else None
 
     # Merges of current rows.
     def _merge_ads(self, name: str, incoming: DataFrame, columns: tuple[str, ...], months: list[str], run: str) -> None:
@@ -139,7 +137,7 @@ class IncrementalMarts:
         stored = self._read_parts(name, months)
         every = incoming if stored is None else stored.unionByName(incoming)
         latest = every.groupBy(part, *keys).agg(F.max(F.struct("fetched_at", *payload)).alias("w"))
-        self._overwrite_partitions(name, latest.select(*keys, "w.*", part), run)
+        self._replace_partitions(name, latest.select(*keys, "w.*", part), run)
 
     def _merge_orders(self, incoming: DataFrame, months: list[str], run: str) -> None:
         """Keeps an order's latest export for each month and marks the latest of all as current.
@@ -157,7 +155,9 @@ class IncrementalMarts:
         )
         order = Window.partitionBy("order_id")
         current = F.when(F.max("came").over(order), F.col("v") == F.max("v").over(order)).otherwise(F.col("current"))
-        self._overwrite_partitions("orders", each.select("order_id", "v.*", current.alias("current"), "order_month"), run)
+        rows = each.select("order_id", "v.*", current.alias("current"), "order_month")
+        # The write needs rows by month; orders in a row pack better.
+        self._replace_partitions("orders", rows.sortWithinPartitions("order_month", "order_id"), run)
 
     def _incoming(self, pages: DataFrame, batches: DataFrame, export: DataFrame):
         orders = merge.order_versions(export).select(*ORDER_COLUMNS, "exported_at", _month("order_date").alias("order_month"))
@@ -171,7 +171,7 @@ class IncrementalMarts:
         aside = f"{self.root}/_work/{run}/files"
         checksum = F.sum(F.xxhash64(*export.columns).cast("decimal(20,0)"))
         export.groupBy(*file).agg(F.count(F.lit(1)).alias("lines"), checksum.alias("checksum")).write.parquet(aside)
-        files, seen = self.spark.read.parquet(aside), self._read("files")
+        files, seen = self.spark.read.parquet(aside), self._read_files()
         if seen is None:
             return export
 
@@ -207,7 +207,6 @@ class IncrementalMarts:
 
     def apply(self, increment_id: str, pages: DataFrame, batches: DataFrame, export: DataFrame) -> None:
         """Merges one increment into the current tables and writes a new version of both marts."""
-        self._finish_stopped_run()
         run = new_version_id()
         self.store.will_write(f"{self.root}/_work/{run}")
         orders, meta, google = self._incoming(pages, batches, self._new_files(export, run))
@@ -225,9 +224,11 @@ class IncrementalMarts:
 
         self._refresh_channel_daily(sorted({*months["orders"], *months["meta"], *months["google"], *cohorts}))
         self._refresh_cohort_ltv(sorted(cohorts))
-        self.spark.read.parquet(f"{self.root}/_work/{run}/files").write.mode("append").parquet(self._path("files"))
+        self.spark.read.parquet(f"{self.root}/_work/{run}/files").write.mode("append").parquet(self.current.table_path("files"))
         self.store.mark(f"{self.root}/_journal/{increment_id}/{FINISHED}")
         self._done += [f"{self.root}/_journal/{increment_id}", f"{self.root}/_work/{run}"]
+        for path in self.replaced_partitions():
+            self.store.remove(path)
 
     def _staged_orders(self, months: list[str]) -> DataFrame:
         """Orders that count, dated in the given months."""
@@ -240,7 +241,8 @@ class IncrementalMarts:
         """Computes the given months of the touched customers' buckets again, and first orders; returns the cohorts that touched customers are in now.
 
         The months' orders are complete, so they replace these months of everyone in a bucket.
-        Each bucket's rows are brought together once, for months, first orders and the write.
+        Orders are summed by customer and month before the rows of a bucket are brought together,
+        so a customer with a large share of all orders doesn't load one task.
         """
         bucket = F.pmod(F.xxhash64("_ck", "_cn"), F.lit(self.buckets)).cast("int")
         buckets = sorted(r[0] for r in touched.select(bucket).distinct().collect())
@@ -248,21 +250,19 @@ class IncrementalMarts:
         rows = customer_key(self._staged_orders(months)).withColumns(
             {"cbucket": bucket, "month": _month("order_date"), "month_first": F.struct(*ORDER_KEY), "revenue": exact("revenue")}
         ).select(*columns).where(F.col("cbucket").isin(*buckets))
+        rows = rows.groupBy("cbucket", "_ck", "_cn", "month").agg(F.sum("revenue").cast(EXACT).alias("revenue"), F.min("month_first").alias("month_first"))
         known = self._read_parts("customer_months", buckets)
         if known is not None:
             rows = rows.unionByName(known.where(F.col("_ck").isNotNull() & ~F.col("month").isin(*months)).select(*columns))
-        rows = rows.repartition("cbucket").groupBy("cbucket", "_ck", "_cn", "month").agg(
-            F.sum("revenue").cast(EXACT).alias("revenue"), F.min("month_first").alias("month_first")
-        )
+        # A row without a customer for each bucket, so that a bucket is replaced even when nobody is left in it.
+        anchors = self.spark.createDataFrame([(b,) for b in buckets], "cbucket int")
+        rows = rows.unionByName(anchors, allowMissingColumns=True).repartition("cbucket")
         customer = Window.partitionBy("cbucket", "_ck", "_cn")
         dated = F.min(F.when(F.col("month") != NO_MONTH, F.col("month_first"))).over(customer)
         rows = rows.withColumn("first", F.coalesce(dated, F.min("month_first").over(customer)))
-        rows = rows.select(
-            *columns, F.col("first.order_date").alias("first_date"), F.col("first.channel").alias("first_channel"), _month("first.order_date").alias("first_month")
-        )
-        # A row without a customer for each bucket, so that a bucket is replaced even when nobody is left in it.
-        anchors = self.spark.createDataFrame([(b,) for b in buckets], "cbucket int")
-        self._overwrite_partitions("customer_months", rows.unionByName(anchors, allowMissingColumns=True), run)
+        first_month = F.when(F.col("_ck").isNotNull(), _month("first.order_date"))
+        rows = rows.select(*columns, F.col("first.order_date").alias("first_date"), F.col("first.channel").alias("first_channel"), first_month.alias("first_month"))
+        self._replace_partitions("customer_months", rows, run)
         now = self._read_parts("customer_months", buckets).join(touched, ["_ck", "_cn"], "left_semi")
         return {r[0] for r in now.select("first_month").distinct().collect()}
 

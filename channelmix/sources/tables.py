@@ -93,13 +93,12 @@ class TableStore:
         return self._fs.makeQualified(self._Path(path)).toString()
 
     def remove(self, path: str) -> bool:
-        """Removes a folder if this store or one of its children wrote it since it was opened; says whether it did."""
+        """Removes a folder if this store or one of its children wrote it, or the folder that it lies in, since it was opened; says whether it did."""
         path = self._plain(path)
-        if path not in self._written:
+        if path not in self._written and path.rpartition("/")[0] not in self._written:
             return False
-        self._fs.delete(self._Path(path), True)
         self._written.discard(path)
-        return True
+        return bool(self._fs.delete(self._Path(path), True))
 
     def has(self, name: str) -> bool:
         try:
@@ -179,6 +178,7 @@ class TableStore:
         self._fs.mkdirs(target_path.getParent())
         if self._fs.exists(target_path):
             raise FileExistsError(f"version {run_id} of {name} already exists")
+        self.will_write(target)
         if not self._fs.rename(self._Path(staged_path), target_path):
             raise OSError(f"could not publish {staged_path} as {target}")
         # The marker comes last, so even where a rename copies file by file (object

@@ -146,3 +146,16 @@ def test_a_redelivered_export_is_not_merged_again(spark, small, tmp_path):
     first, again = (marts.store.folder_names(f"{marts.root}/_work/{run}") for run in marts.store.folder_names(f"{marts.root}/_work"))
     assert first == ["customer_months", "files", "orders"] and again == ["files"]
     assert sorted(rows(marts.channel_daily())) == sorted(before)
+
+
+def test_current_rows_are_stored_once(spark, small, tmp_path):
+    """Neither the work folder nor a replaced partition keeps a second copy of them."""
+    none = Models(spark, small)
+    ads = none.meta_pages.where("false"), none.google_batches.where("false")
+    marts = IncrementalMarts(TableStore(spark, str(tmp_path / "state")))
+    marts.apply("first", *ads, exported(spark, 1, ("1", "A", "2026-01-05", "10", "fb"), ("2", "A", "2026-02-05", "20", "google")))
+    marts.apply("second", *ads, exported(spark, 2, ("3", "A", "2026-02-07", "5", "ig")))
+    for table, size in (("orders", 3), ("customer_months", 2)):
+        files = [str(f) for f in (tmp_path / "state").rglob("*.parquet") if table in f.parts]
+        stored = spark.read.parquet(*files)
+        assert stored.where("revenue is not null").count() == size
